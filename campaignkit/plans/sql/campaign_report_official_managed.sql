@@ -1,0 +1 @@
+SELECT * EXCLUDE (category_grant, tier_grant) FROM report_rows WHERE is_os_or_ms = 1

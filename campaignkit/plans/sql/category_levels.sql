@@ -1,0 +1,7 @@
+SELECT model_id,
+    CASE WHEN contains(kpi_categories[1][1], ':') THEN split_part(kpi_categories[1][1], ':', 2) END AS main_category,
+    CASE WHEN contains(kpi_categories[1][2], ':') THEN split_part(kpi_categories[1][2], ':', 2) END AS sub_category,
+    CASE WHEN contains(display_categories[1][1], ':') THEN split_part(display_categories[1][1], ':', 2) END AS fe_main_category,
+    CASE WHEN contains(display_categories[1][2], ':') THEN split_part(display_categories[1][2], ':', 2) END AS fe_sub_category,
+    CASE WHEN contains(display_categories[1][3], ':') THEN split_part(display_categories[1][3], ':', 2) END AS fe_l3_category
+FROM model_snapshots WHERE snapshot_date = DATE '2026-11-03'

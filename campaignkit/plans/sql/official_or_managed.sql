@@ -1,0 +1,4 @@
+SELECT shop_id, main_category,
+    CASE WHEN CAST(shop_id AS VARCHAR) || main_category IN (SELECT match_key FROM mkeys)
+           OR shop_id IN (SELECT shop_id FROM officials) THEN 1 ELSE 0 END AS is_os_or_ms
+FROM (SELECT DISTINCT shop_id, main_category FROM catalog)

@@ -1,0 +1 @@
+SELECT * FROM range_pen

@@ -1,0 +1,8 @@
+SELECT c.shop_id, c.item_id, c.model_id, c.main_category, g1.category AS category_grant, g2.category AS tier_grant
+FROM catalog c
+LEFT JOIN grants g1 ON (g1.category = 'Overall Platform' OR c.main_category = g1.category)
+LEFT JOIN stypes s ON c.shop_id = s.shop_id
+LEFT JOIN grants g2 ON g2.category = CASE WHEN s.seller_tier_lv2 LIKE '%CB%' THEN 'CB'
+                                          WHEN s.seller_tier_lv2 LIKE '%MT-%' THEN 'MT'
+                                          ELSE s.seller_tier_lv2 END
+WHERE coalesce(g1.category, g2.category) IS NOT NULL

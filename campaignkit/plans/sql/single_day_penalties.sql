@@ -1,0 +1 @@
+SELECT * FROM single_pen
