@@ -25,8 +25,8 @@ STANDARD_RUN = ReportParams(
 
 
 def _parts(spark: SparkSession, root: str, params: ReportParams = STANDARD_RUN):
-    inputs = Inputs.load(spark, root)
-    return inputs, report.build_parts(inputs, params)
+    parts = report.build_parts(Inputs.load(spark, root), params)
+    return parts.inputs, parts
 
 
 # Lookups -------------------------------------------------------------------
@@ -103,8 +103,8 @@ def model_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def official_or_managed(spark: SparkSession, root: str) -> DataFrame:
     inputs, parts = _parts(spark, root)
-    return shops.official_or_managed(parts.catalog, lookups.managed_seller_keys(inputs.managed_sellers),
-                                     inputs.shop_snapshots, STANDARD_RUN.shop_day)
+    return shops.official_or_managed(parts.catalog, parts.managed_keys, inputs.shop_snapshots,
+                                     STANDARD_RUN.shop_day)
 
 
 def range_penalties(spark: SparkSession, root: str) -> DataFrame:
@@ -123,8 +123,7 @@ def penalized_shops(spark: SparkSession, root: str) -> DataFrame:
 
 def row_access_filter(spark: SparkSession, root: str) -> DataFrame:
     inputs, parts = _parts(spark, root)
-    grants = lookups.user_grants(inputs.staff_grants, STANDARD_RUN.user_email)
-    return access.row_access_filter(parts.catalog, grants, parts.seller_types)
+    return access.row_access_filter(parts.catalog, parts.grants, parts.seller_types)
 
 
 # The report ----------------------------------------------------------------

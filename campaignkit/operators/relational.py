@@ -18,13 +18,41 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_known_rows: dict[int, int] = {}
+
+
+def record_row_counts(frames: Sequence[DataFrame]) -> None:
+    """Count several small relations in one Spark job and remember the counts.
+
+    :func:`sized_broadcast` then finds the count of a relation with the same
+    plan without running a job of its own.
+    """
+    if not frames:
+        return
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+             for i, df in enumerate(frames)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["i"]: r["n"] for r in union.collect()}
+    for i, df in enumerate(frames):
+        _known_rows[df.semanticHash()] = counts[i]
+
+
+def row_count(df: DataFrame) -> int:
+    key = df.semanticHash()
+    if key not in _known_rows:
+        _known_rows[key] = df.count()
+    return _known_rows[key]
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is proven small, else leave it.
 
     A lookup that outgrows the limit is joined by a shuffle instead, where
     adaptive execution still splits skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if row_count(df) <= limit else df
 
 
 def optional_in(df: DataFrame, column: str | Column, values: Sequence | None) -> DataFrame:
@@ -46,15 +74,16 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str,
     anti-joined.  Without it, NULLs in the list are ignored and NULL probes kept.
     The list side is small by contract and broadcast after a size check.
     """
-    stats = other.agg(F.count(F.lit(1)).alias("n"), F.count(other_column).alias("nn")).first()
-    n, non_null = stats["n"], stats["nn"]
+    n = row_count(other)
+    non_null = row_count(other.where(F.col(other_column).isNotNull()))
     if n == 0 or (not null_aware and non_null == 0):
         return df
     if null_aware and non_null < n:
         return df.where(F.lit(False))
-    keys = other.where(F.col(other_column).isNotNull()).select(F.col(other_column).alias("__key")).distinct()
+    keys = (sized_broadcast(other.where(F.col(other_column).isNotNull()))
+            .select(F.col(other_column).alias("__key")).distinct())
     probe = df if not null_aware else df.where(F.col(column).isNotNull())
-    joined = probe.join(sized_broadcast(keys), probe[column] == keys["__key"], "left_anti")
+    joined = probe.join(keys, probe[column] == keys["__key"], "left_anti")
     return joined
 
 
@@ -92,10 +121,10 @@ def mark(df: DataFrame, on: Sequence[Column | str], members: DataFrame, member_c
     An existence join: ``members`` is made distinct first, so rows are never
     multiplied, and a NULL key is simply not a member.
     """
+    if broadcast:
+        members = sized_broadcast(members)
     renamed = members.select(*[F.col(c).alias(f"__m{i}") for i, c in enumerate(member_cols)]).distinct()
     renamed = renamed.withColumn(f"__hit_{name}", F.lit(True))
-    if broadcast:
-        renamed = sized_broadcast(renamed)
     exprs = [(F.col(k) if isinstance(k, str) else k) == renamed[f"__m{i}"] for i, k in enumerate(on)]
     out = df.join(renamed, exprs, "left")
     out = out.withColumn(name, F.coalesce(F.col(f"__hit_{name}"), F.lit(False)))

@@ -25,12 +25,12 @@ def grant_combinations(df: DataFrame, shop_col: str, category_col: str, grants:
     Adds category_grant and tier_grant (NULL when that side has none) and drops
     rows without any grant.
     """
-    user = sized_broadcast(grants.select(F.col("category").alias("__grant")).where("__grant IS NOT NULL"))
+    user = sized_broadcast(grants).select(F.col("category").alias("__grant")).where("__grant IS NOT NULL")
     g1 = user.withColumnRenamed("__grant", "category_grant")
     opens = (g1["category_grant"] == F.lit(WILDCARD_GRANT)) | (g1["category_grant"] == F.col(category_col))
     out = df.join(g1, opens, "left")
-    tiers = sized_broadcast(seller_types.select(F.col("shop_id").alias("__tier_shop"),
-                                                tier_group("seller_tier_lv2").alias("__tier_group")))
+    tiers = sized_broadcast(seller_types).select(F.col("shop_id").alias("__tier_shop"),
+                                                 tier_group("seller_tier_lv2").alias("__tier_group"))
     out = out.join(tiers, out[shop_col] == tiers["__tier_shop"], "left")
     g2 = user.withColumnRenamed("__grant", "tier_grant")
     out = out.join(g2, out["__tier_group"] == g2["tier_grant"], "left")

@@ -84,16 +84,16 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     lines = not_in(lines, "promotion_id", blocklist, "promotion_id",
                    null_aware=not fix.null_safe_blocklist)
 
-    types = sized_broadcast(seller_types.select(F.col("shop_id").alias("__type_shop"), "seller_type"))
+    types = sized_broadcast(seller_types).select(F.col("shop_id").alias("__type_shop"), "seller_type")
     lines = lines.join(types, lines["shop_id"] == types["__type_shop"], "left")
     lines = lines.withColumn("seller_type", F.coalesce("seller_type", F.lit(DEFAULT_SELLER_TYPE)))
     lines = optional_in(lines, "seller_type", params.seller_types)
 
-    events = sized_broadcast(
-        event_calendar.where(F.col("shop_id").isNotNull() & F.col("event_date").isNotNull())
-        .select(F.col("shop_id").alias("__event_shop"), F.col("event_date").alias("__event_day"),
-                F.lit(1).alias("__event"))
-        .distinct())
+    events = (sized_broadcast(event_calendar)
+              .where(F.col("shop_id").isNotNull() & F.col("event_date").isNotNull())
+              .select(F.col("shop_id").alias("__event_shop"), F.col("event_date").alias("__event_day"),
+                      F.lit(1).alias("__event"))
+              .distinct())
     lines = lines.join(
         events,
         (lines["shop_id"] == events["__event_shop"])
@@ -149,7 +149,7 @@ def model_catalog(model_snapshots: DataFrame, seller_types: DataFrame, calendar:
     rows = snapshot_on(model_snapshots, params.catalogue_day)
     rows = optional_in(rows, "item_id", params.item_ids)
     rows = optional_in(rows, "shop_id", params.shop_ids)
-    types = sized_broadcast(seller_types.select(F.col("shop_id").alias("__type_shop"), "seller_type"))
+    types = sized_broadcast(seller_types).select(F.col("shop_id").alias("__type_shop"), "seller_type")
     rows = rows.join(types, rows["shop_id"] == types["__type_shop"], "left")
     if params.seller_types is not None:
         rows = optional_in(rows, F.coalesce("seller_type", F.lit(DEFAULT_SELLER_TYPE)),

@@ -23,31 +23,34 @@ from campaignkit.functions.columns import (
 from campaignkit.sources.tables import latest_load
 
 
-def user_grants(staff_grants: DataFrame, user_email: str) -> DataFrame:
+def user_grants(staff_grants: DataFrame, user_email: str, pinned: int | None = None) -> DataFrame:
     """Distinct (email, category) grants of one user in the newest load.
 
     The e-mail compares exactly as stored; an unknown user has no grants.
     """
-    return (latest_load(staff_grants)
+    return (latest_load(staff_grants, pinned)
             .where(F.col("email") == F.lit(user_email))
             .select("email", "category")
             .distinct())
 
 
-def campaign_calendar(campaigns: DataFrame, campaign_date: dt.date | None = None) -> DataFrame:
+def campaign_calendar(campaigns: DataFrame, campaign_date: dt.date | None = None,
+                      pinned: int | None = None, keep_text: bool = False) -> DataFrame:
     """Cleaned calendar rows of the newest load, for one campaign date or all.
 
     The exclusion list becomes a regular expression by turning each ',' into
     '|'.  num_days counts both window ends.  Several different rows for one
     date are returned as they are; consumers reject them.
     """
-    cal = latest_load(campaigns).select(
+    extra = [F.col("exclude_dates")] if keep_text else []
+    cal = latest_load(campaigns, pinned).select(
         iso_date("campaign_date").alias("campaign_date"),
         iso_date("window_start").alias("window_start"),
         iso_date("window_end").alias("window_end"),
         F.replace(F.col("exclude_dates"), F.lit(","), F.lit("|")).alias("exclude_pattern"),
         iso_date("peak_date").alias("peak_date"),
         iso_date("midmonth_date").alias("midmonth_date"),
+        *extra,
     )
     cal = cal.withColumn("num_days", (F.datediff("window_end", "window_start") + 1).cast("int"))
     if campaign_date is not None:
@@ -55,6 +58,10 @@ def campaign_calendar(campaigns: DataFrame, campaign_date: dt.date | None = None
     return cal.distinct()
 
 
+CALENDAR_COLUMNS = ("campaign_date", "window_start", "window_end", "exclude_pattern", "peak_date",
+                    "midmonth_date", "num_days")
+
+
 class CalendarConflict(ValueError):
     """A campaign date has several different calendar rows."""
 
@@ -73,7 +80,8 @@ class Calendar:
     exclude_text: str | None = None
 
 
-def resolve_calendar(campaigns: DataFrame, campaign_date: dt.date) -> Calendar | None:
+def resolve_calendar(campaigns: DataFrame, campaign_date: dt.date,
+                     pinned: int | None = None) -> Calendar | None:
     """Fetch the one calendar row of ``campaign_date``.
 
     The row is a handful of scalars from a table that does not grow with the
@@ -81,48 +89,47 @@ def resolve_calendar(campaigns: DataFrame, campaign_date: dt.date) -> Calendar |
     then reaches the order scan as a pushed-down range.  No row gives None (no
     order line qualifies); several different rows raise CalendarConflict.
     """
-    rows = campaign_calendar(campaigns, campaign_date).collect()
-    if len(rows) > 1:
-        raise CalendarConflict(f"campaign {campaign_date} has {len(rows)} different calendar rows")
+    rows = campaign_calendar(campaigns, campaign_date, pinned, keep_text=True).collect()
+    cleaned = {tuple(r[c] for c in CALENDAR_COLUMNS) for r in rows}
+    if len(cleaned) > 1:
+        raise CalendarConflict(f"campaign {campaign_date} has {len(cleaned)} different calendar rows")
     if not rows:
         return None
     r = rows[0]
-    raw = (latest_load(campaigns)
-           .where(iso_date("campaign_date") == F.lit(campaign_date))
-           .select("exclude_dates").distinct().collect())
-    text = raw[0]["exclude_dates"] if len(raw) == 1 else None
+    texts = {row["exclude_dates"] for row in rows}
     return Calendar(r["campaign_date"], r["window_start"], r["window_end"], r["exclude_pattern"],
-                    r["peak_date"], r["midmonth_date"], r["num_days"], text)
+                    r["peak_date"], r["midmonth_date"], r["num_days"],
+                    texts.pop() if len(texts) == 1 else None)
 
 
-def seller_types(seller_tiers: DataFrame) -> DataFrame:
+def seller_types(seller_tiers: DataFrame, pinned: int | None = None) -> DataFrame:
     """Distinct (shop, seller type) pairs of the newest load; the type is the level-2 tier."""
-    return (latest_load(seller_tiers)
+    return (latest_load(seller_tiers, pinned)
             .select("shop_id",
                     F.col("tier_lv2").alias("seller_type"),
                     F.col("tier_lv2").alias("seller_tier_lv2"))
             .distinct())
 
 
-def promotion_blocklist(excluded_promotions: DataFrame) -> DataFrame:
+def promotion_blocklist(excluded_promotions: DataFrame, pinned: int | None = None) -> DataFrame:
     """Distinct promotion ids to leave out; text that is not an integer gives NULL."""
-    return (latest_load(excluded_promotions)
+    return (latest_load(excluded_promotions, pinned)
             .select(strict_integer("promotion_id").alias("promotion_id"))
             .distinct())
 
 
-def shop_event_calendar(shop_event_days: DataFrame) -> DataFrame:
+def shop_event_calendar(shop_event_days: DataFrame, pinned: int | None = None) -> DataFrame:
     """Distinct cleaned (shop, event day) pairs; unparsable values become NULL."""
-    return (latest_load(shop_event_days)
+    return (latest_load(shop_event_days, pinned)
             .select(decimal_id("shop_id").alias("shop_id"), iso_date("event_date").alias("event_date"))
             .distinct())
 
 
-def managed_seller_keys(managed_sellers: DataFrame) -> DataFrame:
+def managed_seller_keys(managed_sellers: DataFrame, pinned: int | None = None) -> DataFrame:
     """Managed (shop, main category) pairs with the text key the report matches on.
 
     A shop id that is not an integer fails the job rather than being skipped.
     """
-    parsed = latest_load(managed_sellers).select(
+    parsed = latest_load(managed_sellers, pinned).select(
         required_integer("shop_id", "managed seller shop_id").alias("shop_id"), "main_category")
     return parsed.distinct().withColumn("match_key", digits_key("shop_id", "main_category"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from campaignkit import schemas
 from campaignkit.params import ReportParams
 from campaignkit.plans import access, facts, lookups, metrics, shops
+from campaignkit.operators.relational import mark, record_row_counts
+from campaignkit.sources.staging import stage
 from campaignkit.sources.tables import Inputs
 
 
@@ -26,8 +28,15 @@ class ReportParts:
     """Intermediate relations of one report run, exposed for the companion jobs."""
 
     params: ReportParams
+    inputs: Inputs
     calendar: lookups.Calendar | None
     seller_types: DataFrame
+    event_calendar: DataFrame
+    blocklist: DataFrame
+    managed_keys: DataFrame
+    grants: DataFrame
+    officials: DataFrame
+    penalized: DataFrame
     facts: DataFrame
     cells: DataFrame
     measures: DataFrame
@@ -40,22 +49,41 @@ class ReportParts:
     totals: DataFrame
 
 
-def build_parts(inputs: Inputs, params: ReportParams) -> ReportParts:
-    calendar = lookups.resolve_calendar(inputs.campaigns, params.campaign_date)
-    types = lookups.seller_types(inputs.seller_tiers)
-    order_facts = facts.order_facts(
-        inputs.order_items, calendar, types,
-        lookups.shop_event_calendar(inputs.shop_event_days),
-        lookups.promotion_blocklist(inputs.excluded_promotions), params)
+def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True) -> ReportParts:
+    """Build every intermediate relation of one run.
+
+    Before the main job, three small jobs run: one fetches the newest version
+    of each versioned lookup, one counts all lookups (the size checks of
+    their broadcasts) and one fetches the campaign's calendar row.  The fact
+    cells, read by several measures, are staged once when ``stage_cells``.
+    """
+    inputs = inputs.pin_newest()
+    v = inputs.versions
+    types = lookups.seller_types(inputs.seller_tiers, v.get("seller_tiers"))
+    events = lookups.shop_event_calendar(inputs.shop_event_days, v.get("shop_event_days"))
+    blocklist = lookups.promotion_blocklist(inputs.excluded_promotions, v.get("excluded_promotions"))
+    managed = lookups.managed_seller_keys(inputs.managed_sellers, v.get("managed_sellers"))
+    grants = lookups.user_grants(inputs.staff_grants, params.user_email, v.get("staff_grants"))
+    officials = shops.official_shops(inputs.shop_snapshots, params.shop_day)
+    penalized = shops.penalized_shops(inputs.shop_penalties, params.today, params.penalty_cutoff_day)
+    record_row_counts([types, events, blocklist, blocklist.where(F.col("promotion_id").isNotNull()),
+                       managed, grants, officials, penalized])
+    calendar = lookups.resolve_calendar(inputs.campaigns, params.campaign_date, v.get("campaigns"))
+
+    order_facts = facts.order_facts(inputs.order_items, calendar, types, events, blocklist, params)
     cells = metrics.fact_cells(order_facts)
+    if stage_cells:
+        cells = stage(cells, "fact_cells")
     measures = metrics.model_measures(cells)
     prices = metrics.offer_price_stats(cells)
     catalog = facts.model_catalog(inputs.model_snapshots, types, calendar, params, facts=cells)
     sold = metrics.sold_models(prices, measures)
     unsold = metrics.unsold_models(catalog, sold, params)
     return ReportParts(
-        params=params, calendar=calendar, seller_types=types, facts=order_facts, cells=cells,
-        measures=measures, prices=prices, catalog=catalog, sold=sold, unsold=unsold,
+        params=params, inputs=inputs, calendar=calendar, seller_types=types, event_calendar=events,
+        blocklist=blocklist, managed_keys=managed, grants=grants, officials=officials,
+        penalized=penalized, facts=order_facts, cells=cells, measures=measures, prices=prices,
+        catalog=catalog, sold=sold, unsold=unsold,
         universe=metrics.model_universe(sold, unsold),
         item_rates=metrics.item_daily_rates(measures, calendar),
         totals=metrics.model_totals(measures),
@@ -67,7 +95,7 @@ def _measure(column: str) -> F.Column:
     return F.coalesce(F.col(column), zero).alias(column)
 
 
-def assemble(parts: ReportParts, inputs: Inputs, grants: DataFrame | None = None) -> DataFrame:
+def assemble(parts: ReportParts, grants: DataFrame | None = None) -> DataFrame:
     """Join the parts into report rows, before the access and is_os_or_ms filters.
 
     ``grants`` None leaves out the access step (one row per universe x catalogue
@@ -89,15 +117,9 @@ def assemble(parts: ReportParts, inputs: Inputs, grants: DataFrame | None = None
     totals = parts.totals.withColumnRenamed("itemid", "__t_item").withColumnRenamed("modelid", "__t_model")
     rows = rows.join(totals, (rows["itemid"] == totals["__t_item"]) & (rows["modelid"] == totals["__t_model"]),
                      "left")
-    rows = shops.flag_official_or_managed(
-        rows, "shopid", "main_category",
-        lookups.managed_seller_keys(inputs.managed_sellers),
-        shops.official_shops(inputs.shop_snapshots, params.shop_day),
-        pair_keys=params.corrections.pair_keys)
-    penalized = shops.penalized_shops(inputs.shop_penalties, params.today, params.penalty_cutoff_day)
-    from campaignkit.operators.relational import mark
-
-    rows = mark(rows, ["shopid"], penalized, ["shop_id"], "__negative")
+    rows = shops.flag_official_or_managed(rows, "shopid", "main_category", parts.managed_keys,
+                                          parts.officials, pair_keys=params.corrections.pair_keys)
+    rows = mark(rows, ["shopid"], parts.penalized, ["shop_id"], "__negative")
     rows = rows.withColumn("is_in_shop_negative", F.when(F.col("__negative"), 1).otherwise(0))
     if grants is not None:
         if params.corrections.single_row_per_grant:
@@ -121,6 +143,5 @@ def campaign_report(inputs: Inputs, params: ReportParams) -> DataFrame:
     Rows repeat per grant combination (unless corrected); order is free.
     """
     parts = build_parts(inputs, params)
-    grants = lookups.user_grants(inputs.staff_grants, params.user_email)
-    rows = assemble(parts, inputs, grants)
+    rows = assemble(parts, parts.grants)
     return rows.where(F.col("is_os_or_ms").isin(list(params.official_or_managed)))

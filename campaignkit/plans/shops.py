@@ -32,8 +32,7 @@ def flag_official_or_managed(df: DataFrame, shop_col: str, category_col: str,
     if pair_keys:
         out = mark(df, [shop_col, category_col], managed_keys, ["shop_id", "main_category"], "__managed")
     else:
-        out = mark(df, [digits_key(shop_col, category_col)], managed_keys.where("match_key IS NOT NULL"),
-                   ["match_key"], "__managed")
+        out = mark(df, [digits_key(shop_col, category_col)], managed_keys, ["match_key"], "__managed")
     out = mark(out, [shop_col], officials, ["shop_id"], "__official")
     out = out.withColumn("is_os_or_ms", F.when(F.col("__managed") | F.col("__official"), 1).otherwise(0))
     return out.drop("__managed", "__official")

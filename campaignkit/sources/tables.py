@@ -24,17 +24,41 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def latest_load(df: DataFrame, version: str = "ingestion_timestamp") -> DataFrame:
+VERSIONED_TABLES = ("seller_tiers", "shop_event_days", "managed_sellers", "campaigns",
+                    "excluded_promotions", "staff_grants")
+
+
+def latest_load(df: DataFrame, pinned: int | None = None,
+                version: str = "ingestion_timestamp") -> DataFrame:
     """Rows of the newest load: those whose version equals the table-wide maximum.
 
-    The maximum is taken over the whole table before any other filter, as an
-    uncorrelated scalar subquery, so the comparison is an equality Spark can push
-    down or use to prune partitions.
+    The maximum is taken over the whole table before any other filter.  When
+    ``pinned`` (the newest version in epoch microseconds, fetched once per run
+    by :func:`newest_versions`) is given it is compared as a literal; otherwise
+    it is an uncorrelated scalar subquery.  Either way the test is an equality
+    Spark pushes into the scan or uses to prune partitions.
     """
+    if pinned is not None:
+        return df.where(F.col(version) == F.timestamp_micros(F.lit(pinned)))
     newest = df.select(F.max(version)).scalar()
     return df.where(F.col(version) == newest)
 
 
+def newest_versions(tables: dict[str, DataFrame],
+                    version: str = "ingestion_timestamp") -> dict[str, int | None]:
+    """Newest load of each versioned table, in epoch microseconds, in one Spark job.
+
+    These are a handful of scalars; binding them as literals keeps the later
+    plans free of repeated subqueries.
+    """
+    parts = [df.agg(F.unix_micros(F.max(version)).alias("v")).select(F.lit(name).alias("t"), "v")
+             for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["t"]: r["v"] for r in union.collect()}
+
+
 def previous_load(df: DataFrame, version: str = "ingestion_timestamp") -> DataFrame:
     """Rows of the load just before the newest one (none when there is one load)."""
     newest = df.select(F.max(version)).scalar()
@@ -66,9 +90,22 @@ class Inputs:
     excluded_promotions: DataFrame
     staff_grants: DataFrame
 
+    versions: dict[str, int | None] = dataclasses.field(default_factory=dict)
+
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> Inputs:
         return cls(**{name: read_table(spark, root, name) for name in schemas.INPUTS})
 
+    def pin_newest(self) -> Inputs:
+        """The same inputs with the newest version of every versioned table fetched."""
+        if self.versions:
+            return self
+        versions = newest_versions({n: getattr(self, n) for n in VERSIONED_TABLES})
+        return dataclasses.replace(self, versions=versions)
+
+    def newest(self, name: str) -> DataFrame:
+        """Rows of the newest load of a versioned table."""
+        return latest_load(getattr(self, name), self.versions.get(name))
+
     def replace(self, **changes: DataFrame) -> Inputs:
         return dataclasses.replace(self, **changes)
