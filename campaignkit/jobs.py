@@ -14,8 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignkit.params import Corrections, ReportParams
-from campaignkit.plans import access, facts, lookups, metrics, report, shops
-from campaignkit.sources.tables import Inputs
+from campaignkit.plans import (
+    access,
+    approx,
+    audits,
+    campaign,
+    catalogue,
+    checks,
+    facts,
+    lookups,
+    metrics,
+    report,
+    shops,
+    summaries,
+)
+from campaignkit.sinks import read_report, write_report
+from campaignkit.sources.tables import VERSIONED_TABLES, Inputs
 
 STANDARD_RUN = ReportParams(
     as_of=dt.datetime(2026, 11, 5, 9, 0),
@@ -150,3 +164,230 @@ def campaign_report_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_report_official_managed(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, STANDARD_RUN.replace(official_or_managed=(1,)))
+
+
+def campaign_report_scheduled(spark: SparkSession, root: str) -> DataFrame:
+    """The report dated by the wall clock: catalogue day, shop day and cut-off follow now()."""
+    now_local = dt.datetime.now(dt.timezone(dt.timedelta(hours=7))).replace(tzinfo=None)
+    return _report(spark, root, STANDARD_RUN.replace(as_of=now_local))
+
+
+def campaign_report_table(spark: SparkSession, root: str, table_path: str,
+                          params: ReportParams = STANDARD_RUN) -> DataFrame:
+    """Write the report into its table partition for the campaign date and read it back."""
+    write_report(report.campaign_report(Inputs.load(spark, root), params), table_path)
+    return read_report(spark, table_path, params.campaign_date)
+
+
+def campaign_report_all_campaigns_table(spark: SparkSession, root: str, table_path: str,
+                                        params: ReportParams = STANDARD_RUN) -> tuple[DataFrame, list]:
+    """Write one report partition per campaign date; return the table and rejected dates."""
+    rejected = report.write_all_campaigns(Inputs.load(spark, root), params, table_path)
+    return read_report(spark, table_path), rejected
+
+
+# Order-line checks ---------------------------------------------------------
+
+def daily_sales_by_local_date(spark: SparkSession, root: str) -> DataFrame:
+    return checks.daily_sales_by_local_date(Inputs.load(spark, root).order_items)
+
+
+def order_date_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    return checks.order_date_disagreement(Inputs.load(spark, root).order_items)
+
+
+def repeated_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return checks.repeated_order_lines(Inputs.load(spark, root).order_items)
+
+
+def late_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return checks.late_order_lines(Inputs.load(spark, root).order_items)
+
+
+def order_fraction_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return checks.order_fraction_consistency(Inputs.load(spark, root).order_items)
+
+
+def order_items_validation(spark: SparkSession, root: str) -> DataFrame:
+    return checks.validation_counts(Inputs.load(spark, root).order_items)
+
+
+def order_items_validation_with_quarantine(spark: SparkSession, root: str,
+                                           quarantine_path: str) -> DataFrame:
+    """Set failing lines aside in a quarantine table, then count lines per rule."""
+    lines = Inputs.load(spark, root).order_items
+    checks.quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    return checks.validation_counts(lines)
+
+
+def untiered_order_shops(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs.load(spark, root)
+    return checks.untiered_order_shops(inputs.order_items, inputs.newest("seller_tiers"))
+
+
+def approx_distinct_orders_by_shop(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_orders_by_shop(Inputs.load(spark, root).order_items)
+
+
+def approx_heavy_models(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_models(Inputs.load(spark, root).order_items)
+
+
+def approx_offer_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_offer_price_quantiles(_parts(spark, root)[1].facts)
+
+
+# Lookup audits ---------------------------------------------------------------
+
+def lookup_load_history(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs.load(spark, root)
+    return audits.lookup_load_history({n: getattr(inputs, n) for n in VERSIONED_TABLES})
+
+
+def lookup_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs.load(spark, root)
+    return audits.lookup_quarantine(inputs.campaigns, inputs.excluded_promotions, inputs.shop_event_days,
+                                    inputs.managed_sellers, inputs.shop_penalties)
+
+
+def campaign_calendar_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.campaign_calendar_conflicts(Inputs.load(spark, root).campaigns)
+
+
+def multi_tier_shops(spark: SparkSession, root: str) -> DataFrame:
+    return audits.multi_tier_shops(Inputs.load(spark, root).seller_tiers)
+
+
+def seller_tier_changes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.seller_tier_changes(Inputs.load(spark, root).seller_tiers)
+
+
+def managed_pair_misses(spark: SparkSession, root: str) -> DataFrame:
+    inputs, parts = _parts(spark, root)
+    return audits.managed_pair_misses(parts.managed_keys, parts.catalog)
+
+
+# Catalogue and shops ---------------------------------------------------------
+
+def catalogue_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.catalogue_snapshot_gaps(Inputs.load(spark, root).model_snapshots)
+
+
+def price_change_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    day = STANDARD_RUN.catalogue_day
+    return catalogue.price_change_between_snapshots(Inputs.load(spark, root).model_snapshots,
+                                                    day - dt.timedelta(days=1), day)
+
+
+def item_status_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.item_status_label_counts(Inputs.load(spark, root).model_snapshots,
+                                              STANDARD_RUN.catalogue_day)
+
+
+def category_path_unnest(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.category_path_unnest(Inputs.load(spark, root).model_snapshots,
+                                          STANDARD_RUN.catalogue_day)
+
+
+def new_sku_models(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.new_sku_models(_parts(spark, root)[1].catalog)
+
+
+def shop_official_changes(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.shop_official_changes(Inputs.load(spark, root).shop_snapshots)
+
+
+def penalty_days(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.penalty_days(Inputs.load(spark, root).shop_penalties)
+
+
+def model_current_state(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.model_current_state(Inputs.load(spark, root).model_snapshots)
+
+
+def shop_current_state(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs.load(spark, root)
+    return catalogue.shop_current_state(inputs.shop_snapshots, inputs.newest("seller_tiers"))
+
+
+# Campaign analyses -----------------------------------------------------------
+
+def excluded_date_volume(spark: SparkSession, root: str) -> DataFrame:
+    inputs, parts = _parts(spark, root)
+    rows = lookups.campaign_calendar(inputs.campaigns, STANDARD_RUN.campaign_date,
+                                     inputs.versions.get("campaigns"), keep_text=True)
+    return campaign.excluded_date_volume(inputs.order_items, rows, parts.calendar)
+
+
+def promotion_exclusion_impact(spark: SparkSession, root: str) -> DataFrame:
+    inputs, parts = _parts(spark, root)
+    return campaign.promotion_exclusion_impact(inputs.order_items, parts.calendar, parts.blocklist,
+                                               STANDARD_RUN)
+
+
+def missing_catalog_models(spark: SparkSession, root: str) -> DataFrame:
+    inputs, parts = _parts(spark, root)
+    return campaign.missing_catalog_models(parts.sold, parts.cells, inputs.model_snapshots,
+                                           STANDARD_RUN.catalogue_day)
+
+
+def segment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return campaign.segment_reconciliation(_parts(spark, root)[1].measures)
+
+
+def peak_day_uplift(spark: SparkSession, root: str) -> DataFrame:
+    parts = _parts(spark, root)[1]
+    return campaign.peak_day_uplift(parts.measures, parts.calendar)
+
+
+def seller_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    return campaign.seller_type_summary(_parts(spark, root)[1].cells)
+
+
+def flash_sale_share_by_shop(spark: SparkSession, root: str) -> DataFrame:
+    return campaign.flash_sale_share_by_shop(_parts(spark, root)[1].cells)
+
+
+def shop_event_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    inputs, parts = _parts(spark, root)
+    lines = facts.order_facts(inputs.order_items, parts.calendar, parts.seller_types, parts.event_calendar,
+                              parts.blocklist, STANDARD_RUN, extra_columns=("create_datetime",))
+    return campaign.shop_event_day_sales(lines, parts.event_calendar)
+
+
+def daily_lowest_offer(spark: SparkSession, root: str) -> DataFrame:
+    return campaign.daily_lowest_offer(_parts(spark, root)[1].facts)
+
+
+def top_models_by_peak_gmv(spark: SparkSession, root: str) -> DataFrame:
+    inputs, parts = _parts(spark, root)
+    cats = facts.category_levels(inputs.model_snapshots, STANDARD_RUN.catalogue_day)
+    return campaign.top_models_by_peak_gmv(parts.measures, cats)
+
+
+def unsold_active_by_shop(spark: SparkSession, root: str) -> DataFrame:
+    parts = _parts(spark, root)[1]
+    return campaign.unsold_active_by_shop(parts.catalog, parts.unsold)
+
+
+def grant_reach(spark: SparkSession, root: str) -> DataFrame:
+    inputs, parts = _parts(spark, root)
+    return campaign.grant_reach(inputs.newest("staff_grants"), parts.catalog, parts.seller_types)
+
+
+# Report roll-ups -------------------------------------------------------------
+
+def shop_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.shop_campaign_summary(campaign_report(spark, root))
+
+
+def category_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.category_campaign_summary(campaign_report(spark, root))
+
+
+def stockout_sold_models(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.stockout_sold_models(campaign_report(spark, root))
+
+
+def offer_vs_current_price(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.offer_vs_current_price(campaign_report(spark, root))

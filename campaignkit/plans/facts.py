@@ -52,8 +52,24 @@ def _exclusion_test(day: Column, calendar: Calendar, exact_dates: bool) -> Colum
     return ~F.regexp_like(F.date_format(day, "yyyy-MM-dd"), F.lit(pattern))
 
 
+def window_lines(order_items: DataFrame, calendar: Calendar | None, params: ReportParams) -> DataFrame:
+    """Order lines whose local date is in the campaign window and not excluded.
+
+    The window becomes an epoch range on the raw column, which Spark pushes
+    into the Parquet scan; the exact local-date test follows it.
+    """
+    if calendar is None or calendar.window_start is None or calendar.window_end is None:
+        return order_items.where(F.lit(False))
+    lo, hi = local_day_bounds(calendar.window_start, calendar.window_end)
+    lines = order_items.where(F.col("create_timestamp").between(lo, hi))
+    day = local_date("create_timestamp")
+    lines = lines.where(day.between(F.lit(calendar.window_start), F.lit(calendar.window_end)))
+    return lines.where(_exclusion_test(day, calendar, params.corrections.exact_exclusion_dates))
+
+
 def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types: DataFrame,
-                event_calendar: DataFrame, blocklist: DataFrame, params: ReportParams) -> DataFrame:
+                event_calendar: DataFrame, blocklist: DataFrame, params: ReportParams,
+                extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Order lines eligible for the campaign, with seller type and four 0/1 flags.
 
     A line qualifies when its local date lies in the look-back window and is
@@ -61,23 +77,15 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     or an add-on, and its promotion is NOT IN the block list under SQL rules.
     It repeats once per seller type of its shop ('LT' when none).
 
-    Plan: the window becomes an epoch range on the raw column, pushed into the
-    Parquet scan; the lookups are broadcast after a size check, so the fact
-    side is never shuffled here.
+    Plan: the window reaches the Parquet scan as a pushed-down range; the
+    lookups are broadcast after a size check, so the fact side is never
+    shuffled here.
     """
     fix = params.corrections
-    lines = order_items
-    if calendar is None or calendar.window_start is None or calendar.window_end is None:
-        lines = lines.where(F.lit(False))
-        day = local_date("create_timestamp")
-        peak = mid = None
-    else:
-        lo, hi = local_day_bounds(calendar.window_start, calendar.window_end)
-        lines = lines.where(F.col("create_timestamp").between(lo, hi))
-        day = local_date("create_timestamp")
-        lines = lines.where(day.between(F.lit(calendar.window_start), F.lit(calendar.window_end)))
-        lines = lines.where(_exclusion_test(day, calendar, fix.exact_exclusion_dates))
-        peak, mid = calendar.peak_date, calendar.midmonth_date
+    lines = window_lines(order_items, calendar, params)
+    day = local_date("create_timestamp")
+    peak = calendar.peak_date if calendar is not None else None
+    mid = calendar.midmonth_date if calendar is not None else None
     lines = optional_in(lines, "item_id", params.item_ids)
     lines = optional_in(lines, "shop_id", params.shop_ids)
     lines = lines.where(F.col("bundle_deal_id").isNull() & (F.col("is_add_on_sub_item") == 0))
@@ -110,6 +118,7 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
         on_day(peak).alias("is_dday"),
         on_day(mid).alias("is_midmonth_dday"),
         "create_timestamp", "order_fraction", "gmv_usd", "gmv", "offer_id", "is_wholesale",
+        *extra_columns,
     )
 
 

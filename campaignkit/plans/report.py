@@ -145,3 +145,60 @@ def campaign_report(inputs: Inputs, params: ReportParams) -> DataFrame:
     parts = build_parts(inputs, params)
     rows = assemble(parts, parts.grants)
     return rows.where(F.col("is_os_or_ms").isin(list(params.official_or_managed)))
+
+
+def report_table_schema():
+    """Schema of the report table, for reading it back with declared types."""
+    from pyspark.sql import types as T
+
+    ints = {"model_status", "is_os_or_ms", "is_in_shop_negative"}
+    longs = {"shopid", "itemid", "modelid", "item_stock", "model_stock"}
+    strings = {"username", "item_name", "model_name", "seller_type", "main_category", "sub_category",
+               "is_new_sku", "item_status", "fe_main_category", "fe_sub_category", "fe_l3_category"}
+    fields = []
+    for c in schemas.REPORT_COLUMNS:
+        if c == "campaign_date":
+            t = T.DateType()
+        elif c in ints:
+            t = T.IntegerType()
+        elif c in longs or schemas.is_quantity(c):
+            t = T.LongType()
+        elif c in strings:
+            t = T.StringType()
+        else:
+            t = T.DoubleType()
+        fields.append(T.StructField(c, t, True))
+    return T.StructType(fields)
+
+
+def campaign_dates(inputs: Inputs) -> tuple[list, list]:
+    """Campaign dates of the newest calendar load: (accepted, rejected).
+
+    A date is rejected when its cleaned calendar holds several different rows.
+    The calendar table is small and does not grow with the data.
+    """
+    inputs = inputs.pin_newest()
+    cal = lookups.campaign_calendar(inputs.campaigns, None, inputs.versions.get("campaigns"))
+    counts = (cal.where(F.col("campaign_date").isNotNull())
+              .groupBy("campaign_date").agg(F.count(F.lit(1)).alias("n")).collect())
+    accepted = sorted(r["campaign_date"] for r in counts if r["n"] == 1)
+    rejected = sorted(r["campaign_date"] for r in counts if r["n"] > 1)
+    return accepted, rejected
+
+
+def write_all_campaigns(inputs: Inputs, params: ReportParams, table_path: str) -> list:
+    """Write one report partition per accepted campaign date; return the rejected dates.
+
+    Partitions already present are skipped, so a rerun after a stop completes
+    the missing campaigns and leaves each partition exactly once (each write
+    replaces only its own partition, atomically at job commit).
+    """
+    from campaignkit.sinks import existing_partitions, write_report
+
+    accepted, rejected = campaign_dates(inputs)
+    done = existing_partitions(inputs.order_items.sparkSession, table_path)
+    for day in accepted:
+        if day in done:
+            continue
+        write_report(campaign_report(inputs, params.replace(campaign_date=day)), table_path)
+    return rejected

@@ -1,0 +1,5 @@
+SELECT local_day AS local_date, count(*) AS lines, count(DISTINCT order_id) AS orders,
+    sum(order_fraction) AS order_sum, sum(gmv) AS gmv, sum(gmv_usd) AS gmv_usd,
+    CAST(sum(quantity) AS BIGINT) AS qty,
+    CAST(count(*) FILTER (WHERE flash_sale_type_id IN (0, 1, 3, 4)) AS BIGINT) AS flash_lines
+FROM lines GROUP BY local_day

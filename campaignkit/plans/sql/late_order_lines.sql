@@ -1,0 +1,4 @@
+SELECT local_day AS local_date, count(*) AS lines,
+    count(*) FILTER (WHERE epoch_us(ingest_timestamp) - create_timestamp * 1000000 > 86400000000) AS late_lines,
+    max(epoch_us(ingest_timestamp) - create_timestamp * 1000000) / 3600000000.0 AS max_delay_hours
+FROM lines GROUP BY local_day

@@ -1,0 +1,5 @@
+SELECT local_day AS local_date, count(*) AS lines,
+    count(*) FILTER (WHERE text_day IS NULL) AS null_text,
+    count(*) FILTER (WHERE text_day IS NOT NULL AND text_day <> local_day) AS differing
+FROM lines WHERE text_day IS NULL OR text_day <> local_day
+GROUP BY local_day
