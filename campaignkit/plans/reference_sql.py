@@ -26,4 +26,5 @@ def reference_sql(job: str) -> str:
     """Complete DuckDB query for ``job``."""
     shared = "\n".join(line for line in _read("_standard_run.sql").splitlines()
                        if not line.lstrip().startswith("--"))
-    return "WITH\n" + shared + "\n" + _read(f"{job}.sql")
+    body = _read(f"{job}.sql")
+    return "WITH\n" + shared + ("" if body.lstrip().startswith(",") else "\n") + body

@@ -1,0 +1,2 @@
+SELECT campaign_date, count(*) AS versions FROM cal_all WHERE campaign_date IS NOT NULL
+GROUP BY campaign_date HAVING count(*) > 1

@@ -1,0 +1,4 @@
+SELECT main_category, count(DISTINCT shopid) AS shops, count(DISTINCT (itemid, modelid)) AS models,
+    sum(dday_cfs_gmv_usd + dday_non_cfs_gmv_usd) AS dday_gmv_usd, sum(total_order) AS total_order,
+    sum(total_gmv_usd) AS total_gmv_usd
+FROM report GROUP BY main_category

@@ -1,0 +1,6 @@
+SELECT item_id, model_id, local_day AS local_date, count(*) AS lines, min(offer) AS lowest_offer,
+    max(offer) AS highest_offer
+FROM (SELECT *, unit_price + rebate_amount / nullif(quantity, 0) AS offer FROM facts
+      WHERE offer_id = 0 AND is_wholesale = 0 AND is_sbd = 0)
+WHERE offer IS NOT NULL
+GROUP BY item_id, model_id, local_day

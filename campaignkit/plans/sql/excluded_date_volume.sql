@@ -1,0 +1,9 @@
+SELECT d.excluded_date, count(o.local_day) AS lines, coalesce(sum(o.order_fraction), 0) AS orders,
+    coalesce(sum(o.gmv_usd), 0) AS gmv_usd
+FROM (SELECT DISTINCT CAST(x AS DATE) AS excluded_date
+      FROM (SELECT trim(unnest(string_split(c.exclude_dates, ',')), ' ' || chr(9)) AS x FROM cal_src c
+            WHERE c.campaign_date = '2026-11-11')
+      WHERE regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(x AS DATE) IS NOT NULL) d
+LEFT JOIN lines o ON o.local_day = d.excluded_date AND o.bundle_deal_id IS NULL AND o.is_add_on_sub_item = 0
+WHERE d.excluded_date BETWEEN (SELECT window_start FROM cal) AND (SELECT window_end FROM cal)
+GROUP BY d.excluded_date

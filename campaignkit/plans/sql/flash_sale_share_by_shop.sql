@@ -1,0 +1,4 @@
+SELECT shop_id, count(*) AS lines, sum(gmv_usd) AS gmv_usd,
+    coalesce(sum(gmv_usd) FILTER (WHERE is_flash = 1), 0) AS flash_gmv_usd,
+    coalesce(sum(gmv_usd) FILTER (WHERE is_flash = 1), 0) / nullif(sum(gmv_usd), 0) AS flash_share
+FROM facts GROUP BY shop_id

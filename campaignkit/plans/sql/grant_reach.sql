@@ -1,0 +1,9 @@
+SELECT g.email, g.category,
+    CASE WHEN g.category = 'Overall Platform' THEN (SELECT count(*) FROM catalog)
+         ELSE (SELECT count(*) FROM catalog c WHERE c.main_category = g.category) END AS category_rows,
+    (SELECT count(*) FROM catalog c WHERE EXISTS (
+        SELECT 1 FROM stypes s WHERE s.shop_id = c.shop_id AND
+            CASE WHEN s.seller_tier_lv2 LIKE '%CB%' THEN 'CB' WHEN s.seller_tier_lv2 LIKE '%MT-%' THEN 'MT'
+                 ELSE s.seller_tier_lv2 END = g.category)) AS tier_rows
+FROM (SELECT DISTINCT email, category FROM staff_grants
+      WHERE ingestion_timestamp = (SELECT max(ingestion_timestamp) FROM staff_grants)) g

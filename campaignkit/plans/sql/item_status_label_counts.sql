@@ -1,0 +1,4 @@
+SELECT item_status_kw AS item_status_label, count(DISTINCT model_id) AS models, count(DISTINCT item_id) AS items,
+    count(DISTINCT CASE WHEN model_status = 1 THEN model_id END) AS active_models
+FROM (SELECT DISTINCT model_id, item_id, model_status, item_status_kw FROM catalog)
+GROUP BY item_status_kw

@@ -1,0 +1,28 @@
+SELECT table_name, column_name, raw_value, count(*) AS bad_rows FROM (
+    SELECT 'campaigns' AS table_name, 'campaign_date' AS column_name, campaign_date AS raw_value FROM cal_src
+      WHERE campaign_date IS NOT NULL AND NOT (regexp_full_match(campaign_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(campaign_date AS DATE) IS NOT NULL)
+    UNION ALL SELECT 'campaigns', 'window_start', window_start FROM cal_src
+      WHERE window_start IS NOT NULL AND NOT (regexp_full_match(window_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(window_start AS DATE) IS NOT NULL)
+    UNION ALL SELECT 'campaigns', 'window_end', window_end FROM cal_src
+      WHERE window_end IS NOT NULL AND NOT (regexp_full_match(window_end, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(window_end AS DATE) IS NOT NULL)
+    UNION ALL SELECT 'campaigns', 'peak_date', peak_date FROM cal_src
+      WHERE peak_date IS NOT NULL AND NOT (regexp_full_match(peak_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(peak_date AS DATE) IS NOT NULL)
+    UNION ALL SELECT 'campaigns', 'midmonth_date', midmonth_date FROM cal_src
+      WHERE midmonth_date IS NOT NULL AND NOT (regexp_full_match(midmonth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(midmonth_date AS DATE) IS NOT NULL)
+    UNION ALL SELECT 'excluded_promotions', 'promotion_id', promotion_id FROM excluded_promotions
+      WHERE ingestion_timestamp = (SELECT max(ingestion_timestamp) FROM excluded_promotions) AND promotion_id IS NOT NULL
+        AND NOT regexp_full_match(regexp_replace(promotion_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+    UNION ALL SELECT 'shop_event_days', 'shop_id', shop_id FROM shop_event_days
+      WHERE ingestion_timestamp = (SELECT max(ingestion_timestamp) FROM shop_event_days) AND shop_id IS NOT NULL
+        AND NOT regexp_full_match(regexp_replace(shop_id, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    UNION ALL SELECT 'shop_event_days', 'event_date', event_date FROM shop_event_days
+      WHERE ingestion_timestamp = (SELECT max(ingestion_timestamp) FROM shop_event_days) AND event_date IS NOT NULL
+        AND NOT (regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(event_date AS DATE) IS NOT NULL)
+    UNION ALL SELECT 'managed_sellers', 'shop_id', shop_id FROM managed_sellers
+      WHERE ingestion_timestamp = (SELECT max(ingestion_timestamp) FROM managed_sellers) AND shop_id IS NOT NULL
+        AND NOT regexp_full_match(regexp_replace(shop_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+    UNION ALL SELECT 'shop_penalties', 'start_date', start_date FROM shop_penalties
+      WHERE start_date IS NOT NULL AND NOT (regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(start_date AS DATE) IS NOT NULL)
+    UNION ALL SELECT 'shop_penalties', 'end_date', end_date FROM shop_penalties
+      WHERE end_date IS NOT NULL AND NOT (regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(end_date AS DATE) IS NOT NULL)
+) GROUP BY ALL

@@ -1,0 +1,6 @@
+SELECT k.shop_id, k.main_category,
+    CASE WHEN k.shop_id IN (SELECT shop_id FROM catalog) THEN 'category' ELSE 'shop' END AS reason
+FROM mkeys k
+WHERE k.match_key IS NULL
+   OR k.match_key NOT IN (SELECT CAST(shop_id AS VARCHAR) || main_category FROM catalog
+                          WHERE main_category IS NOT NULL)

@@ -1,0 +1,7 @@
+SELECT s.itemid, s.modelid, s.shopid,
+    (SELECT count(*) FROM facts f WHERE f.item_id = s.itemid AND f.model_id = s.modelid) AS lines,
+    (SELECT sum(order_fraction) FROM facts f WHERE f.item_id = s.itemid AND f.model_id = s.modelid) AS orders,
+    (SELECT max(snapshot_date) FROM model_snapshots m WHERE m.model_id = s.modelid) AS last_seen
+FROM (SELECT itemid, modelid, max(shopid) AS shopid FROM sold GROUP BY itemid, modelid) s
+WHERE NOT EXISTS (SELECT 1 FROM model_snapshots m WHERE m.snapshot_date = DATE '2026-11-03'
+                  AND m.item_id = s.itemid AND m.model_id = s.modelid)

@@ -1,0 +1,4 @@
+SELECT shop_id, count(DISTINCT model_id) AS new_models,
+    count(DISTINCT CASE WHEN model_status = 1 THEN model_id END) AS active_new_models,
+    min(create_timestamp) AS first_created, max(create_timestamp) AS last_created
+FROM catalog WHERE is_new_sku = 'Yes' GROUP BY shop_id

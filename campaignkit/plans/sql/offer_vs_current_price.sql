@@ -1,0 +1,3 @@
+SELECT *, 1 - lowest_offer_incl_cfs / nullif(current_seller_offer_price, 0) AS depth
+FROM (SELECT DISTINCT shopid, seller_type, itemid, modelid, lowest_offer_incl_cfs, current_seller_offer_price
+      FROM report WHERE lowest_offer_incl_cfs > 0)

@@ -1 +1 @@
-SELECT * FROM facts
+SELECT * EXCLUDE (text_day, local_day) FROM facts

@@ -1,0 +1,6 @@
+SELECT item_id, model_id, peak_orders, bau_orders, bau_daily, peak_orders / nullif(bau_daily, 0) AS uplift
+FROM (SELECT item_id, model_id,
+        coalesce(dday_cfs_order, 0) + coalesce(dday_non_cfs_order, 0) AS peak_orders,
+        coalesce(bau_cfs_order, 0) + coalesce(bau_non_cfs_order, 0) AS bau_orders,
+        (coalesce(bau_cfs_order, 0) + coalesce(bau_non_cfs_order, 0)) / nullif((SELECT num_days FROM cal) - 1, 0) AS bau_daily
+      FROM seg)

@@ -1,0 +1,4 @@
+SELECT shop_id, CAST(day AS DATE) AS day, count(*) AS periods
+FROM (SELECT shop_id, unnest(generate_series(least(s, e), greatest(s, e), INTERVAL 1 DAY)) AS day
+      FROM pen WHERE s IS NOT NULL AND e IS NOT NULL)
+GROUP BY shop_id, day

@@ -1,0 +1,9 @@
+SELECT b.promotion_id, count(o.promotion_id) AS lines, coalesce(sum(o.order_fraction), 0) AS orders,
+    coalesce(sum(o.gmv), 0) AS gmv, coalesce(sum(o.gmv_usd), 0) AS gmv_usd
+FROM (SELECT promotion_id FROM blocked WHERE promotion_id IS NOT NULL) b
+LEFT JOIN (SELECT l.* FROM lines l CROSS JOIN cal c
+           WHERE l.local_day BETWEEN c.window_start AND c.window_end
+             AND (c.exclude_pattern = '' OR NOT regexp_matches(strftime(l.local_day, '%Y-%m-%d'), c.exclude_pattern))
+             AND l.bundle_deal_id IS NULL AND l.is_add_on_sub_item = 0) o
+  ON o.promotion_id = b.promotion_id
+GROUP BY b.promotion_id

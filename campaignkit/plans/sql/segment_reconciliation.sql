@@ -1,0 +1,6 @@
+SELECT t.itemid, t.modelid, coalesce(t.total_order, 0) AS total_order,
+    coalesce(s.dday_cfs_order, 0) + coalesce(s.dday_non_cfs_order, 0) + coalesce(s.sbd_order, 0)
+      + coalesce(s.bau_cfs_order, 0) + coalesce(s.bau_non_cfs_order, 0) AS segment_order,
+    coalesce(t.total_order, 0) - (coalesce(s.dday_cfs_order, 0) + coalesce(s.dday_non_cfs_order, 0) + coalesce(s.sbd_order, 0)
+      + coalesce(s.bau_cfs_order, 0) + coalesce(s.bau_non_cfs_order, 0)) AS gap
+FROM totals t LEFT JOIN seg s ON t.itemid = s.item_id AND t.modelid = s.model_id

@@ -1,0 +1,3 @@
+SELECT seller_type, count(DISTINCT shop_id) AS shops, count(*) AS lines, sum(order_fraction) AS orders,
+    sum(gmv_usd) AS gmv_usd, coalesce(sum(gmv_usd) FILTER (WHERE is_flash = 1), 0) AS flash_gmv_usd
+FROM facts GROUP BY seller_type

@@ -1,0 +1,5 @@
+SELECT shopid, seller_type, count(DISTINCT (itemid, modelid)) AS models,
+    sum(dday_cfs_order + dday_non_cfs_order) AS dday_orders, sum(sbd_order) AS sbd_orders,
+    sum(bau_cfs_order + bau_non_cfs_order) AS bau_orders, sum(total_order) AS total_order,
+    sum(total_gmv_usd) AS total_gmv_usd
+FROM report GROUP BY shopid, seller_type

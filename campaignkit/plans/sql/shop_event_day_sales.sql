@@ -1,0 +1,5 @@
+SELECT e.shop_id, e.event_date, count(f.shop_id) AS lines, coalesce(sum(f.order_fraction), 0) AS orders,
+    coalesce(sum(f.gmv_usd), 0) AS gmv_usd, CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS qty
+FROM (SELECT * FROM events WHERE shop_id IS NOT NULL AND event_date IS NOT NULL) e
+LEFT JOIN facts f ON f.shop_id = e.shop_id AND f.is_sbd = 1 AND f.text_day = e.event_date
+GROUP BY e.shop_id, e.event_date

@@ -1,0 +1,2 @@
+SELECT DISTINCT shopid, itemid, modelid, total_order, item_stock, model_status
+FROM report WHERE model_stock = 0 AND total_order > 0

@@ -1,0 +1,10 @@
+SELECT main_category, CAST(rank AS INTEGER) AS rank, item_id, model_id, peak_gmv_usd FROM (
+    SELECT c.main_category, s.item_id, s.model_id, s.peak_gmv_usd,
+        row_number() OVER (PARTITION BY c.main_category ORDER BY s.peak_gmv_usd DESC, s.model_id) AS rank
+    FROM (SELECT item_id, model_id, coalesce(dday_cfs_gmv_usd, 0) + coalesce(dday_non_cfs_gmv_usd, 0) AS peak_gmv_usd
+          FROM seg) s
+    LEFT JOIN (SELECT DISTINCT model_id,
+                   CASE WHEN contains(kpi_categories[1][1], ':') THEN split_part(kpi_categories[1][1], ':', 2) END AS main_category
+               FROM model_snapshots WHERE snapshot_date = DATE '2026-11-03') c ON s.model_id = c.model_id
+    WHERE s.peak_gmv_usd > 0
+) WHERE rank <= 10

@@ -1,0 +1,5 @@
+SELECT a.shop_id, a.active_models, coalesce(z.zero_filled_models, 0) AS zero_filled_models,
+    coalesce(z.zero_filled_models, 0) / a.active_models AS unsold_share
+FROM (SELECT shop_id, count(DISTINCT model_id) AS active_models FROM catalog WHERE model_status = 1 GROUP BY shop_id) a
+LEFT JOIN (SELECT shopid, count(DISTINCT modelid) AS zero_filled_models FROM unsold GROUP BY shopid) z
+  ON a.shop_id = z.shopid
