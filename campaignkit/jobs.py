@@ -9,6 +9,7 @@ campaign 2026-11-11, user ops.lead@example.com); variants change one thing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,16 @@ from campaignkit.plans import (
     checks,
     facts,
     lookups,
+    merge,
     metrics,
     report,
     shops,
     summaries,
 )
 from campaignkit.sinks import read_report, write_report
+from campaignkit.sources.staging import shared_folder
 from campaignkit.sources.tables import VERSIONED_TABLES, Inputs
+from campaignkit.streaming import jobs as streams
 
 STANDARD_RUN = ReportParams(
     as_of=dt.datetime(2026, 11, 5, 9, 0),
@@ -391,3 +395,128 @@ def stockout_sold_models(spark: SparkSession, root: str) -> DataFrame:
 
 def offer_vs_current_price(spark: SparkSession, root: str) -> DataFrame:
     return summaries.offer_vs_current_price(campaign_report(spark, root))
+
+
+# Tables, merges and streams ------------------------------------------------------
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables and checkpoints, under the shared checkpoint folder."""
+    folder = shared_folder(spark)
+    if folder is None:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    return f"{folder.rstrip('/')}/campaignkit-runs/{name}-{uuid.uuid4().hex}"
+
+
+def report_table_path(spark: SparkSession) -> str:
+    """The report table kept under the shared checkpoint folder."""
+    folder = shared_folder(spark)
+    if folder is None:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    return f"{folder.rstrip('/')}/campaignkit-tables/campaign_report"
+
+
+def campaign_report_published(spark: SparkSession, root: str) -> DataFrame:
+    """The standard report written to its table partition, read back from the table."""
+    return campaign_report_table(spark, root, report_table_path(spark))
+
+
+def campaign_report_sold_only_published(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_report_table(spark, root, report_table_path(spark) + "_sold_only",
+                                 STANDARD_RUN.replace(sold_only=True))
+
+
+def campaign_report_all_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Every campaign of the newest calendar load, one report partition each."""
+    table, _rejected = campaign_report_all_campaigns_table(spark, root, run_folder(spark, "all_campaigns"))
+    return table
+
+
+def order_items_validation_published(spark: SparkSession, root: str) -> DataFrame:
+    return order_items_validation_with_quarantine(spark, root, run_folder(spark, "order_line_quarantine"))
+
+
+def lookup_quarantine_published(spark: SparkSession, root: str) -> DataFrame:
+    """Write unparsable lookup values to a quarantine table and return it."""
+    path = run_folder(spark, "lookup_quarantine")
+    lookup_quarantine(spark, root).write.parquet(path)
+    return spark.read.parquet(path).select("table_name", "column_name", "raw_value", "bad_rows")
+
+
+def order_lines_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all order lines into a clean table (exact repeats removed) and read it back."""
+    path = run_folder(spark, "clean_order_lines")
+    merge.merge_new_lines(Inputs.load(spark, root).order_items, path)
+    return merge.read_clean_lines(spark, path)
+
+
+def model_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the catalogue snapshot days one at a time into a state table keyed on model."""
+    snaps = Inputs.load(spark, root).model_snapshots
+    folder = run_folder(spark, "model_state")
+    days = [r["snapshot_date"] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    state = None
+    for i, day in enumerate(days):
+        path = f"{folder}/v{i}"
+        catalogue.upsert_model_day(state, snaps.where(F.col("snapshot_date") == F.lit(day))).write.parquet(path)
+        state = spark.read.parquet(path)
+    return state if state is not None else catalogue.model_current_state(snaps)
+
+
+def shop_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the shop snapshot days one at a time, then attach the newest tiers."""
+    inputs = Inputs.load(spark, root)
+    snaps = inputs.shop_snapshots
+    folder = run_folder(spark, "shop_state")
+    days = [r["snapshot_date"] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    state = None
+    for i, day in enumerate(days):
+        path = f"{folder}/v{i}"
+        catalogue.upsert_shop_day(state, snaps.where(F.col("snapshot_date") == F.lit(day))).write.parquet(path)
+        state = spark.read.parquet(path)
+    if state is None:
+        return catalogue.shop_current_state(snaps, inputs.newest("seller_tiers"))
+    return catalogue.with_tiers(state, inputs.newest("seller_tiers"))
+
+
+def order_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "order_line_ingest")
+    lines = streams.order_line_stream(spark, root)
+    streams.ingest_order_lines(lines, f"{folder}/table", f"{folder}/checkpoint")
+    return streams.read_ingested(spark, f"{folder}/table")
+
+
+def _stream_aggregate(spark: SparkSession, root: str, name: str, build, keys, columns) -> DataFrame:
+    folder = run_folder(spark, name)
+    agg = build(streams.order_line_stream(spark, root))
+    streams._aggregate_to_changelog(agg, f"{folder}/table", f"{folder}/checkpoint", name)
+    return streams.current_state(spark, f"{folder}/table", keys, columns)
+
+
+def streaming_shop_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_aggregate(spark, root, "shop_daily_sales", streams.shop_daily_sales,
+                             ["shop_id", "local_date"], streams.SHOP_DAILY_COLUMNS)
+
+
+def streaming_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_aggregate(spark, root, "late_arrivals", streams.late_arrivals,
+                             ["ingest_hour"], streams.LATE_ARRIVAL_COLUMNS)
+
+
+def streaming_flash_sale_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_aggregate(spark, root, "flash_sale_monitor", streams.flash_sale_monitor,
+                             ["local_date", "local_hour", "is_flash"], streams.FLASH_MONITOR_COLUMNS)
+
+
+def streaming_segment_performance(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "segment_performance")
+    streams.streaming_segment_performance(streams.order_line_stream(spark, root), Inputs.load(spark, root),
+                                          STANDARD_RUN, f"{folder}/table", f"{folder}/checkpoint")
+    return streams.current_state(spark, f"{folder}/table", ["item_id", "model_id"], streams.SEGMENT_COLUMNS)
+
+
+def streaming_campaign_report(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "streaming_report")
+    streams.streaming_campaign_report(streams.order_line_stream(spark, root), Inputs.load(spark, root),
+                                      STANDARD_RUN, f"{folder}/cells", f"{folder}/report",
+                                      f"{folder}/checkpoint")
+    return read_report(spark, f"{folder}/report", STANDARD_RUN.campaign_date)

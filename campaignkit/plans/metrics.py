@@ -73,7 +73,8 @@ def offer_price_stats(cells: DataFrame) -> DataFrame:
     )
 
 
-def _segment_sums() -> list[Column]:
+def segment_sums() -> list[Column]:
+    """The 18 conditional sums over rows carrying orders, gmv_usd, qty and the day flags."""
     c = F.col
     flash, sbd, dday, mid = c("is_flash") == 1, c("is_sbd") == 1, c("is_dday") == 1, c("is_midmonth_dday") == 1
     not_flash, not_sbd, not_dday = ~flash, ~sbd, ~dday
@@ -106,7 +107,7 @@ def _segment_sums() -> list[Column]:
 def model_measures(cells: DataFrame) -> DataFrame:
     """Per (item, model): the 18 segment measures and the three totals, in one pass."""
     return cells.groupBy("item_id", "model_id").agg(
-        *_segment_sums(),
+        *segment_sums(),
         F.sum("orders").alias("total_order"),
         F.sum("gmv_usd").alias("total_gmv_usd"),
         F.sum("gmv").alias("total_gmv_thb"),

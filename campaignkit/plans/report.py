@@ -49,7 +49,8 @@ class ReportParts:
     totals: DataFrame
 
 
-def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True) -> ReportParts:
+def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True,
+                cells: DataFrame | None = None) -> ReportParts:
     """Build every intermediate relation of one run.
 
     Before the main job, three small jobs run: one fetches the newest version
@@ -71,9 +72,10 @@ def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True)
     calendar = lookups.resolve_calendar(inputs.campaigns, params.campaign_date, v.get("campaigns"))
 
     order_facts = facts.order_facts(inputs.order_items, calendar, types, events, blocklist, params)
-    cells = metrics.fact_cells(order_facts)
-    if stage_cells:
-        cells = stage(cells, "fact_cells")
+    if cells is None:
+        cells = metrics.fact_cells(order_facts)
+        if stage_cells:
+            cells = stage(cells, "fact_cells")
     measures = metrics.model_measures(cells)
     prices = metrics.offer_price_stats(cells)
     catalog = facts.model_catalog(inputs.model_snapshots, types, calendar, params, facts=cells)
@@ -137,12 +139,13 @@ def assemble(parts: ReportParts, grants: DataFrame | None = None) -> DataFrame:
     return rows.select(*out)
 
 
-def campaign_report(inputs: Inputs, params: ReportParams) -> DataFrame:
+def campaign_report(inputs: Inputs, params: ReportParams, cells: DataFrame | None = None) -> DataFrame:
     """Campaign report rows the user may see, filtered on is_os_or_ms.
 
     Rows repeat per grant combination (unless corrected); order is free.
+    ``cells`` may supply fact cells aggregated elsewhere (by a stream).
     """
-    parts = build_parts(inputs, params)
+    parts = build_parts(inputs, params, cells=cells)
     rows = assemble(parts, parts.grants)
     return rows.where(F.col("is_os_or_ms").isin(list(params.official_or_managed)))
 

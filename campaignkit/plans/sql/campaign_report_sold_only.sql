@@ -1,0 +1 @@
+SELECT r.* FROM report r WHERE EXISTS (SELECT 1 FROM sold s WHERE s.itemid = r.itemid AND s.modelid = r.modelid)

@@ -1,0 +1,4 @@
+SELECT DISTINCT order_id, shop_id, item_id, model_id, unit_price, rebate_amount, quantity, flash_sale_type_id,
+    create_timestamp, create_datetime, order_fraction, gmv, gmv_usd, offer_id, is_wholesale, bundle_deal_id,
+    is_add_on_sub_item, promotion_id, ingest_timestamp, local_day AS local_date
+FROM lines

@@ -1,0 +1,4 @@
+SELECT local_day AS local_date, CAST(((create_timestamp + 25200) % 86400) // 3600 AS INTEGER) AS local_hour,
+    CASE WHEN flash_sale_type_id IN (0, 1, 3, 4) THEN 1 ELSE 0 END AS is_flash,
+    count(*) AS lines, sum(gmv_usd) AS gmv_usd
+FROM lines GROUP BY 1, 2, 3

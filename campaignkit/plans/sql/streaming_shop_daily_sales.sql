@@ -1,0 +1,3 @@
+SELECT shop_id, local_day AS local_date, count(*) AS lines, sum(order_fraction) AS orders, sum(gmv) AS gmv,
+    sum(gmv_usd) AS gmv_usd, CAST(sum(quantity) AS BIGINT) AS qty
+FROM lines GROUP BY shop_id, local_day
