@@ -179,7 +179,7 @@ def campaign_report_scheduled(spark: SparkSession, root: str) -> DataFrame:
 def campaign_report_table(spark: SparkSession, root: str, table_path: str,
                           params: ReportParams = STANDARD_RUN) -> DataFrame:
     """Write the report into its table partition for the campaign date and read it back."""
-    write_report(report.campaign_report(Inputs.load(spark, root), params), table_path)
+    write_report(report.campaign_report(Inputs.load(spark, root), params), table_path, params.campaign_date)
     return read_report(spark, table_path, params.campaign_date)
 
 

@@ -203,5 +203,5 @@ def write_all_campaigns(inputs: Inputs, params: ReportParams, table_path: str) -
     for day in accepted:
         if day in done:
             continue
-        write_report(campaign_report(inputs, params.replace(campaign_date=day)), table_path)
+        write_report(campaign_report(inputs, params.replace(campaign_date=day)), table_path, day)
     return rejected

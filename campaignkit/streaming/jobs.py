@@ -150,7 +150,8 @@ def streaming_campaign_report(lines: DataFrame, inputs: Inputs, params: ReportPa
     def refresh(batch: DataFrame, batch_id: int) -> None:
         log(batch, batch_id)
         current = current_state(spark, cells_path, list(metrics.CELL_KEYS), columns)
-        write_report(report.campaign_report(static.inputs, params, cells=current), report_path)
+        write_report(report.campaign_report(static.inputs, params, cells=current), report_path,
+                     params.campaign_date)
 
     _run(cells, checkpoint, "campaign_report", outputMode="update", foreachBatch=refresh)
 
