@@ -520,3 +520,12 @@ def streaming_campaign_report(spark: SparkSession, root: str) -> DataFrame:
                                       STANDARD_RUN, f"{folder}/cells", f"{folder}/report",
                                       f"{folder}/checkpoint")
     return read_report(spark, f"{folder}/report", STANDARD_RUN.campaign_date)
+
+
+def report_access_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per staff user of the newest grants load: report rows and models they would see."""
+    inputs, parts = _parts(spark, root)
+    rows = report.assemble(parts, grants=None).where(
+        F.col("is_os_or_ms").isin(list(STANDARD_RUN.official_or_managed)))
+    return access.report_access_by_user(rows.select("shopid", "main_category", "itemid", "modelid"),
+                                        inputs.newest("staff_grants"), parts.seller_types)

@@ -57,3 +57,64 @@ def row_access_filter(catalog: DataFrame, grants: DataFrame, seller_types: DataF
     rows = catalog.select("shop_id", "item_id", "model_id", "main_category")
     out = grant_combinations(rows, "shop_id", "main_category", grants, seller_types)
     return out.select("shop_id", "item_id", "model_id", "main_category", "category_grant", "tier_grant")
+
+
+def report_access_by_user(rows: DataFrame, all_grants: DataFrame, seller_types: DataFrame) -> DataFrame:
+    """Per user of the grants load: report rows and distinct models the user would see.
+
+    ``rows`` are report rows before the access step (shopid, main_category,
+    itemid, modelid).  Pairing every row with every user is avoided: with
+    a = the user's category grants opening a row (the wildcard and/or the
+    row's category), n = the shop's seller-tier rows (at least 1) and k = those
+    whose access group the user holds, a row repeats a * n times when a > 0,
+    else k times.  Summing that per (shop, category) group needs only equi-joins
+    of group totals with the small grants table.
+    """
+    grants = all_grants.where(F.col("category").isNotNull()).select("email", "category").distinct()
+    users = all_grants.select("email").distinct()
+    wild = grants.where(F.col("category") == WILDCARD_GRANT).select("email").withColumn("__w", F.lit(1))
+    named = grants.where(F.col("category") != WILDCARD_GRANT)
+    tiers = seller_types.select(F.col("shop_id").alias("__ts"), tier_group("seller_tier_lv2").alias("__grp"))
+    tier_rows = tiers.groupBy("__ts").agg(F.count(F.lit(1)).alias("__nt"))
+
+    groups = rows.groupBy("shopid", "main_category").agg(F.count(F.lit(1)).alias("__c"))
+    groups = (groups.join(tier_rows, groups["shopid"] == tier_rows["__ts"], "left")
+              .withColumn("__cn", F.col("__c") * F.greatest(F.coalesce("__nt", F.lit(0)), F.lit(1)))
+              .drop("__ts", "__nt"))
+    all_cn = groups.select(F.sum("__cn")).scalar()
+
+    def per_user(df: DataFrame, value: str, name: str) -> DataFrame:
+        return df.groupBy("email").agg(F.sum(value).alias(name))
+
+    by_cat = groups.groupBy("main_category").agg(F.sum("__cn").alias("__cn"), F.sum("__c").alias("__c"))
+    cat_part = per_user(by_cat.join(named, by_cat["main_category"] == named["category"]), "__cn", "__cat")
+    per_shop = groups.groupBy("shopid").agg(F.sum("__c").alias("__c"))
+    shop_groups = per_shop.join(tiers, per_shop["shopid"] == tiers["__ts"]).groupBy("__grp").agg(
+        F.sum("__c").alias("__c"))
+    x1 = per_user(shop_groups.join(grants, shop_groups["__grp"] == grants["category"]), "__c", "__x1")
+    cat_groups = (groups.join(tiers, groups["shopid"] == tiers["__ts"])
+                  .groupBy("main_category", "__grp").agg(F.sum("__c").alias("__c")))
+    both = (cat_groups.join(named, cat_groups["main_category"] == named["category"])
+            .select("email", "__grp", "__c"))
+    tier_grants = grants.select(F.col("email").alias("__e2"), F.col("category").alias("__g2"))
+    both = both.join(tier_grants, (both["email"] == tier_grants["__e2"]) & (both["__grp"] == tier_grants["__g2"]))
+    x2 = per_user(both, "__c", "__x2")
+
+    models_all = rows.select(F.countDistinct("itemid", "modelid")).scalar()
+    by_cat_models = rows.select("main_category", "itemid", "modelid").distinct()
+    m_cat = by_cat_models.join(named, by_cat_models["main_category"] == named["category"]).select(
+        "email", "itemid", "modelid")
+    by_shop_models = rows.select("shopid", "itemid", "modelid").distinct()
+    m_tier = (by_shop_models.join(tiers, by_shop_models["shopid"] == tiers["__ts"])
+              .join(grants, F.col("__grp") == grants["category"]).select("email", "itemid", "modelid"))
+    m_named = m_cat.unionByName(m_tier).distinct().groupBy("email").agg(F.count(F.lit(1)).alias("__m"))
+
+    out = users
+    for part in (wild, cat_part, x1, x2, m_named):
+        out = out.join(part, "email", "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    is_wild = F.col("__w").isNotNull()
+    report_rows = (F.when(is_wild, F.coalesce(all_cn, F.lit(0))).otherwise(0) + z("__cat")
+                   + F.when(is_wild, 0).otherwise(z("__x1") - z("__x2")))
+    models = F.when(is_wild, models_all).otherwise(z("__m"))
+    return out.select("email", report_rows.cast("bigint").alias("report_rows"), models.cast("bigint").alias("models"))

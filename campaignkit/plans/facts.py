@@ -15,7 +15,6 @@ from campaignkit.functions.columns import (
     local_date,
     local_day_bounds,
     path_level_name,
-    text_date_part,
 )
 from campaignkit.operators.relational import not_in, optional_in, sized_broadcast
 from campaignkit.params import DEFAULT_SELLER_TYPE, ReportParams
@@ -49,7 +48,7 @@ def _exclusion_test(day: Column, calendar: Calendar, exact_dates: bool) -> Colum
         return F.lit(False)
     if pattern == "":
         return F.lit(True)
-    return ~F.regexp_like(F.date_format(day, "yyyy-MM-dd"), F.lit(pattern))
+    return ~F.regexp_like(day.cast("string"), F.lit(pattern))
 
 
 def window_lines(order_items: DataFrame, calendar: Calendar | None, params: ReportParams) -> DataFrame:
@@ -97,15 +96,18 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     lines = lines.withColumn("seller_type", F.coalesce("seller_type", F.lit(DEFAULT_SELLER_TYPE)))
     lines = optional_in(lines, "seller_type", params.seller_types)
 
+    # The written date matches an event day exactly when its text equals the day's
+    # canonical yyyy-MM-dd form, so the join compares text and skips parsing per line.
     events = (sized_broadcast(event_calendar)
               .where(F.col("shop_id").isNotNull() & F.col("event_date").isNotNull())
-              .select(F.col("shop_id").alias("__event_shop"), F.col("event_date").alias("__event_day"),
+              .select(F.col("shop_id").alias("__event_shop"),
+                      F.date_format("event_date", "yyyy-MM-dd").alias("__event_day"),
                       F.lit(1).alias("__event"))
               .distinct())
     lines = lines.join(
         events,
         (lines["shop_id"] == events["__event_shop"])
-        & (text_date_part("create_datetime") == events["__event_day"]),
+        & (F.substring_index("create_datetime", " ", 1) == events["__event_day"]),
         "left")
 
     def on_day(d: dt.date | None) -> Column:

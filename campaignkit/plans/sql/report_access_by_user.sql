@@ -1,0 +1,19 @@
+, all_grants AS (
+    SELECT DISTINCT email, category FROM staff_grants
+    WHERE ingestion_timestamp = (SELECT max(ingestion_timestamp) FROM staff_grants)
+),
+seen AS (
+    SELECT us.email, p.itemid, p.modelid
+    FROM pre_access p
+    CROSS JOIN (SELECT DISTINCT email FROM all_grants) us
+    LEFT JOIN all_grants g1 ON g1.email = us.email AND (g1.category = 'Overall Platform' OR p.main_category = g1.category)
+    LEFT JOIN stypes s ON p.shopid = s.shop_id
+    LEFT JOIN all_grants g2 ON g2.email = us.email AND g2.category = CASE WHEN s.seller_tier_lv2 LIKE '%CB%' THEN 'CB'
+                                              WHEN s.seller_tier_lv2 LIKE '%MT-%' THEN 'MT'
+                                              ELSE s.seller_tier_lv2 END
+    WHERE coalesce(g1.category, g2.category) IS NOT NULL AND p.is_os_or_ms IN (0, 1)
+)
+SELECT u.email, count(s.email) AS report_rows,
+    count(DISTINCT (s.itemid, s.modelid)) FILTER (WHERE s.email IS NOT NULL) AS models
+FROM (SELECT DISTINCT email FROM all_grants) u LEFT JOIN seen s ON u.email = s.email
+GROUP BY u.email
