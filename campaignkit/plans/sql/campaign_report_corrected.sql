@@ -1,0 +1 @@
+SELECT * FROM report_once WHERE is_os_or_ms IN (0, 1)
