@@ -42,8 +42,9 @@ STANDARD_RUN = ReportParams(
 )
 
 
-def _parts(spark: SparkSession, root: str, params: ReportParams = STANDARD_RUN):
-    parts = report.build_parts(Inputs.load(spark, root), params)
+def _parts(spark: SparkSession, root: str, params: ReportParams = STANDARD_RUN, stage_cells: bool = True):
+    """Inputs and report parts; fact cells are staged only for jobs that read them repeatedly."""
+    parts = report.build_parts(Inputs.load(spark, root), params, stage_cells=stage_cells)
     return parts.inputs, parts
 
 
@@ -76,7 +77,7 @@ def managed_seller_keys(spark: SparkSession, root: str) -> DataFrame:
 # Facts and catalogue -------------------------------------------------------
 
 def order_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _parts(spark, root)[1].facts
+    return _parts(spark, root, stage_cells=False)[1].facts
 
 
 def model_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -90,11 +91,11 @@ def category_levels(spark: SparkSession, root: str) -> DataFrame:
 # Measures ------------------------------------------------------------------
 
 def offer_price_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _parts(spark, root)[1].prices
+    return _parts(spark, root, stage_cells=False)[1].prices
 
 
 def segment_performance(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.segment_performance(_parts(spark, root)[1].measures)
+    return metrics.segment_performance(_parts(spark, root, stage_cells=False)[1].measures)
 
 
 def sold_models(spark: SparkSession, root: str) -> DataFrame:
@@ -110,11 +111,11 @@ def model_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_daily_rates(spark: SparkSession, root: str) -> DataFrame:
-    return _parts(spark, root)[1].item_rates
+    return _parts(spark, root, stage_cells=False)[1].item_rates
 
 
 def model_totals(spark: SparkSession, root: str) -> DataFrame:
-    return _parts(spark, root)[1].totals
+    return _parts(spark, root, stage_cells=False)[1].totals
 
 
 # Shop standing and access --------------------------------------------------
@@ -238,7 +239,7 @@ def approx_heavy_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_offer_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_offer_price_quantiles(_parts(spark, root)[1].facts)
+    return approx.approx_offer_price_quantiles(_parts(spark, root, stage_cells=False)[1].facts)
 
 
 # Lookup audits ---------------------------------------------------------------
@@ -336,7 +337,7 @@ def missing_catalog_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return campaign.segment_reconciliation(_parts(spark, root)[1].measures)
+    return campaign.segment_reconciliation(_parts(spark, root, stage_cells=False)[1].measures)
 
 
 def peak_day_uplift(spark: SparkSession, root: str) -> DataFrame:
@@ -345,11 +346,11 @@ def peak_day_uplift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_type_summary(spark: SparkSession, root: str) -> DataFrame:
-    return campaign.seller_type_summary(_parts(spark, root)[1].cells)
+    return campaign.seller_type_summary(_parts(spark, root, stage_cells=False)[1].cells)
 
 
 def flash_sale_share_by_shop(spark: SparkSession, root: str) -> DataFrame:
-    return campaign.flash_sale_share_by_shop(_parts(spark, root)[1].cells)
+    return campaign.flash_sale_share_by_shop(_parts(spark, root, stage_cells=False)[1].cells)
 
 
 def shop_event_day_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -360,7 +361,7 @@ def shop_event_day_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_lowest_offer(spark: SparkSession, root: str) -> DataFrame:
-    return campaign.daily_lowest_offer(_parts(spark, root)[1].facts)
+    return campaign.daily_lowest_offer(_parts(spark, root, stage_cells=False)[1].facts)
 
 
 def top_models_by_peak_gmv(spark: SparkSession, root: str) -> DataFrame:
