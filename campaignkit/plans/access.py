@@ -23,16 +23,25 @@ def grant_combinations(df: DataFrame, shop_col: str, category_col: str, grants:
     """Repeat each row per (category grant, seller-tier row, tier grant) combination.
 
     Adds category_grant and tier_grant (NULL when that side has none) and drops
-    rows without any grant.
+    rows without any grant.  ``grants`` are one user's distinct grants, so the
+    wildcard occurs at most once: it becomes a scalar flag, and the category
+    grants join by equality.  No join needs a nested loop.
     """
     user = sized_broadcast(grants).select(F.col("category").alias("__grant")).where("__grant IS NOT NULL")
-    g1 = user.withColumnRenamed("__grant", "category_grant")
-    opens = (g1["category_grant"] == F.lit(WILDCARD_GRANT)) | (g1["category_grant"] == F.col(category_col))
-    out = df.join(g1, opens, "left")
+    has_wildcard = user.select(F.max(F.col("__grant") == F.lit(WILDCARD_GRANT))).scalar()
+    named = user.where(F.col("__grant") != F.lit(WILDCARD_GRANT)).distinct()
+    out = df.join(named, F.col(category_col) == named["__grant"], "left")
+    wildcard, named_grant = F.lit(WILDCARD_GRANT), F.col("__grant")
+    matched = named_grant.isNotNull()
+    category_grants = (
+        F.when(F.coalesce(has_wildcard, F.lit(False)),
+               F.when(matched, F.array(wildcard, named_grant)).otherwise(F.array(wildcard)))
+        .otherwise(F.when(matched, F.array(named_grant)).otherwise(F.array().cast("array<string>"))))
+    out = out.withColumn("category_grant", F.explode_outer(category_grants)).drop("__grant")
     tiers = sized_broadcast(seller_types).select(F.col("shop_id").alias("__tier_shop"),
                                                  tier_group("seller_tier_lv2").alias("__tier_group"))
     out = out.join(tiers, out[shop_col] == tiers["__tier_shop"], "left")
-    g2 = user.withColumnRenamed("__grant", "tier_grant")
+    g2 = user.distinct().withColumnRenamed("__grant", "tier_grant")
     out = out.join(g2, out["__tier_group"] == g2["tier_grant"], "left")
     out = out.where(F.coalesce("category_grant", "tier_grant").isNotNull())
     return out.drop("__tier_shop", "__tier_group")

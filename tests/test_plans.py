@@ -1,4 +1,4 @@
-"""Physical plans: pushed-down window, no Python evaluation, no Cartesian products."""
+"""Physical plans: pushed-down window, no Python evaluation, no Cartesian products or nested loops."""
 
 from __future__ import annotations
 
@@ -20,7 +20,8 @@ def _plan(df) -> str:
 def test_report_plan_is_built_in_and_pushes_the_window(spark, data_dir):
     df = report.campaign_report(Inputs.load(spark, f"{data_dir}/sf0.01"), jobs.STANDARD_RUN)
     plan = _plan(df)
-    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas"):
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                   "FlatMapGroupsInPandas"):
         assert banned not in plan
     facts = jobs.order_facts(spark, f"{data_dir}/sf0.01")
     text = _plan(facts)
