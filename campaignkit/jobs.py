@@ -9,6 +9,7 @@ campaign 2026-11-11, user ops.lead@example.com); variants change one thing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from campaignkit.sources.staging import shared_folder
 from campaignkit.sources.tables import VERSIONED_TABLES, Inputs
 from campaignkit.streaming import jobs as streams
 
+_log = logging.getLogger(__name__)
+
 STANDARD_RUN = ReportParams(
     as_of=dt.datetime(2026, 11, 5, 9, 0),
     campaign_date=dt.date(2026, 11, 11),
@@ -427,8 +430,17 @@ def campaign_report_sold_only_published(spark: SparkSession, root: str) -> DataF
 
 
 def campaign_report_all_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    """Every campaign of the newest calendar load, one report partition each."""
-    table, _rejected = campaign_report_all_campaigns_table(spark, root, run_folder(spark, "all_campaigns"))
+    """Every campaign of the newest calendar load, one report partition each.
+
+    Campaign dates with conflicting calendar rows are left out, logged and
+    written to a ``rejected_campaigns`` table beside the report.
+    """
+    folder = run_folder(spark, "all_campaigns")
+    table, rejected = campaign_report_all_campaigns_table(spark, root, f"{folder}/campaign_report")
+    if rejected:
+        _log.warning("campaign dates rejected for conflicting calendar rows: %s", rejected)
+    spark.createDataFrame([(d,) for d in rejected], "campaign_date date").write.parquet(
+        f"{folder}/rejected_campaigns")
     return table
 
 

@@ -103,3 +103,25 @@ def test_report_rerun_replaces_its_partition(spark, data_dir, tmp_path):
     assert first == again > 0
     assert spark.read.parquet(path).where(F.col("campaign_date") == dt.date(2026, 11, 11)).count() == first
     assert other.count() >= 0
+
+
+def test_all_campaigns_equal_single_reports_and_rerun_completes(spark, data_dir, tmp_path):
+    from campaignkit.plans import report
+    from campaignkit.sinks import read_report
+
+    root = f"{data_dir}/sf0.001"
+    inputs = Inputs.load(spark, root)
+    accepted, rejected = report.campaign_dates(inputs)
+    assert accepted and dt.date(2026, 12, 12) in rejected
+    path = str(tmp_path / "all")
+    # A first run stopped after one campaign: only that partition exists.
+    jobs.campaign_report_table(spark, root, path, jobs.STANDARD_RUN.replace(campaign_date=accepted[0]))
+    table, again_rejected = jobs.campaign_report_all_campaigns_table(spark, root, path)
+    assert again_rejected == rejected
+    for day in accepted:
+        single = jobs._report(spark, root, jobs.STANDARD_RUN.replace(campaign_date=day))
+        stored = read_report(spark, path, day)
+        assert not diff(stored.toPandas(), single.toPandas()), day
+    total = table.count()
+    jobs.campaign_report_all_campaigns_table(spark, root, path)
+    assert read_report(spark, path).count() == total
