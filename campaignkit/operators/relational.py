@@ -21,22 +21,29 @@ BROADCAST_ROW_LIMIT = 2_000_000
 _known_rows: dict[int, int] = {}
 
 
-def record_row_counts(frames: Sequence[DataFrame]) -> None:
-    """Count several small relations in one Spark job and remember the counts.
+def count_tagged(named: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several relations from one Spark job with a single shuffle.
 
-    :func:`sized_broadcast` then finds the count of a relation with the same
-    plan without running a job of its own.
+    Each relation contributes only a tag column; the union is counted per tag.
     """
-    if not frames:
-        return
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-             for i, df in enumerate(frames)]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {r["i"]: r["n"] for r in union.collect()}
-    for i, df in enumerate(frames):
-        _known_rows[df.semanticHash()] = counts[i]
+    tagged = None
+    for name, df in named.items():
+        part = df.select(F.lit(name).alias("__tag"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["__tag"]: r["n"] for r in tagged.groupBy("__tag").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) for name in named}
+
+
+def record_row_bounds(bounds: Sequence[tuple[DataFrame, DataFrame]]) -> None:
+    """Remember upper bounds on the row counts of lookups, counted in one job.
+
+    Each pair is (lookup, relation with at least as many rows), typically the
+    newest-load rows a distinct lookup is derived from.  :func:`sized_broadcast`
+    then uses the bound instead of counting the lookup itself.
+    """
+    counts = count_tagged({str(i): bound for i, (_, bound) in enumerate(bounds)})
+    for i, (df, _) in enumerate(bounds):
+        _known_rows[df.semanticHash()] = counts[str(i)]
 
 
 def row_count(df: DataFrame) -> int:
@@ -66,19 +73,23 @@ def optional_in(df: DataFrame, column: str | Column, values: Sequence | None) ->
 
 
 def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str,
-           null_aware: bool = True) -> DataFrame:
+           null_aware: bool = True, list_facts: tuple[bool, bool] | None = None) -> DataFrame:
     """Rows whose ``column`` is NOT IN ``other.other_column``.
 
     With ``null_aware`` (SQL semantics): an empty list keeps every row; a NULL in
     the list keeps no row; otherwise a NULL probe is dropped and the rest are
     anti-joined.  Without it, NULLs in the list are ignored and NULL probes kept.
     The list side is small by contract and broadcast after a size check.
+    ``list_facts`` may pass (list is empty, list holds a NULL) known in advance.
     """
-    n = row_count(other)
-    non_null = row_count(other.where(F.col(other_column).isNotNull()))
-    if n == 0 or (not null_aware and non_null == 0):
+    if list_facts is None:
+        n = row_count(other)
+        non_null = row_count(other.where(F.col(other_column).isNotNull()))
+        list_facts = (n == 0, non_null < n)
+    empty, has_null = list_facts
+    if empty:
         return df
-    if null_aware and non_null < n:
+    if null_aware and has_null:
         return df.where(F.lit(False))
     keys = (sized_broadcast(other.where(F.col(other_column).isNotNull()))
             .select(F.col(other_column).alias("__key")).distinct())

@@ -68,7 +68,8 @@ def window_lines(order_items: DataFrame, calendar: Calendar | None, params: Repo
 
 def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types: DataFrame,
                 event_calendar: DataFrame, blocklist: DataFrame, params: ReportParams,
-                extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                extra_columns: tuple[str, ...] = (),
+                blocklist_facts: tuple[bool, bool] | None = None) -> DataFrame:
     """Order lines eligible for the campaign, with seller type and four 0/1 flags.
 
     A line qualifies when its local date lies in the look-back window and is
@@ -89,7 +90,7 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     lines = optional_in(lines, "shop_id", params.shop_ids)
     lines = lines.where(F.col("bundle_deal_id").isNull() & (F.col("is_add_on_sub_item") == 0))
     lines = not_in(lines, "promotion_id", blocklist, "promotion_id",
-                   null_aware=not fix.null_safe_blocklist)
+                   null_aware=not fix.null_safe_blocklist, list_facts=blocklist_facts)
 
     types = sized_broadcast(seller_types).select(F.col("shop_id").alias("__type_shop"), "seller_type")
     lines = lines.join(types, lines["shop_id"] == types["__type_shop"], "left")

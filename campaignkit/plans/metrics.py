@@ -159,6 +159,15 @@ def sold_models(prices: DataFrame, measures: DataFrame) -> DataFrame:
     return joined.select(*schemas.UNIVERSE_COLUMNS)
 
 
+def sold_keys(cells: DataFrame) -> DataFrame:
+    """(itemid, modelid) of every model with a price-eligible line: the keys of sold_models.
+
+    Read from the fact cells, so guarding the anti join does not re-run the
+    offer statistics.
+    """
+    return cells.where("price_eligible").select(F.col("item_id").alias("itemid"), F.col("model_id").alias("modelid"))
+
+
 def _zero(column: str) -> Column:
     kind = "bigint" if schemas.is_quantity(column) else "double"
     return F.lit(0).cast(kind).alias(column)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from campaignkit import schemas
 from campaignkit.params import ReportParams
 from campaignkit.plans import access, facts, lookups, metrics, shops
-from campaignkit.operators.relational import mark, record_row_counts
+from campaignkit.functions.columns import strict_integer
+from campaignkit.operators.relational import mark, record_row_bounds, row_count
 from campaignkit.sources.staging import stage
-from campaignkit.sources.tables import Inputs
+from campaignkit.sources.tables import Inputs, snapshot_on
 
 
 @dataclasses.dataclass
@@ -54,8 +55,9 @@ def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True,
     """Build every intermediate relation of one run.
 
     Before the main job, three small jobs run: one fetches the newest version
-    of each versioned lookup, one counts all lookups (the size checks of
-    their broadcasts) and one fetches the campaign's calendar row.  The fact
+    of each versioned lookup, one counts upper bounds of all lookups (the size
+    checks of their broadcasts, plus whether the promotion block list is empty
+    or holds an unparsable id) and one fetches the campaign's calendar row.  The fact
     cells, read by several measures, are staged once when ``stage_cells``.
     """
     inputs = inputs.pin_newest()
@@ -67,11 +69,24 @@ def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True,
     grants = lookups.user_grants(inputs.staff_grants, params.user_email, v.get("staff_grants"))
     officials = shops.official_shops(inputs.shop_snapshots, params.shop_day)
     penalized = shops.penalized_shops(inputs.shop_penalties, params.today, params.penalty_cutoff_day)
-    record_row_counts([types, events, blocklist, blocklist.where(F.col("promotion_id").isNotNull()),
-                       managed, grants, officials, penalized])
+    promos = inputs.newest("excluded_promotions")
+    # Size bounds of every lookup (the raw rows it is derived from) and the two facts
+    # the NULL-aware NOT IN needs, all from one job.
+    bounds = [(types, inputs.newest("seller_tiers")), (events, inputs.newest("shop_event_days")),
+              (blocklist, promos), (managed, inputs.newest("managed_sellers")),
+              (grants, inputs.newest("staff_grants").where(F.col("email") == F.lit(params.user_email))),
+              (officials, snapshot_on(inputs.shop_snapshots, params.shop_day)),
+              (penalized, inputs.shop_penalties)]
+    bounds.append((blocklist.where(F.col("promotion_id").isNotNull()), promos))
+    bounds.append((promos, promos))
+    unparsable_ids = promos.where(strict_integer("promotion_id").isNull())
+    bounds.append((unparsable_ids, unparsable_ids))
+    record_row_bounds(bounds)
     calendar = lookups.resolve_calendar(inputs.campaigns, params.campaign_date, v.get("campaigns"))
+    blocklist_facts = (row_count(promos) == 0, row_count(unparsable_ids) > 0)
 
-    order_facts = facts.order_facts(inputs.order_items, calendar, types, events, blocklist, params)
+    order_facts = facts.order_facts(inputs.order_items, calendar, types, events, blocklist, params,
+                                    blocklist_facts=blocklist_facts)
     if cells is None:
         cells = metrics.fact_cells(order_facts)
         if stage_cells:
@@ -80,7 +95,7 @@ def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True,
     prices = metrics.offer_price_stats(cells)
     catalog = facts.model_catalog(inputs.model_snapshots, types, calendar, params, facts=cells)
     sold = metrics.sold_models(prices, measures)
-    unsold = metrics.unsold_models(catalog, sold, params)
+    unsold = metrics.unsold_models(catalog, metrics.sold_keys(cells), params)
     return ReportParts(
         params=params, inputs=inputs, calendar=calendar, seller_types=types, event_calendar=events,
         blocklist=blocklist, managed_keys=managed, grants=grants, officials=officials,

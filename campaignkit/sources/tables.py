@@ -46,17 +46,17 @@ def latest_load(df: DataFrame, pinned: int | None = None,
 
 def newest_versions(tables: dict[str, DataFrame],
                     version: str = "ingestion_timestamp") -> dict[str, int | None]:
-    """Newest load of each versioned table, in epoch microseconds, in one Spark job.
+    """Newest load of each versioned table, in epoch microseconds, from one Spark job.
 
     These are a handful of scalars; binding them as literals keeps the later
     plans free of repeated subqueries.
     """
-    parts = [df.agg(F.unix_micros(F.max(version)).alias("v")).select(F.lit(name).alias("t"), "v")
-             for name, df in tables.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["t"]: r["v"] for r in union.collect()}
+    tagged = None
+    for name, df in tables.items():
+        part = df.select(F.lit(name).alias("t"), F.unix_micros(F.col(version)).alias("v"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    found = {r["t"]: r["v"] for r in tagged.groupBy("t").agg(F.max("v").alias("v")).collect()}
+    return {name: found.get(name) for name in tables}
 
 
 def previous_load(df: DataFrame, version: str = "ingestion_timestamp") -> DataFrame:
