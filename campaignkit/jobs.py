@@ -359,7 +359,8 @@ def flash_sale_share_by_shop(spark: SparkSession, root: str) -> DataFrame:
 def shop_event_day_sales(spark: SparkSession, root: str) -> DataFrame:
     inputs, parts = _parts(spark, root)
     lines = facts.order_facts(inputs.order_items, parts.calendar, parts.seller_types, parts.event_calendar,
-                              parts.blocklist, STANDARD_RUN, extra_columns=("create_datetime",))
+                              parts.blocklist, STANDARD_RUN, extra_columns=("create_datetime",),
+                              blocklist_facts=parts.blocklist_facts)
     return campaign.shop_event_day_sales(lines, parts.event_calendar)
 
 
@@ -542,3 +543,13 @@ def report_access_by_user(spark: SparkSession, root: str) -> DataFrame:
         F.col("is_os_or_ms").isin(list(STANDARD_RUN.official_or_managed)))
     return access.report_access_by_user(rows.select("shopid", "main_category", "itemid", "modelid"),
                                         inputs.newest("staff_grants"), parts.seller_types)
+
+
+def shop_event_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop event day: the day's eligible orders against the shop's mean ordinary-day orders."""
+    inputs, parts = _parts(spark, root)
+    lines = facts.order_facts(inputs.order_items, parts.calendar, parts.seller_types, parts.event_calendar,
+                              parts.blocklist, STANDARD_RUN, extra_columns=("create_datetime",),
+                              blocklist_facts=parts.blocklist_facts)
+    sales = campaign.shop_event_day_sales(lines, parts.event_calendar)
+    return campaign.shop_event_uplift(sales, parts.cells, parts.calendar)

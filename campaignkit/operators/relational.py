@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-_known_rows: dict[int, int] = {}
+_row_bounds: dict[int, int] = {}
 
 
 def count_tagged(named: dict[str, DataFrame]) -> dict[str, int]:
@@ -34,6 +34,12 @@ def count_tagged(named: dict[str, DataFrame]) -> dict[str, int]:
     return {name: counts.get(name, 0) for name in named}
 
 
+def remember_row_bounds(bounds: Sequence[tuple[DataFrame, int]]) -> None:
+    """Remember already counted upper bounds on the rows of lookups."""
+    for df, n in bounds:
+        _row_bounds[df.semanticHash()] = n
+
+
 def record_row_bounds(bounds: Sequence[tuple[DataFrame, DataFrame]]) -> None:
     """Remember upper bounds on the row counts of lookups, counted in one job.
 
@@ -43,14 +49,15 @@ def record_row_bounds(bounds: Sequence[tuple[DataFrame, DataFrame]]) -> None:
     """
     counts = count_tagged({str(i): bound for i, (_, bound) in enumerate(bounds)})
     for i, (df, _) in enumerate(bounds):
-        _known_rows[df.semanticHash()] = counts[str(i)]
+        _row_bounds[df.semanticHash()] = counts[str(i)]
 
 
-def row_count(df: DataFrame) -> int:
+def row_bound(df: DataFrame) -> int:
+    """A proven upper bound on the rows of ``df``: a recorded bound, else its count."""
     key = df.semanticHash()
-    if key not in _known_rows:
-        _known_rows[key] = df.count()
-    return _known_rows[key]
+    if key not in _row_bounds:
+        _row_bounds[key] = df.count()
+    return _row_bounds[key]
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -59,7 +66,7 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     A lookup that outgrows the limit is joined by a shuffle instead, where
     adaptive execution still splits skewed partitions.
     """
-    return F.broadcast(df) if row_count(df) <= limit else df
+    return F.broadcast(df) if row_bound(df) <= limit else df
 
 
 def optional_in(df: DataFrame, column: str | Column, values: Sequence | None) -> DataFrame:
@@ -83,9 +90,8 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str,
     ``list_facts`` may pass (list is empty, list holds a NULL) known in advance.
     """
     if list_facts is None:
-        n = row_count(other)
-        non_null = row_count(other.where(F.col(other_column).isNotNull()))
-        list_facts = (n == 0, non_null < n)
+        exact = count_tagged({"n": other, "nn": other.where(F.col(other_column).isNotNull())})
+        list_facts = (exact["n"] == 0, exact["nn"] < exact["n"])
     empty, has_null = list_facts
     if empty:
         return df

@@ -199,3 +199,21 @@ def grant_reach(grants: DataFrame, catalog: DataFrame, seller_types: DataFrame)
     category_rows = F.when(F.col("category") == WILDCARD_GRANT, total).otherwise(F.coalesce("__n", F.lit(0)))
     return out.select("email", "category", category_rows.cast("bigint").alias("category_rows"),
                       F.coalesce("__t", F.lit(0)).cast("bigint").alias("tier_rows"))
+
+
+def shop_event_uplift(event_day_sales: DataFrame, cells: DataFrame, calendar: Calendar | None) -> DataFrame:
+    """Per shop event day: that day's orders against the shop's mean ordinary-day orders.
+
+    Ordinary days are the window's days that are neither a shop event nor the
+    peak day (the bau segment); their mean divides by the whole window length,
+    like the report's daily rates.  uplift is NULL when the shop had no
+    ordinary-day orders.
+    """
+    days = calendar.num_days if calendar is not None else None
+    bau = (cells.where((F.col("is_sbd") == 0) & (F.col("is_dday") == 0))
+           .groupBy(F.col("shop_id").alias("__s")).agg(F.sum("orders").alias("bau_orders")))
+    out = event_day_sales.join(bau, event_day_sales["shop_id"] == bau["__s"], "left")
+    bau_daily = F.try_divide(F.coalesce("bau_orders", F.lit(0.0)), F.lit(days).cast("double"))
+    return out.select("shop_id", "event_date", F.col("orders").alias("event_orders"),
+                      bau_daily.alias("bau_daily"),
+                      F.try_divide(F.col("orders"), bau_daily).alias("uplift"))

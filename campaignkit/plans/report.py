@@ -19,7 +19,7 @@ from campaignkit import schemas
 from campaignkit.params import ReportParams
 from campaignkit.plans import access, facts, lookups, metrics, shops
 from campaignkit.functions.columns import strict_integer
-from campaignkit.operators.relational import mark, record_row_bounds, row_count
+from campaignkit.operators.relational import count_tagged, mark, remember_row_bounds
 from campaignkit.sources.staging import stage
 from campaignkit.sources.tables import Inputs, snapshot_on
 
@@ -34,6 +34,7 @@ class ReportParts:
     seller_types: DataFrame
     event_calendar: DataFrame
     blocklist: DataFrame
+    blocklist_facts: tuple[bool, bool]
     managed_keys: DataFrame
     grants: DataFrame
     officials: DataFrame
@@ -77,13 +78,13 @@ def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True,
               (grants, inputs.newest("staff_grants").where(F.col("email") == F.lit(params.user_email))),
               (officials, snapshot_on(inputs.shop_snapshots, params.shop_day)),
               (penalized, inputs.shop_penalties)]
-    bounds.append((blocklist.where(F.col("promotion_id").isNotNull()), promos))
-    bounds.append((promos, promos))
     unparsable_ids = promos.where(strict_integer("promotion_id").isNull())
-    bounds.append((unparsable_ids, unparsable_ids))
-    record_row_bounds(bounds)
+    exact = {"promotions": promos, "unparsable": unparsable_ids}
+    counts = count_tagged({**{str(i): b for i, (_, b) in enumerate(bounds)}, **exact})
+    remember_row_bounds([(df, counts[str(i)]) for i, (df, _) in enumerate(bounds)])
+    # Exact facts for the NULL-aware NOT IN: is the list empty, does it hold a NULL.
+    blocklist_facts = (counts["promotions"] == 0, counts["unparsable"] > 0)
     calendar = lookups.resolve_calendar(inputs.campaigns, params.campaign_date, v.get("campaigns"))
-    blocklist_facts = (row_count(promos) == 0, row_count(unparsable_ids) > 0)
 
     order_facts = facts.order_facts(inputs.order_items, calendar, types, events, blocklist, params,
                                     blocklist_facts=blocklist_facts)
@@ -98,7 +99,7 @@ def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True,
     unsold = metrics.unsold_models(catalog, metrics.sold_keys(cells), params)
     return ReportParts(
         params=params, inputs=inputs, calendar=calendar, seller_types=types, event_calendar=events,
-        blocklist=blocklist, managed_keys=managed, grants=grants, officials=officials,
+        blocklist=blocklist, blocklist_facts=blocklist_facts, managed_keys=managed, grants=grants, officials=officials,
         penalized=penalized, facts=order_facts, cells=cells, measures=measures, prices=prices,
         catalog=catalog, sold=sold, unsold=unsold,
         universe=metrics.model_universe(sold, unsold),

@@ -1,0 +1,9 @@
+SELECT e.shop_id, e.event_date, e.orders AS event_orders,
+    coalesce(b.bau_orders, 0) / nullif((SELECT num_days FROM cal), 0) AS bau_daily,
+    e.orders / nullif(coalesce(b.bau_orders, 0) / nullif((SELECT num_days FROM cal), 0), 0) AS uplift
+FROM (SELECT ev.shop_id, ev.event_date, coalesce(sum(f.order_fraction), 0) AS orders
+      FROM (SELECT * FROM events WHERE shop_id IS NOT NULL AND event_date IS NOT NULL) ev
+      LEFT JOIN facts f ON f.shop_id = ev.shop_id AND f.is_sbd = 1 AND f.text_day = ev.event_date
+      GROUP BY ev.shop_id, ev.event_date) e
+LEFT JOIN (SELECT shop_id, sum(order_fraction) AS bau_orders FROM facts WHERE is_sbd = 0 AND is_dday = 0
+           GROUP BY shop_id) b ON e.shop_id = b.shop_id

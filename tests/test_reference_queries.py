@@ -44,7 +44,8 @@ def test_reference_queries_at_sf001(spark, data_dir, name):
     _check(spark, f"{data_dir}/sf0.01", name)
 
 
-@pytest.mark.parametrize("name", FAST + ["campaign_report", "unsold_models", "shop_event_day_sales"])
+@pytest.mark.parametrize("name", FAST + ["campaign_report", "unsold_models", "shop_event_day_sales", "shop_event_uplift",
+                                  "promotion_exclusion_impact", "campaign_report_corrected"])
 def test_reference_queries_on_odd_rows(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
