@@ -121,7 +121,9 @@ def report_access_by_user(rows: DataFrame, all_grants: DataFrame, seller_types:
     out = users
     for part in (wild, cat_part, x1, x2, m_named):
         out = out.join(part, "email", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0))
+
     is_wild = F.col("__w").isNotNull()
     report_rows = (F.when(is_wild, F.coalesce(all_cn, F.lit(0))).otherwise(0) + z("__cat")
                    + F.when(is_wild, 0).otherwise(z("__x1") - z("__x2")))

@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
+from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from pyspark.sql import SparkSession  # noqa: E402
-
-from campaignkit import schemas  # noqa: E402
-from campaignkit.sources.staging import shared_folder  # noqa: E402
+from campaignkit import schemas
+from campaignkit.sources.staging import shared_folder
 
 
 @pytest.fixture(scope="session")
