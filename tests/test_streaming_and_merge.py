@@ -125,3 +125,21 @@ def test_all_campaigns_equal_single_reports_and_rerun_completes(spark, data_dir,
     total = table.count()
     jobs.campaign_report_all_campaigns_table(spark, root, path)
     assert read_report(spark, path).count() == total
+
+
+def test_streaming_report_matches_batch_after_restart(spark, data_dir, tmp_path):
+    from campaignkit.plans import report
+    from campaignkit.sinks import read_report
+
+    root = f"{data_dir}/sf0.001"
+    _split_lines(spark, data_dir, str(tmp_path))
+    inbox = str(tmp_path / "inbox")
+    cells, table, ckpt = str(tmp_path / "cells"), str(tmp_path / "report"), str(tmp_path / "ckpt")
+    inputs = Inputs.load(spark, root)
+    for name in ("a", "b"):
+        _move_in(spark, f"{tmp_path}/stage_{name}", inbox, name)
+        streams.streaming_campaign_report(streams.order_line_stream(spark, inbox), inputs, jobs.STANDARD_RUN,
+                                          cells, table, ckpt)
+    got = read_report(spark, table, jobs.STANDARD_RUN.campaign_date)
+    want = report.campaign_report(inputs, jobs.STANDARD_RUN)
+    assert not diff(got.toPandas(), want.toPandas())
