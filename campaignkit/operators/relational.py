@@ -135,14 +135,20 @@ def mark(df: DataFrame, on: Sequence[Column | str], members: DataFrame, member_c
          name: str, broadcast: bool = True) -> DataFrame:
     """Add ``name`` = True where the row's key occurs among ``members``.
 
-    An existence join: ``members`` is made distinct first, so rows are never
-    multiplied, and a NULL key is simply not a member.
+    An existence test that never multiplies rows, and a NULL key is simply not
+    a member.  A single key is written as ``key.isin(members)``, which Spark
+    plans as an existence join (no distinct of the members needed); several
+    keys use a left join against the distinct member tuples.
     """
     if broadcast:
         members = sized_broadcast(members)
+    keys = [F.col(k) if isinstance(k, str) else k for k in on]
+    if len(keys) == 1:
+        hit = keys[0].isin(members.select(F.col(member_cols[0])))
+        return df.withColumn(name, F.coalesce(hit, F.lit(False)))
     renamed = members.select(*[F.col(c).alias(f"__m{i}") for i, c in enumerate(member_cols)]).distinct()
     renamed = renamed.withColumn(f"__hit_{name}", F.lit(True))
-    exprs = [(F.col(k) if isinstance(k, str) else k) == renamed[f"__m{i}"] for i, k in enumerate(on)]
+    exprs = [k == renamed[f"__m{i}"] for i, k in enumerate(keys)]
     out = df.join(renamed, exprs, "left")
     out = out.withColumn(name, F.coalesce(F.col(f"__hit_{name}"), F.lit(False)))
     return out.drop(*[f"__m{i}" for i in range(len(member_cols))], f"__hit_{name}")
