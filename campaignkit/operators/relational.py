@@ -35,21 +35,14 @@ def count_tagged(named: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def remember_row_bounds(bounds: Sequence[tuple[DataFrame, int]]) -> None:
-    """Remember already counted upper bounds on the rows of lookups."""
-    for df, n in bounds:
-        _row_bounds[df.semanticHash()] = n
-
+    """Remember upper bounds on the rows of lookups, counted elsewhere.
 
-def record_row_bounds(bounds: Sequence[tuple[DataFrame, DataFrame]]) -> None:
-    """Remember upper bounds on the row counts of lookups, counted in one job.
-
-    Each pair is (lookup, relation with at least as many rows), typically the
-    newest-load rows a distinct lookup is derived from.  :func:`sized_broadcast`
+    Typically the newest-load rows each distinct lookup is derived from, counted
+    for all lookups in one :func:`count_tagged` job; :func:`sized_broadcast`
     then uses the bound instead of counting the lookup itself.
     """
-    counts = count_tagged({str(i): bound for i, (_, bound) in enumerate(bounds)})
-    for i, (df, _) in enumerate(bounds):
-        _row_bounds[df.semanticHash()] = counts[str(i)]
+    for df, n in bounds:
+        _row_bounds[df.semanticHash()] = n
 
 
 def row_bound(df: DataFrame) -> int:
