@@ -40,9 +40,10 @@ def strip_blanks(c: str | Column) -> Column:
 
 
 def iso_date(c: str | Column) -> Column:
-    """Date from text that is exactly yyyy-MM-dd and a real day, else NULL."""
+    """Date from text that is exactly yyyy-MM-dd and a real day (year 0001 or later), else NULL."""
     c = col(c)
-    return F.when(F.regexp_like(c, F.lit(ISO_DATE_PATTERN)), c.try_cast("date"))
+    well_formed = F.regexp_like(c, F.lit(ISO_DATE_PATTERN)) & (F.substring(c, 1, 4) != F.lit("0000"))
+    return F.when(well_formed, c.try_cast("date"))
 
 
 def strict_integer(c: str | Column) -> Column:
