@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campaignkit.params import Corrections, ReportParams
@@ -32,7 +32,7 @@ from campaignkit.plans import (
     summaries,
 )
 from campaignkit.sinks import read_report, write_report
-from campaignkit.sources.staging import shared_folder
+from campaignkit.sources.staging import kept_folder
 from campaignkit.sources.tables import VERSIONED_TABLES, Inputs
 from campaignkit.streaming import jobs as streams
 
@@ -47,7 +47,7 @@ STANDARD_RUN = ReportParams(
 
 def _parts(spark: SparkSession, root: str, params: ReportParams = STANDARD_RUN, stage_cells: bool = True):
     """Inputs and report parts; fact cells are staged only for jobs that read them repeatedly."""
-    parts = report.build_parts(Inputs.load(spark, root), params, stage_cells=stage_cells)
+    parts = report.ReportParts(Inputs.load(spark, root), params, stage_cells=stage_cells)
     return parts.inputs, parts
 
 
@@ -220,12 +220,16 @@ def order_items_validation(spark: SparkSession, root: str) -> DataFrame:
     return checks.validation_counts(Inputs.load(spark, root).order_items)
 
 
-def order_items_validation_with_quarantine(spark: SparkSession, root: str,
-                                           quarantine_path: str) -> DataFrame:
-    """Set failing lines aside in a quarantine table, then count lines per rule."""
-    lines = Inputs.load(spark, root).order_items
-    checks.quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    return checks.validation_counts(lines)
+def validated_order_items(spark: SparkSession, root: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """(all lines unchanged, lines per failed rule), with failing lines set aside in a table.
+
+    One pass over the lines writes the quarantine and counts the rules.
+    """
+    lines, counted = Inputs.load(spark, root).order_items, Observation()
+    watched = lines.observe(counted, *checks.rule_counts())
+    checks.quarantined_lines(watched).write.mode("overwrite").parquet(quarantine_path)
+    rows = [(rule, counted.get[rule]) for rule in checks.VALIDATION_RULES]
+    return lines, spark.createDataFrame(rows, "rule string, failing_rows bigint")
 
 
 def untiered_order_shops(spark: SparkSession, root: str) -> DataFrame:
@@ -358,9 +362,7 @@ def flash_sale_share_by_shop(spark: SparkSession, root: str) -> DataFrame:
 
 def shop_event_day_sales(spark: SparkSession, root: str) -> DataFrame:
     inputs, parts = _parts(spark, root)
-    lines = facts.order_facts(inputs.order_items, parts.calendar, parts.seller_types, parts.event_calendar,
-                              parts.blocklist, STANDARD_RUN, extra_columns=("create_datetime",),
-                              blocklist_facts=parts.blocklist_facts)
+    lines = parts.order_facts(extra_columns=("create_datetime",))
     return campaign.shop_event_day_sales(lines, parts.event_calendar)
 
 
@@ -404,29 +406,13 @@ def offer_vs_current_price(spark: SparkSession, root: str) -> DataFrame:
 
 # Tables, merges and streams ------------------------------------------------------
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables and checkpoints, under the shared checkpoint folder."""
-    folder = shared_folder(spark)
-    if folder is None:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return f"{folder.rstrip('/')}/campaignkit-runs/{name}-{uuid.uuid4().hex}"
-
-
-def report_table_path(spark: SparkSession) -> str:
-    """The report table kept under the shared checkpoint folder."""
-    folder = shared_folder(spark)
-    if folder is None:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return f"{folder.rstrip('/')}/campaignkit-tables/campaign_report"
-
-
 def campaign_report_published(spark: SparkSession, root: str) -> DataFrame:
     """The standard report written to its table partition, read back from the table."""
-    return campaign_report_table(spark, root, report_table_path(spark))
+    return campaign_report_table(spark, root, kept_folder(spark, root, "campaign_report"))
 
 
 def campaign_report_sold_only_published(spark: SparkSession, root: str) -> DataFrame:
-    return campaign_report_table(spark, root, report_table_path(spark) + "_sold_only",
+    return campaign_report_table(spark, root, kept_folder(spark, root, "campaign_report_sold_only"),
                                  STANDARD_RUN.replace(sold_only=True))
 
 
@@ -436,71 +422,78 @@ def campaign_report_all_campaigns(spark: SparkSession, root: str) -> DataFrame:
     Campaign dates with conflicting calendar rows are left out, logged and
     written to a ``rejected_campaigns`` table beside the report.
     """
-    folder = run_folder(spark, "all_campaigns")
+    folder = kept_folder(spark, root, "all_campaigns")
     table, rejected = campaign_report_all_campaigns_table(spark, root, f"{folder}/campaign_report")
     if rejected:
         _log.warning("campaign dates rejected for conflicting calendar rows: %s", rejected)
-    spark.createDataFrame([(d,) for d in rejected], "campaign_date date").write.parquet(
+    spark.createDataFrame([(d,) for d in rejected], "campaign_date date").write.mode("overwrite").parquet(
         f"{folder}/rejected_campaigns")
     return table
 
 
 def order_items_validation_published(spark: SparkSession, root: str) -> DataFrame:
-    return order_items_validation_with_quarantine(spark, root, run_folder(spark, "order_line_quarantine"))
+    return validated_order_items(spark, root, kept_folder(spark, root, "order_line_quarantine"))[1]
 
 
 def lookup_quarantine_published(spark: SparkSession, root: str) -> DataFrame:
     """Write unparsable lookup values to a quarantine table and return it."""
-    path = run_folder(spark, "lookup_quarantine")
-    lookup_quarantine(spark, root).write.parquet(path)
+    path = kept_folder(spark, root, "lookup_quarantine")
+    lookup_quarantine(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("table_name", "column_name", "raw_value", "bad_rows")
 
 
 def order_lines_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge all order lines into a clean table (exact repeats removed) and read it back."""
-    path = run_folder(spark, "clean_order_lines")
+    path = kept_folder(spark, root, "clean_order_lines")
     merge.merge_new_lines(Inputs.load(spark, root).order_items, path)
     return merge.read_clean_lines(spark, path)
 
 
+def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
+    """The state table in ``folder`` after all snapshot days; only days it lacks are applied.
+
+    Each version is a table of its own, named for the last day it covers, so a
+    stopped run leaves the version before it intact.
+    """
+    spark = snapshots.sparkSession
+    days = sorted(r[0] for r in snapshots.select("snapshot_date").distinct().collect())
+    state, covered = None, None
+    for day in reversed(days):
+        try:
+            state, covered = spark.read.parquet(f"{folder}/through={day}"), day
+            break
+        except AnalysisException:
+            continue
+    if not days or covered == days[-1]:
+        return state if state is not None else upsert(None, snapshots)
+    fresh = snapshots if covered is None else snapshots.where(F.col("snapshot_date") > F.lit(covered))
+    path = f"{folder}/through={days[-1]}"
+    upsert(state, fresh).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def model_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the catalogue snapshot days one at a time into a state table keyed on model."""
-    snaps = Inputs.load(spark, root).model_snapshots
-    folder = run_folder(spark, "model_state")
-    days = [r["snapshot_date"] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    state = None
-    for i, day in enumerate(days):
-        path = f"{folder}/v{i}"
-        catalogue.upsert_model_day(state, snaps.where(F.col("snapshot_date") == F.lit(day))).write.parquet(path)
-        state = spark.read.parquet(path)
-    return state if state is not None else catalogue.model_current_state(snaps)
+    """The kept model state table, with the catalogue snapshot days it lacked upserted."""
+    snapshots = Inputs.load(spark, root).model_snapshots
+    return _kept_state(snapshots, kept_folder(spark, root, "model_state"), catalogue.upsert_model_day)
 
 
 def shop_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the shop snapshot days one at a time, then attach the newest tiers."""
+    """The kept shop state table, brought up to date, with the newest tiers attached."""
     inputs = Inputs.load(spark, root)
-    snaps = inputs.shop_snapshots
-    folder = run_folder(spark, "shop_state")
-    days = [r["snapshot_date"] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    state = None
-    for i, day in enumerate(days):
-        path = f"{folder}/v{i}"
-        catalogue.upsert_shop_day(state, snaps.where(F.col("snapshot_date") == F.lit(day))).write.parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        return catalogue.shop_current_state(snaps, inputs.newest("seller_tiers"))
+    state = _kept_state(inputs.shop_snapshots, kept_folder(spark, root, "shop_state"), catalogue.upsert_shop_day)
     return catalogue.with_tiers(state, inputs.newest("seller_tiers"))
 
 
 def order_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_folder(spark, "order_line_ingest")
+    folder = kept_folder(spark, root, "order_line_ingest")
     lines = streams.order_line_stream(spark, root)
     streams.ingest_order_lines(lines, f"{folder}/table", f"{folder}/checkpoint")
     return streams.read_ingested(spark, f"{folder}/table")
 
 
 def _stream_aggregate(spark: SparkSession, root: str, name: str, build, keys, columns) -> DataFrame:
-    folder = run_folder(spark, name)
+    folder = kept_folder(spark, root, name)
     agg = build(streams.order_line_stream(spark, root))
     streams._aggregate_to_changelog(agg, f"{folder}/table", f"{folder}/checkpoint", name)
     return streams.current_state(spark, f"{folder}/table", keys, columns)
@@ -522,14 +515,14 @@ def streaming_flash_sale_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_segment_performance(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_folder(spark, "segment_performance")
+    folder = kept_folder(spark, root, "segment_performance")
     streams.streaming_segment_performance(streams.order_line_stream(spark, root), Inputs.load(spark, root),
                                           STANDARD_RUN, f"{folder}/table", f"{folder}/checkpoint")
     return streams.current_state(spark, f"{folder}/table", ["item_id", "model_id"], streams.SEGMENT_COLUMNS)
 
 
 def streaming_campaign_report(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_folder(spark, "streaming_report")
+    folder = kept_folder(spark, root, "streaming_report")
     streams.streaming_campaign_report(streams.order_line_stream(spark, root), Inputs.load(spark, root),
                                       STANDARD_RUN, f"{folder}/cells", f"{folder}/report",
                                       f"{folder}/checkpoint")
@@ -547,9 +540,6 @@ def report_access_by_user(spark: SparkSession, root: str) -> DataFrame:
 
 def shop_event_uplift(spark: SparkSession, root: str) -> DataFrame:
     """Per shop event day: the day's eligible orders against the shop's mean ordinary-day orders."""
-    inputs, parts = _parts(spark, root)
-    lines = facts.order_facts(inputs.order_items, parts.calendar, parts.seller_types, parts.event_calendar,
-                              parts.blocklist, STANDARD_RUN, extra_columns=("create_datetime",),
-                              blocklist_facts=parts.blocklist_facts)
-    sales = campaign.shop_event_day_sales(lines, parts.event_calendar)
-    return campaign.shop_event_uplift(sales, parts.cells, parts.calendar)
+    parts = _parts(spark, root)[1]
+    return campaign.shop_event_uplift(parts.order_facts(extra_columns=("create_datetime",)), parts.event_calendar,
+                                      parts.calendar)

@@ -3,8 +3,8 @@
 Spark's natural spelling of several SQL constructs returns different rows
 (``NOT IN`` against ``left_anti``, ``IN`` under ``OR``, theta joins).  The
 helpers here keep the SQL meaning while choosing plans that scale: hash joins
-on equality keys, broadcast only for sides whose row count was checked, and
-existence marks that never multiply rows.
+on equality keys, and existence marks that never multiply rows.  Spark picks
+broadcast or shuffle from the measured size of each side.
 """
 
 from __future__ import annotations
@@ -14,54 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup may have to be shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_row_bounds: dict[int, int] = {}
-
-
-def count_tagged(named: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several relations from one Spark job with a single shuffle.
-
-    Each relation contributes only a tag column; the union is counted per tag.
-    """
-    tagged = None
-    for name, df in named.items():
-        part = df.select(F.lit(name).alias("__tag"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["__tag"]: r["n"] for r in tagged.groupBy("__tag").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: counts.get(name, 0) for name in named}
-
-
-def remember_row_bounds(bounds: Sequence[tuple[DataFrame, int]]) -> None:
-    """Remember upper bounds on the rows of lookups, counted elsewhere.
-
-    Typically the newest-load rows each distinct lookup is derived from, counted
-    for all lookups in one :func:`count_tagged` job; :func:`sized_broadcast`
-    then uses the bound instead of counting the lookup itself.
-    """
-    for df, n in bounds:
-        _row_bounds[df.semanticHash()] = n
-
-
-def row_bound(df: DataFrame) -> int:
-    """A proven upper bound on the rows of ``df``: a recorded bound, else its count."""
-    key = df.semanticHash()
-    if key not in _row_bounds:
-        _row_bounds[key] = df.count()
-    return _row_bounds[key]
-
-
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small, else leave it.
-
-    A lookup that outgrows the limit is joined by a shuffle instead, where
-    adaptive execution still splits skewed partitions.
-    """
-    return F.broadcast(df) if row_bound(df) <= limit else df
-
-
 def optional_in(df: DataFrame, column: str | Column, values: Sequence | None) -> DataFrame:
     """Apply a list filter only when switched on; an empty list keeps nothing."""
     if values is None:
@@ -73,24 +25,19 @@ def optional_in(df: DataFrame, column: str | Column, values: Sequence | None) ->
 
 
 def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str,
-           null_aware: bool = True, list_facts: tuple[bool, bool] | None = None) -> DataFrame:
+           null_aware: bool = True) -> DataFrame:
     """Rows whose ``column`` is NOT IN ``other.other_column``.
 
     With ``null_aware`` (SQL semantics): an empty list keeps every row; a NULL in
     the list keeps no row; otherwise a NULL probe is dropped and the rest are
     anti-joined.  Without it, NULLs in the list are ignored and NULL probes kept.
-    The list side is small by contract and broadcast after a size check.
-    ``list_facts`` may pass (list is empty, list holds a NULL) known in advance.
     """
-    if list_facts is None:
-        exact = count_tagged({"n": other, "nn": other.where(F.col(other_column).isNotNull())})
-        list_facts = (exact["n"] == 0, exact["nn"] < exact["n"])
-    empty, has_null = list_facts
-    if empty:
+    listed = other.agg(F.count(F.lit(1)).alias("entries"), F.count(other_column).alias("known")).first()
+    if listed["entries"] == 0:
         return df
-    if null_aware and has_null:
+    if null_aware and listed["known"] < listed["entries"]:
         return df.where(F.lit(False))
-    keys = (sized_broadcast(other.where(F.col(other_column).isNotNull()))
+    keys = (other.where(F.col(other_column).isNotNull())
             .select(F.col(other_column).alias("__key")).distinct())
     probe = df if not null_aware else df.where(F.col(column).isNotNull())
     joined = probe.join(keys, probe[column] == keys["__key"], "left_anti")
@@ -125,7 +72,7 @@ def missing_from(df: DataFrame, keys: Sequence[str], other: DataFrame,
 
 
 def mark(df: DataFrame, on: Sequence[Column | str], members: DataFrame, member_cols: Sequence[str],
-         name: str, broadcast: bool = True) -> DataFrame:
+         name: str) -> DataFrame:
     """Add ``name`` = True where the row's key occurs among ``members``.
 
     An existence test that never multiplies rows, and a NULL key is simply not
@@ -133,8 +80,6 @@ def mark(df: DataFrame, on: Sequence[Column | str], members: DataFrame, member_c
     plans as an existence join (no distinct of the members needed); several
     keys use a left join against the distinct member tuples.
     """
-    if broadcast:
-        members = sized_broadcast(members)
     keys = [F.col(k) if isinstance(k, str) else k for k in on]
     if len(keys) == 1:
         hit = keys[0].isin(members.select(F.col(member_cols[0])))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit.functions.columns import tier_group
-from campaignkit.operators.relational import sized_broadcast
 from campaignkit.params import WILDCARD_GRANT
 
 
@@ -27,7 +26,7 @@ def grant_combinations(df: DataFrame, shop_col: str, category_col: str, grants:
     wildcard occurs at most once: it becomes a scalar flag, and the category
     grants join by equality.  No join needs a nested loop.
     """
-    user = sized_broadcast(grants).select(F.col("category").alias("__grant")).where("__grant IS NOT NULL")
+    user = grants.select(F.col("category").alias("__grant")).where("__grant IS NOT NULL")
     has_wildcard = user.select(F.max(F.col("__grant") == F.lit(WILDCARD_GRANT))).scalar()
     named = user.where(F.col("__grant") != F.lit(WILDCARD_GRANT)).distinct()
     out = df.join(named, F.col(category_col) == named["__grant"], "left")
@@ -38,7 +37,7 @@ def grant_combinations(df: DataFrame, shop_col: str, category_col: str, grants:
                F.when(matched, F.array(wildcard, named_grant)).otherwise(F.array(wildcard)))
         .otherwise(F.when(matched, F.array(named_grant)).otherwise(F.array().cast("array<string>"))))
     out = out.withColumn("category_grant", F.explode_outer(category_grants)).drop("__grant")
-    tiers = sized_broadcast(seller_types).select(F.col("shop_id").alias("__tier_shop"),
+    tiers = seller_types.select(F.col("shop_id").alias("__tier_shop"),
                                                  tier_group("seller_tier_lv2").alias("__tier_group"))
     out = out.join(tiers, out[shop_col] == tiers["__tier_shop"], "left")
     g2 = user.distinct().withColumnRenamed("__grant", "tier_grant")
@@ -110,13 +109,15 @@ def report_access_by_user(rows: DataFrame, all_grants: DataFrame, seller_types:
     x2 = per_user(both, "__c", "__x2")
 
     models_all = rows.select(F.countDistinct("itemid", "modelid")).scalar()
-    by_cat_models = rows.select("main_category", "itemid", "modelid").distinct()
-    m_cat = by_cat_models.join(named, by_cat_models["main_category"] == named["category"]).select(
-        "email", "itemid", "modelid")
-    by_shop_models = rows.select("shopid", "itemid", "modelid").distinct()
-    m_tier = (by_shop_models.join(tiers, by_shop_models["shopid"] == tiers["__ts"])
-              .join(grants, F.col("__grp") == grants["category"]).select("email", "itemid", "modelid"))
-    m_named = m_cat.unionByName(m_tier).distinct().groupBy("email").agg(F.count(F.lit(1)).alias("__m"))
+    # Models are counted per set of grants that open them, and only these few sets meet the users.
+    by_category = rows.select("itemid", "modelid", F.col("main_category").alias("__g"))
+    by_tier = rows.join(tiers, rows["shopid"] == tiers["__ts"]).select("itemid", "modelid", F.col("__grp").alias("__g"))
+    opened = by_category.unionByName(by_tier).groupBy("itemid", "modelid").agg(
+        F.array_sort(F.collect_set("__g")).alias("__set"))
+    sets = opened.groupBy("__set").agg(F.count(F.lit(1)).alias("__m"))
+    entries = sets.select("__set", "__m", F.explode("__set").alias("__g"))
+    m_named = (entries.join(named, entries["__g"] == named["category"]).select("email", "__set", "__m").distinct()
+               .groupBy("email").agg(F.sum("__m").alias("__m")))
 
     out = users
     for part in (wild, cat_part, x1, x2, m_named):

@@ -1,29 +1,25 @@
 """Approximate aggregates: sketches where an exact answer costs a full shuffle.
 
-* distinct orders per shop: HyperLogLog++ (``approx_count_distinct``);
+* distinct orders per shop: HyperLogLog sketches;
 * offer price quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy models: Misra-Gries summaries built per partition in one pass over
-  the lines and merged by a Spark aggregation.
+* heavy models: a frequent-items sketch.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from campaignkit.functions.columns import offer_price
 
 
-def approx_distinct_orders_by_shop(order_items: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated number of distinct orders per shop (1% relative standard error)."""
+def approx_distinct_orders_by_shop(order_items: DataFrame) -> DataFrame:
+    """Estimated number of distinct orders per shop (under 1% relative standard error).
+
+    A sketch starts as a short list of hashes, so shops with few orders stay small.
+    """
     return order_items.groupBy("shop_id").agg(
-        F.approx_count_distinct("order_id", relative_error).alias("distinct_orders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(14))).alias("distinct_orders"))
 
 
 def approx_offer_price_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -43,62 +39,17 @@ def approx_offer_price_quantiles(facts: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-# The per-partition summary runs in Python workers; ship this module's code with
-# the task so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("model_id", T.LongType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of model ids with ``counters`` counters.
-
-    Every count is an underestimate by at most n_p / (counters + 1), where n_p
-    is the partition's number of rows; the partition total is emitted as an
-    extra row so the merge knows n.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            vc = batch["model_id"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        if counts is not None and len(counts):
-            counts = _reduce(counts, counters)
-            yield pd.DataFrame({"model_id": counts.index.astype("int64"),
-                                "lines": counts.values.astype("int64"), "is_total": False})
-        yield pd.DataFrame({"model_id": pd.array([None], dtype="Int64"), "lines": [total], "is_total": [True]})
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` counters, lowering all by the (counters+1)-th largest."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def approx_heavy_models(order_items: DataFrame, report_share: float = 0.004,
-                        counters: int = 1000) -> DataFrame:
+def approx_heavy_models(order_items: DataFrame, report_share: float = 0.0045, tracked: int = 16_384,
+                        most: int = 1_000) -> DataFrame:
     """Models holding the largest shares of all order lines, in one pass.
 
-    With 1000 counters each estimate is below the true count by at most 0.1%
-    of all lines, so listing estimates of at least 0.4% of the lines lists
-    every model with a true share of 0.5% or more and none under 0.4%.
+    A frequent-items sketch with ``tracked`` counters estimates a model's lines
+    within 0.03% of all lines.  Listing estimates of at least 0.45% therefore
+    lists every model with a true share of 0.5% or more and none under 0.4%;
+    there can be no more than 250 of those.
     """
-    summaries = order_items.select("model_id").mapInPandas(misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "model_id").agg(F.sum("lines").alias("lines"))
-    total = merged.where("is_total").select(F.sum("lines")).scalar()
-    heavy = merged.where(~F.col("is_total") & (F.col("lines") >= F.lit(report_share) * total))
-    return heavy.select("model_id", "lines", (F.col("lines") / total).alias("share"))
+    heavy = F.expr(f"approx_top_k(model_id, {most}, {tracked})")
+    found = order_items.agg(F.count(F.lit(1)).alias("total"), heavy.alias("heavy"))
+    rows = found.select("total", F.inline("heavy").alias("model_id", "lines"))
+    return rows.where(F.col("lines") >= report_share * F.col("total")).select(
+        "model_id", "lines", (F.col("lines") / F.col("total")).alias("share"))

@@ -7,16 +7,17 @@ the order lines, so they cost a model-grain aggregation, not another scan.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaignkit.functions.columns import iso_date, local_date, local_day_bounds, offer_price, strip_blanks, text_date_part
-from campaignkit.operators.relational import sized_broadcast
 from campaignkit.params import ReportParams
 from campaignkit.plans.facts import window_lines
 from campaignkit.plans.lookups import Calendar
+from campaignkit.sources.staging import stage
 from campaignkit.sources.tables import snapshot_on
 
 
@@ -52,7 +53,7 @@ def excluded_date_volume(order_items: DataFrame, calendar_rows: DataFrame, calen
 def promotion_exclusion_impact(order_items: DataFrame, calendar: Calendar | None, blocklist: DataFrame,
                                params: ReportParams) -> DataFrame:
     """Per blocked promotion: campaign-window lines and GMV the block list removes."""
-    blocked = sized_broadcast(blocklist).where(F.col("promotion_id").isNotNull()).distinct()
+    blocked = blocklist.where(F.col("promotion_id").isNotNull()).distinct()
     lines = (window_lines(order_items, calendar, params)
              .where(F.col("bundle_deal_id").isNull() & (F.col("is_add_on_sub_item") == 0)))
     per_promo = (lines.join(blocked.withColumnRenamed("promotion_id", "__p"),
@@ -201,19 +202,42 @@ def grant_reach(grants: DataFrame, catalog: DataFrame, seller_types: DataFrame)
                       F.coalesce("__t", F.lit(0)).cast("bigint").alias("tier_rows"))
 
 
-def shop_event_uplift(event_day_sales: DataFrame, cells: DataFrame, calendar: Calendar | None) -> DataFrame:
+def shop_event_uplift(facts_with_text: DataFrame, event_calendar: DataFrame, calendar: Calendar | None) -> DataFrame:
     """Per shop event day: that day's orders against the shop's mean ordinary-day orders.
 
-    Ordinary days are the window's days that are neither a shop event nor the
-    peak day (the bau segment); their mean divides by the whole window length,
-    like the report's daily rates.  uplift is NULL when the shop had no
-    ordinary-day orders.
+    A shop's ordinary days are the days of the window that are not excluded, not
+    the peak day and not its own event days.  An event day outside the window or
+    on an excluded date has no measured orders, so its event_orders and uplift
+    are NULL; uplift is also NULL when the shop had no ordinary-day orders.
+    The lines are aggregated once, by shop and day.
     """
-    days = calendar.num_days if calendar is not None else None
-    bau = (cells.where((F.col("is_sbd") == 0) & (F.col("is_dday") == 0))
-           .groupBy(F.col("shop_id").alias("__s")).agg(F.sum("orders").alias("bau_orders")))
-    out = event_day_sales.join(bau, event_day_sales["shop_id"] == bau["__s"], "left")
-    bau_daily = F.try_divide(F.coalesce("bau_orders", F.lit(0.0)), F.lit(days).cast("double"))
-    return out.select("shop_id", "event_date", F.col("orders").alias("event_orders"),
-                      bau_daily.alias("bau_daily"),
-                      F.try_divide(F.col("orders"), bau_daily).alias("uplift"))
+    measured = measured_days(calendar)
+    peak = calendar.peak_date if calendar is not None else None
+    by_day = stage(
+        facts_with_text.groupBy("shop_id", "is_sbd", "is_dday", text_date_part("create_datetime").alias("day"))
+        .agg(F.sum("order_fraction").alias("orders")), "shop_days")
+    pairs = event_calendar.where(F.col("shop_id").isNotNull() & F.col("event_date").isNotNull()).distinct()
+    counted = F.col("event_date").isin(measured)
+    own = pairs.where(counted & (F.col("event_date") != F.lit(peak)) if peak else counted)
+    own = own.groupBy("shop_id").agg(F.count(F.lit(1)).alias("own_days"))
+    ordinary = (by_day.where((F.col("is_sbd") == 0) & (F.col("is_dday") == 0))
+                .groupBy("shop_id").agg(F.sum("orders").alias("ordinary_orders")))
+    event = (by_day.where(F.col("is_sbd") == 1)
+             .groupBy("shop_id", F.col("day").alias("event_date")).agg(F.sum("orders").alias("orders")))
+    rows = pairs.join(event, ["shop_id", "event_date"], "left").join(ordinary, "shop_id", "left").join(own, "shop_id", "left")
+    days = F.lit(len([d for d in measured if d != peak])) - F.coalesce("own_days", F.lit(0))
+    bau_daily = F.try_divide(F.coalesce("ordinary_orders", F.lit(0.0)), days.cast("double"))
+    event_orders = F.when(counted, F.coalesce("orders", F.lit(0.0)))
+    return rows.select("shop_id", "event_date", event_orders.alias("event_orders"), bau_daily.alias("bau_daily"),
+                       F.try_divide(event_orders, bau_daily).alias("uplift"))
+
+
+def measured_days(calendar: Calendar | None) -> list[dt.date]:
+    """Days of the campaign window that are not excluded."""
+    if calendar is None or calendar.window_start is None or calendar.window_end is None:
+        return []
+    if calendar.exclude_pattern is None:
+        return []
+    length = (calendar.window_end - calendar.window_start).days + 1
+    days = [calendar.window_start + dt.timedelta(days=k) for k in range(length)]
+    return [d for d in days if not calendar.exclude_pattern or not re.search(calendar.exclude_pattern, d.isoformat())]

@@ -122,20 +122,25 @@ def quarantined_lines(order_items: DataFrame) -> DataFrame:
     return failed_rules(order_items).where(F.size("failed_rules") > 0)
 
 
+def rule_counts() -> list[Column]:
+    """Per rule an aggregate that counts the lines breaking it."""
+    conds = validation_conditions()
+    return [F.count(F.when(conds[r], 1)).alias(r) for r in VALIDATION_RULES]
+
+
 def validation_counts(order_items: DataFrame) -> DataFrame:
     """One row per rule with the number of lines breaking it (0 included)."""
-    conds = validation_conditions()
-    totals = order_items.agg(*[F.count(F.when(conds[r], 1)).alias(r) for r in VALIDATION_RULES])
     stacked = ", ".join(f"'{r}', `{r}`" for r in VALIDATION_RULES)
-    return totals.selectExpr(f"stack({len(VALIDATION_RULES)}, {stacked}) AS (rule, failing_rows)")
+    return order_items.agg(*rule_counts()).selectExpr(
+        f"stack({len(VALIDATION_RULES)}, {stacked}) AS (rule, failing_rows)")
 
 
 def untiered_order_shops(order_items: DataFrame, newest_tiers: DataFrame) -> DataFrame:
     """Shops with order lines but no row in the newest seller-tier load.
 
     Lines are aggregated per shop before the anti join, so only one row per
-    shop meets the (broadcast) tier list.
+    shop meets the tier list.
     """
     per_shop = order_items.groupBy("shop_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("gmv").alias("gmv"))
-    tiered = F.broadcast(newest_tiers.select(F.col("shop_id").alias("__tiered")).distinct())
+    tiered = newest_tiers.select(F.col("shop_id").alias("__tiered")).distinct()
     return per_shop.join(tiered, per_shop["shop_id"] == tiered["__tiered"], "left_anti")

@@ -16,7 +16,7 @@ from campaignkit.functions.columns import (
     local_day_bounds,
     path_level_name,
 )
-from campaignkit.operators.relational import not_in, optional_in, sized_broadcast
+from campaignkit.operators.relational import not_in, optional_in
 from campaignkit.params import DEFAULT_SELLER_TYPE, ReportParams
 from campaignkit.plans.lookups import Calendar
 from campaignkit.sources.tables import snapshot_on
@@ -68,8 +68,7 @@ def window_lines(order_items: DataFrame, calendar: Calendar | None, params: Repo
 
 def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types: DataFrame,
                 event_calendar: DataFrame, blocklist: DataFrame, params: ReportParams,
-                extra_columns: tuple[str, ...] = (),
-                blocklist_facts: tuple[bool, bool] | None = None) -> DataFrame:
+                extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Order lines eligible for the campaign, with seller type and four 0/1 flags.
 
     A line qualifies when its local date lies in the look-back window and is
@@ -78,8 +77,8 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     It repeats once per seller type of its shop ('LT' when none).
 
     Plan: the window reaches the Parquet scan as a pushed-down range; the
-    lookups are broadcast after a size check, so the fact side is never
-    shuffled here.
+    lookups are stored beforehand, so Spark knows their size and broadcasts
+    those that are small.
     """
     fix = params.corrections
     lines = window_lines(order_items, calendar, params)
@@ -90,16 +89,16 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     lines = optional_in(lines, "shop_id", params.shop_ids)
     lines = lines.where(F.col("bundle_deal_id").isNull() & (F.col("is_add_on_sub_item") == 0))
     lines = not_in(lines, "promotion_id", blocklist, "promotion_id",
-                   null_aware=not fix.null_safe_blocklist, list_facts=blocklist_facts)
+                   null_aware=not fix.null_safe_blocklist)
 
-    types = sized_broadcast(seller_types).select(F.col("shop_id").alias("__type_shop"), "seller_type")
+    types = seller_types.select(F.col("shop_id").alias("__type_shop"), "seller_type")
     lines = lines.join(types, lines["shop_id"] == types["__type_shop"], "left")
     lines = lines.withColumn("seller_type", F.coalesce("seller_type", F.lit(DEFAULT_SELLER_TYPE)))
     lines = optional_in(lines, "seller_type", params.seller_types)
 
     # The written date matches an event day exactly when its text equals the day's
     # canonical yyyy-MM-dd form, so the join compares text and skips parsing per line.
-    events = (sized_broadcast(event_calendar)
+    events = (event_calendar
               .where(F.col("shop_id").isNotNull() & F.col("event_date").isNotNull())
               .select(F.col("shop_id").alias("__event_shop"),
                       F.date_format("event_date", "yyyy-MM-dd").alias("__event_day"),
@@ -161,7 +160,7 @@ def model_catalog(model_snapshots: DataFrame, seller_types: DataFrame, calendar:
     rows = snapshot_on(model_snapshots, params.catalogue_day)
     rows = optional_in(rows, "item_id", params.item_ids)
     rows = optional_in(rows, "shop_id", params.shop_ids)
-    types = sized_broadcast(seller_types).select(F.col("shop_id").alias("__type_shop"), "seller_type")
+    types = seller_types.select(F.col("shop_id").alias("__type_shop"), "seller_type")
     rows = rows.join(types, rows["shop_id"] == types["__type_shop"], "left")
     if params.seller_types is not None:
         rows = optional_in(rows, F.coalesce("seller_type", F.lit(DEFAULT_SELLER_TYPE)),

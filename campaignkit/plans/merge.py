@@ -21,18 +21,20 @@ def merge_new_lines(batch: DataFrame, table_path: str) -> None:
     """Add the batch's distinct rows that the table does not hold yet.
 
     Rows equal in every column (NULLs equal) count once.  Existing rows are
-    matched by a null-safe anti join that includes the partition column, so
-    only the batch's dates are read from the table.  Merging the same batch
+    matched by a null-safe anti join within the batch's local dates; only those
+    partitions of the table are read.  Merging the same batch
     again adds nothing, and batches may come in any split and order.
     """
     spark = batch.sparkSession
     rows = with_local_date(batch).distinct()
     try:
         existing = spark.read.schema(CLEAN_LINES_SCHEMA).parquet(table_path)
-        existing.limit(0).collect()
     except AnalysisException:
         existing = None
     if existing is not None:
+        days = [r[0] for r in batch.select(local_date("create_timestamp")).distinct().collect()]
+        dated = F.col("local_date").isin([day for day in days if day is not None])
+        existing = existing.where(dated | F.col("local_date").isNull() if None in days else dated)
         old = existing.select(*[F.col(c).alias(f"__{c}") for c in CLEAN_LINES_SCHEMA.fieldNames()])
         same = [rows[c].eqNullSafe(old[f"__{c}"]) for c in CLEAN_LINES_SCHEMA.fieldNames()]
         cond = same[0]

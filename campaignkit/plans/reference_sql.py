@@ -1,60 +1,22 @@
-"""DuckDB reference queries that state independently what several jobs return.
+"""DuckDB queries that state what the simpler checks and audits return.
 
-Each ``sql/<job>.sql`` holds the final SELECT of one job for the standard
-run; ``sql/_standard_run.sql`` holds the shared definitions (calendar,
-lookups, facts, measures, catalogue, report rows) it builds on.  The inputs
-are expected as views named after the tables.  They serve as test oracles:
-a second formulation of the same rules in another engine.
+Each ``sql/<job>.sql`` reads the input tables as views named after them.
 """
 
 from __future__ import annotations
 
-import re
 from importlib import resources
 
-# Report variants: replacements for the marked spans of the shared definitions.
-VARIANTS: dict[str, dict[str, str]] = {
-    "campaign_report_drilldown": {
-        "facts_filter": "AND o.shop_id IN (9000001) AND coalesce(st.seller_type, 'LT') IN ('KA')",
-        "catalog_filter": "AND m.shop_id IN (9000001) AND coalesce(st.seller_type, 'LT') IN ('KA')",
-    },
-    "campaign_report_corrected": {
-        "promotion": "(o.promotion_id IS NULL OR o.promotion_id NOT IN "
-                     "(SELECT promotion_id FROM blocked WHERE promotion_id IS NOT NULL))",
-        "exclusion": "o.local_day NOT IN (SELECT d FROM excluded_days)",
-        "unsold_key": "NOT EXISTS (SELECT 1 FROM sold s WHERE s.itemid = catalog.item_id "
-                      "AND s.modelid = catalog.model_id)",
-        "managed": "EXISTS (SELECT 1 FROM mkeys k WHERE k.shop_id = u.shopid "
-                   "AND k.main_category = c.main_category)",
-    },
-}
-
-
-def _apply(shared: str, changes: dict[str, str]) -> str:
-    for marker, text in changes.items():
-        insert = f"/*insert {marker}*/"
-        if insert in shared:
-            shared = shared.replace(insert, text)
-        else:
-            spanned = re.compile(r"/\*" + marker + r"\*/.*?/\*end\*/", re.S)
-            shared = spanned.sub(lambda _: text, shared)
-    return shared
-
-
-def _read(name: str) -> str:
-    return resources.files("campaignkit.plans").joinpath("sql", name).read_text()
+
+def _folder():
+    return resources.files("campaignkit.plans").joinpath("sql")
 
 
 def available() -> list[str]:
-    folder = resources.files("campaignkit.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir()
-                  if p.name.endswith(".sql") and not p.name.startswith("_"))
+    return sorted(p.name[:-4] for p in _folder().iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(job: str) -> str:
-    """Complete DuckDB query for ``job``."""
-    shared = "\n".join(line for line in _read("_standard_run.sql").splitlines()
-                       if not line.lstrip().startswith("--"))
-    shared = _apply(shared, VARIANTS.get(job, {}))
-    body = _read(f"{job}.sql")
-    return "WITH\n" + shared + ("" if body.lstrip().startswith(",") else "\n") + body
+    """The DuckDB query for ``job``."""
+    body = _folder().joinpath(f"{job}.sql").read_text()
+    return "WITH " + body.lstrip()[1:] if body.lstrip().startswith(",") else body

@@ -10,7 +10,7 @@ flags and grants are existence or broadcast joins.
 
 from __future__ import annotations
 
-import dataclasses
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,94 +18,109 @@ from pyspark.sql import functions as F
 from campaignkit import schemas
 from campaignkit.params import ReportParams
 from campaignkit.plans import access, facts, lookups, metrics, shops
-from campaignkit.functions.columns import strict_integer
-from campaignkit.operators.relational import count_tagged, mark, remember_row_bounds
+from campaignkit.operators.relational import mark
 from campaignkit.sources.staging import stage
-from campaignkit.sources.tables import Inputs, snapshot_on
+from campaignkit.sources.tables import Inputs
 
 
-@dataclasses.dataclass
 class ReportParts:
-    """Intermediate relations of one report run, exposed for the companion jobs."""
-
-    params: ReportParams
-    inputs: Inputs
-    calendar: lookups.Calendar | None
-    seller_types: DataFrame
-    event_calendar: DataFrame
-    blocklist: DataFrame
-    blocklist_facts: tuple[bool, bool]
-    managed_keys: DataFrame
-    grants: DataFrame
-    officials: DataFrame
-    penalized: DataFrame
-    facts: DataFrame
-    cells: DataFrame
-    measures: DataFrame
-    prices: DataFrame
-    catalog: DataFrame
-    sold: DataFrame
-    unsold: DataFrame
-    universe: DataFrame
-    item_rates: DataFrame
-    totals: DataFrame
-
-
-def build_parts(inputs: Inputs, params: ReportParams, stage_cells: bool = True,
-                cells: DataFrame | None = None) -> ReportParts:
-    """Build every intermediate relation of one run.
-
-    Before the main job, three small jobs run: one fetches the newest version
-    of each versioned lookup, one counts upper bounds of all lookups (the size
-    checks of their broadcasts, plus whether the promotion block list is empty
-    or holds an unparsable id) and one fetches the campaign's calendar row.  The fact
-    cells, read by several measures, are staged once when ``stage_cells``.
+    """The relations of one report run, each built when it is first asked for.
+
+    A job that needs the catalogue alone thus never touches the order lines.
+    Lookups that meet order lines are stored first, so that Spark knows their
+    size; the fact cells, read by several measures, are stored when
+    ``stage_cells``.  ``cells`` may supply fact cells aggregated elsewhere.
     """
-    inputs = inputs.pin_newest()
-    v = inputs.versions
-    types = lookups.seller_types(inputs.seller_tiers, v.get("seller_tiers"))
-    events = lookups.shop_event_calendar(inputs.shop_event_days, v.get("shop_event_days"))
-    blocklist = lookups.promotion_blocklist(inputs.excluded_promotions, v.get("excluded_promotions"))
-    managed = lookups.managed_seller_keys(inputs.managed_sellers, v.get("managed_sellers"))
-    grants = lookups.user_grants(inputs.staff_grants, params.user_email, v.get("staff_grants"))
-    officials = shops.official_shops(inputs.shop_snapshots, params.shop_day)
-    penalized = shops.penalized_shops(inputs.shop_penalties, params.today, params.penalty_cutoff_day)
-    promos = inputs.newest("excluded_promotions")
-    # Size bounds of every lookup (the raw rows it is derived from) and the two facts
-    # the NULL-aware NOT IN needs, all from one job.
-    bounds = [(types, inputs.newest("seller_tiers")), (events, inputs.newest("shop_event_days")),
-              (blocklist, promos), (managed, inputs.newest("managed_sellers")),
-              (grants, inputs.newest("staff_grants").where(F.col("email") == F.lit(params.user_email))),
-              (officials, snapshot_on(inputs.shop_snapshots, params.shop_day)),
-              (penalized, inputs.shop_penalties)]
-    unparsable_ids = promos.where(strict_integer("promotion_id").isNull())
-    exact = {"promotions": promos, "unparsable": unparsable_ids}
-    counts = count_tagged({**{str(i): b for i, (_, b) in enumerate(bounds)}, **exact})
-    remember_row_bounds([(df, counts[str(i)]) for i, (df, _) in enumerate(bounds)])
-    # Exact facts for the NULL-aware NOT IN: is the list empty, does it hold a NULL.
-    blocklist_facts = (counts["promotions"] == 0, counts["unparsable"] > 0)
-    calendar = lookups.resolve_calendar(inputs.campaigns, params.campaign_date, v.get("campaigns"))
-
-    order_facts = facts.order_facts(inputs.order_items, calendar, types, events, blocklist, params,
-                                    blocklist_facts=blocklist_facts)
-    if cells is None:
-        cells = metrics.fact_cells(order_facts)
-        if stage_cells:
-            cells = stage(cells, "fact_cells")
-    measures = metrics.model_measures(cells)
-    prices = metrics.offer_price_stats(cells)
-    catalog = facts.model_catalog(inputs.model_snapshots, types, calendar, params, facts=cells)
-    sold = metrics.sold_models(prices, measures)
-    unsold = metrics.unsold_models(catalog, metrics.sold_keys(cells), params)
-    return ReportParts(
-        params=params, inputs=inputs, calendar=calendar, seller_types=types, event_calendar=events,
-        blocklist=blocklist, blocklist_facts=blocklist_facts, managed_keys=managed, grants=grants, officials=officials,
-        penalized=penalized, facts=order_facts, cells=cells, measures=measures, prices=prices,
-        catalog=catalog, sold=sold, unsold=unsold,
-        universe=metrics.model_universe(sold, unsold),
-        item_rates=metrics.item_daily_rates(measures, calendar),
-        totals=metrics.model_totals(measures),
-    )
+
+    def __init__(self, inputs: Inputs, params: ReportParams, stage_cells: bool = True,
+                 cells: DataFrame | None = None):
+        self.inputs, self.params = inputs.pin_newest(), params
+        self._stage_cells, self._cells = stage_cells, cells
+
+    def _version(self, table: str):
+        return self.inputs.versions.get(table)
+
+    @cached_property
+    def calendar(self) -> lookups.Calendar | None:
+        return lookups.resolve_calendar(self.inputs.campaigns, self.params.campaign_date, self._version("campaigns"))
+
+    @cached_property
+    def seller_types(self) -> DataFrame:
+        return stage(lookups.seller_types(self.inputs.seller_tiers, self._version("seller_tiers")), "seller_types")
+
+    @cached_property
+    def event_calendar(self) -> DataFrame:
+        days = lookups.shop_event_calendar(self.inputs.shop_event_days, self._version("shop_event_days"))
+        return stage(days, "shop_event_days")
+
+    @cached_property
+    def blocklist(self) -> DataFrame:
+        blocked = lookups.promotion_blocklist(self.inputs.excluded_promotions, self._version("excluded_promotions"))
+        return stage(blocked, "blocked_promotions")
+
+    @cached_property
+    def managed_keys(self) -> DataFrame:
+        return lookups.managed_seller_keys(self.inputs.managed_sellers, self._version("managed_sellers"))
+
+    @cached_property
+    def grants(self) -> DataFrame:
+        return lookups.user_grants(self.inputs.staff_grants, self.params.user_email, self._version("staff_grants"))
+
+    @cached_property
+    def officials(self) -> DataFrame:
+        return shops.official_shops(self.inputs.shop_snapshots, self.params.shop_day)
+
+    @cached_property
+    def penalized(self) -> DataFrame:
+        return shops.penalized_shops(self.inputs.shop_penalties, self.params.today, self.params.penalty_cutoff_day)
+
+    def order_facts(self, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+        return facts.order_facts(self.inputs.order_items, self.calendar, self.seller_types, self.event_calendar,
+                                 self.blocklist, self.params, extra_columns)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.order_facts()
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        if self._cells is not None:
+            return self._cells
+        cells = metrics.fact_cells(self.facts)
+        return stage(cells, "fact_cells") if self._stage_cells else cells
+
+    @cached_property
+    def measures(self) -> DataFrame:
+        return metrics.model_measures(self.cells)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return metrics.offer_price_stats(self.cells)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return facts.model_catalog(self.inputs.model_snapshots, self.seller_types, self.calendar, self.params,
+                                   facts=self.cells if self.params.sold_only else None)
+
+    @cached_property
+    def sold(self) -> DataFrame:
+        return metrics.sold_models(self.prices, self.measures)
+
+    @cached_property
+    def unsold(self) -> DataFrame:
+        return metrics.unsold_models(self.catalog, metrics.sold_keys(self.cells), self.params)
+
+    @cached_property
+    def universe(self) -> DataFrame:
+        return metrics.model_universe(self.sold, self.unsold)
+
+    @cached_property
+    def item_rates(self) -> DataFrame:
+        return metrics.item_daily_rates(self.measures, self.calendar)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        return metrics.model_totals(self.measures)
 
 
 def _measure(column: str) -> F.Column:
@@ -161,7 +176,7 @@ def campaign_report(inputs: Inputs, params: ReportParams, cells: DataFrame | Non
     Rows repeat per grant combination (unless corrected); order is free.
     ``cells`` may supply fact cells aggregated elsewhere (by a stream).
     """
-    parts = build_parts(inputs, params, cells=cells)
+    parts = ReportParts(inputs, params, cells=cells)
     rows = assemble(parts, parts.grants)
     return rows.where(F.col("is_os_or_ms").isin(list(params.official_or_managed)))
 
@@ -208,16 +223,18 @@ def campaign_dates(inputs: Inputs) -> tuple[list, list]:
 def write_all_campaigns(inputs: Inputs, params: ReportParams, table_path: str) -> list:
     """Write one report partition per accepted campaign date; return the rejected dates.
 
-    Partitions already present are skipped, so a rerun after a stop completes
-    the missing campaigns and leaves each partition exactly once (each write
-    replaces only its own partition, atomically at job commit).
+    A ledger beside the table notes with which parameters each partition was
+    written.  A rerun writes those that are missing or had other parameters, so
+    after a stop it completes the rest, and the next day it refreshes all.
     """
-    from campaignkit.sinks import existing_partitions, write_report
+    from campaignkit.sinks import last_written, note_written, write_report
 
     accepted, rejected = campaign_dates(inputs)
-    done = existing_partitions(inputs.order_items.sparkSession, table_path)
+    spark = inputs.order_items.sparkSession
+    done = last_written(spark, table_path)
     for day in accepted:
-        if day in done:
-            continue
-        write_report(campaign_report(inputs, params.replace(campaign_date=day)), table_path, day)
+        own = params.replace(campaign_date=day)
+        if done.get(day) != repr(own):
+            write_report(campaign_report(inputs, own), table_path, day)
+            note_written(spark, table_path, day, repr(own))
     return rejected

@@ -8,32 +8,27 @@ recomputation from the raw inputs.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The checkpoint folder configured for the session, or None."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    return folder or None
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or its warehouse folder if none is set."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Materialize ``df`` once and return a DataFrame reading the stored copy.
+def kept_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where the tables and checkpoints of job ``name`` over the inputs in ``root`` stay from run to run."""
+    inputs = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/campaignkit-tables/{inputs}/{name}"
+
 
-    Without a configured checkpoint folder the rows are persisted in executor
-    memory and disk instead (lineage is then kept for recovery).
-    """
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and return a DataFrame reading the stored copy."""
     spark = df.sparkSession
-    folder = shared_folder(spark)
-    if folder is None:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
-    path = f"{folder.rstrip('/')}/campaignkit-stage/{uuid.uuid4().hex}/{name}"
+    path = f"{shared_folder(spark)}/campaignkit-stage/{uuid.uuid4().hex}/{name}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

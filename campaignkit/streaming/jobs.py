@@ -18,21 +18,29 @@ from campaignkit.functions.columns import is_flash, local_date, local_hour
 from campaignkit.params import ReportParams
 from campaignkit.plans import facts, lookups, metrics, report
 from campaignkit.sinks import read_report, write_report
+from campaignkit.sources.staging import stage
 from campaignkit.sources.tables import Inputs
 from campaignkit.streaming.changelog import changelog_writer, current_state, run_to_completion
 
-ORDER_LINES_GLOB = "order_items*.parquet"
+ORDER_LINES = "order_items.parquet"
 
 
-def order_line_stream(spark: SparkSession, source_dir: str, glob: str = ORDER_LINES_GLOB,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Order-line files of ``source_dir`` as a stream, oldest file first."""
-    reader = (spark.readStream.schema(schemas.ORDER_ITEMS)
-              .option("pathGlobFilter", glob)
-              .option("latestFirst", "false"))
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def order_line_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The order-line table in ``root`` as a stream of its files, oldest first.
+
+    A table kept as a folder is streamed file by file as files arrive.  A single
+    file can't be a stream's path, so its folder is, with just that file's name.
+    """
+    reader = spark.readStream.schema(schemas.ORDER_ITEMS).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    table = f"{root.rstrip('/')}/{ORDER_LINES}"
+    return reader.parquet(table) if _is_folder(spark, table) else reader.option("pathGlobFilter", ORDER_LINES).parquet(root)
 
 
 def _run(stream: DataFrame, checkpoint: str, name: str, **writer) -> None:
@@ -149,7 +157,7 @@ def streaming_campaign_report(lines: DataFrame, inputs: Inputs, params: ReportPa
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         log(batch, batch_id)
-        current = current_state(spark, cells_path, list(metrics.CELL_KEYS), columns)
+        current = stage(current_state(spark, cells_path, list(metrics.CELL_KEYS), columns), "current_cells")
         write_report(report.campaign_report(static.inputs, params, cells=current), report_path,
                      params.campaign_date)
 

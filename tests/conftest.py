@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from campaignkit import schemas
-from campaignkit.sources.staging import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +18,7 @@ def spark(tmp_path_factory):
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not shared_folder(session):
+    if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 

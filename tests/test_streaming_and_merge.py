@@ -35,15 +35,15 @@ def _move_in(spark, src, dst_dir, name):
 
 def test_ingest_survives_restart_without_loss_or_repeat(spark, data_dir, tmp_path):
     lines, _, _ = _split_lines(spark, data_dir, str(tmp_path))
-    inbox = str(tmp_path / "inbox")
+    inbox = str(tmp_path / "order_items.parquet")
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     _move_in(spark, f"{tmp_path}/stage_a", inbox, "a")
-    streams.ingest_order_lines(streams.order_line_stream(spark, inbox), table, ckpt)
+    streams.ingest_order_lines(streams.order_line_stream(spark, str(tmp_path)), table, ckpt)
     first = streams.read_ingested(spark, table).count()
-    streams.ingest_order_lines(streams.order_line_stream(spark, inbox), table, ckpt)
+    streams.ingest_order_lines(streams.order_line_stream(spark, str(tmp_path)), table, ckpt)
     assert streams.read_ingested(spark, table).count() == first
     _move_in(spark, f"{tmp_path}/stage_b", inbox, "b")
-    streams.ingest_order_lines(streams.order_line_stream(spark, inbox), table, ckpt)
+    streams.ingest_order_lines(streams.order_line_stream(spark, str(tmp_path)), table, ckpt)
     got = streams.read_ingested(spark, table).drop("local_date")
     assert got.count() == lines.count()
     assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
@@ -51,10 +51,10 @@ def test_ingest_survives_restart_without_loss_or_repeat(spark, data_dir, tmp_pat
 
 def test_running_shop_sales_match_batch_after_restart(spark, data_dir, tmp_path):
     lines, _, _ = _split_lines(spark, data_dir, str(tmp_path))
-    inbox, log, ckpt = str(tmp_path / "inbox"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    inbox, log, ckpt = str(tmp_path / "order_items.parquet"), str(tmp_path / "log"), str(tmp_path / "ckpt")
     for name in ("a", "b"):
         _move_in(spark, f"{tmp_path}/stage_{name}", inbox, name)
-        agg = streams.shop_daily_sales(streams.order_line_stream(spark, inbox))
+        agg = streams.shop_daily_sales(streams.order_line_stream(spark, str(tmp_path)))
         streams._aggregate_to_changelog(agg, log, ckpt, f"shop_daily_{name}")
     got = streams.current_state(spark, log, ["shop_id", "local_date"], streams.SHOP_DAILY_COLUMNS)
     want = streams.shop_daily_sales(lines).select(*streams.SHOP_DAILY_COLUMNS)
@@ -85,24 +85,66 @@ def test_day_by_day_upsert_equals_batch_state(spark, data_dir):
     assert not diff(state.toPandas(), batch.toPandas())
 
 
-def test_validation_quarantine_keeps_every_rule(spark, data_dir, tmp_path):
-    counts = jobs.order_items_validation_with_quarantine(spark, f"{data_dir}/sf0.001", str(tmp_path / "q"))
+def test_validation_sets_failing_lines_aside_and_passes_all_on(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    lines, counts = jobs.validated_order_items(spark, root, str(tmp_path / "q"))
+    assert lines.exceptAll(Inputs.load(spark, root).order_items).count() == 0 and lines.count() > 0
     rules = {r["rule"]: r["failing_rows"] for r in counts.collect()}
     assert list(rules) == list(checks.VALIDATION_RULES)
     held = spark.read.parquet(str(tmp_path / "q"))
-    assert held.count() <= sum(rules.values())
-    assert held.where(F.size("failed_rules") == 0).count() == 0
+    found = {r[0]: r[1] for r in held.select(F.explode("failed_rules").alias("r")).groupBy("r").count().collect()}
+    assert found and found == {rule: n for rule, n in rules.items() if n}
+
+
+def test_a_table_streams_whole_as_a_file_and_as_a_folder(spark, data_dir, tmp_path):
+    lines = Inputs.load(spark, f"{data_dir}/sf0.001").order_items
+    lines.repartition(3).write.parquet(str(tmp_path / "order_items.parquet"))
+    for name, root in (("file", f"{data_dir}/sf0.001"), ("folder", str(tmp_path))):
+        table = str(tmp_path / name)
+        streams.ingest_order_lines(streams.order_line_stream(spark, root), table, f"{table}-checkpoint")
+        got = streams.read_ingested(spark, table).drop("local_date")
+        assert got.count() == lines.count() and got.exceptAll(lines).count() == 0
+
+
+def test_merging_reads_only_the_dates_of_the_batch(spark, data_dir, tmp_path, monkeypatch):
+    lines = Inputs.load(spark, f"{data_dir}/sf0.001").order_items
+    path = str(tmp_path / "clean")
+    merge.merge_new_lines(lines, path)
+    total = merge.read_clean_lines(spark, path).count()
+    one_day = merge.read_clean_lines(spark, path).where("local_date = '2026-10-10'").drop("local_date")
+    for old in (tmp_path / "clean").glob("local_date=2026-10-2*/*.parquet"):
+        old.write_bytes(b"unreadable")  # would fail the merge if it were read
+    merge.merge_new_lines(one_day, path)
+    assert merge.read_clean_lines(spark, path).where("local_date < '2026-10-20' or local_date >= '2026-10-30'").count() < total
+    assert merge.read_clean_lines(spark, path).where("local_date = '2026-10-10'").count() == one_day.count()
+
+
+def test_kept_state_applies_only_new_days(spark, tmp_path):
+    rows = [(1, 1, 1, dt.date(2026, 11, 2)), (2, 0, 1, dt.date(2026, 11, 2)), (1, 0, 1, dt.date(2026, 11, 3))]
+    table = spark.createDataFrame(rows, "shop_id long, is_official_shop int, status int, snapshot_date date")
+    applied = []
+
+    def upsert(state, days):
+        applied.append(sorted({r[0].day for r in days.select("snapshot_date").collect()}))
+        return catalogue.upsert_shop_day(state, days)
+
+    folder = str(tmp_path / "state")
+    jobs._kept_state(table.where("snapshot_date = '2026-11-02'"), folder, upsert)
+    for _ in range(2):
+        state = jobs._kept_state(table, folder, upsert)
+    assert applied == [[2], [3]]
+    assert not diff(state.toPandas(), catalogue.upsert_shop_day(None, table).toPandas())
 
 
 def test_report_rerun_replaces_its_partition(spark, data_dir, tmp_path):
     path = str(tmp_path / "report")
     first = jobs.campaign_report_table(spark, f"{data_dir}/sf0.001", path).count()
     again = jobs.campaign_report_table(spark, f"{data_dir}/sf0.001", path).count()
-    other = jobs.campaign_report_table(spark, f"{data_dir}/sf0.001", path,
-                                       jobs.STANDARD_RUN.replace(campaign_date=dt.date(2026, 10, 10)))
+    october = jobs.STANDARD_RUN.replace(campaign_date=dt.date(2026, 10, 10))
+    other = jobs.campaign_report_table(spark, f"{data_dir}/sf0.001", path, october)
     assert first == again > 0
     assert spark.read.parquet(path).where(F.col("campaign_date") == dt.date(2026, 11, 11)).count() == first
-    assert other.count() >= 0
+    assert not diff(other.toPandas(), jobs._report(spark, f"{data_dir}/sf0.001", october).toPandas())
 
 
 def test_all_campaigns_equal_single_reports_and_rerun_completes(spark, data_dir, tmp_path):
@@ -133,12 +175,12 @@ def test_streaming_report_matches_batch_after_restart(spark, data_dir, tmp_path)
 
     root = f"{data_dir}/sf0.001"
     _split_lines(spark, data_dir, str(tmp_path))
-    inbox = str(tmp_path / "inbox")
+    inbox = str(tmp_path / "order_items.parquet")
     cells, table, ckpt = str(tmp_path / "cells"), str(tmp_path / "report"), str(tmp_path / "ckpt")
     inputs = Inputs.load(spark, root)
     for name in ("a", "b"):
         _move_in(spark, f"{tmp_path}/stage_{name}", inbox, name)
-        streams.streaming_campaign_report(streams.order_line_stream(spark, inbox), inputs, jobs.STANDARD_RUN,
+        streams.streaming_campaign_report(streams.order_line_stream(spark, str(tmp_path)), inputs, jobs.STANDARD_RUN,
                                           cells, table, ckpt)
     got = read_report(spark, table, jobs.STANDARD_RUN.campaign_date)
     want = report.campaign_report(inputs, jobs.STANDARD_RUN)
