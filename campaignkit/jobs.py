@@ -20,19 +20,22 @@ from campaignkit.plans import (
     access,
     approx,
     audits,
+    baskets,
     campaign,
     catalogue,
     checks,
     facts,
+    history,
     lookups,
     merge,
     metrics,
     report,
+    runs,
     shops,
     summaries,
 )
-from campaignkit.sinks import read_report, write_report
-from campaignkit.sources.staging import kept_folder
+from campaignkit.sinks import read_deliveries, read_report, read_runs, write_deliveries, write_report, write_run
+from campaignkit.sources.staging import kept_folder, stage
 from campaignkit.sources.tables import VERSIONED_TABLES, Inputs
 from campaignkit.streaming import jobs as streams
 
@@ -174,6 +177,19 @@ def campaign_report_official_managed(spark: SparkSession, root: str) -> DataFram
     return _report(spark, root, STANDARD_RUN.replace(official_or_managed=(1,)))
 
 
+def repriced_items_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report for items repriced since the previous catalogue day.
+
+    The items stay a table: order lines and catalogue are reduced to them by semi
+    joins before anything is measured.
+    """
+    inputs = Inputs.load(spark, root)
+    items = stage(price_change_between_snapshots(spark, root).select("item_id").distinct(), "repriced_items")
+    return report.campaign_report(inputs.replace(
+        order_items=inputs.order_items.join(items, "item_id", "left_semi"),
+        model_snapshots=inputs.model_snapshots.join(items, "item_id", "left_semi")), STANDARD_RUN)
+
+
 def campaign_report_scheduled(spark: SparkSession, root: str) -> DataFrame:
     """The report dated by the wall clock: catalogue day, shop day and cut-off follow now()."""
     now_local = dt.datetime.now(dt.timezone(dt.timedelta(hours=7))).replace(tzinfo=None)
@@ -386,6 +402,28 @@ def grant_reach(spark: SparkSession, root: str) -> DataFrame:
     return campaign.grant_reach(inputs.newest("staff_grants"), parts.catalog, parts.seller_types)
 
 
+def offer_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's lowest offer per campaign beside that of its campaign before."""
+    inputs = Inputs.load(spark, root).pin_newest()
+    version = inputs.versions.get("campaigns")
+    calendars = [lookups.resolve_calendar(inputs.campaigns, day, version) for day in report.campaign_dates(inputs)[0]]
+    parts = report.ReportParts(inputs, STANDARD_RUN)
+    parts.calendar = campaign.covering_calendar(calendars)
+    return campaign.offer_price_trend(campaign.daily_lowest_offer(parts.facts), calendars)
+
+
+def relisted_models(spark: SparkSession, root: str) -> DataFrame:
+    """New models that repeat an older listing of their shop, with its lowest campaign offer."""
+    inputs, parts = _parts(spark, root, stage_cells=False)
+    snapshots = inputs.model_snapshots.where(F.col("snapshot_date") <= F.lit(STANDARD_RUN.catalogue_day))
+    new = parts.catalog.where(F.col("is_new_sku") == "Yes")
+    return history.relisted_models(new, snapshots, parts.calendar and parts.calendar.window_end, parts.prices)
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.items_bought_together(Inputs.load(spark, root).order_items)
+
+
 # Report roll-ups -------------------------------------------------------------
 
 def shop_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -431,6 +469,27 @@ def campaign_report_all_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def report_delivery_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Every staff user's own report, one partition per user, read back from the table."""
+    inputs, parts = _parts(spark, root)
+    rows = report.assemble(parts, grants=None).where(
+        F.col("is_os_or_ms").isin(list(STANDARD_RUN.official_or_managed)))
+    path = kept_folder(spark, root, "report_deliveries")
+    write_deliveries(access.rows_for_every_user(stage(rows, "report"), inputs.newest("staff_grants"), parts.seller_types), path)
+    return read_deliveries(spark, path)
+
+
+def report_partition_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the report from the morning before the standard run to that run."""
+    path = kept_folder(spark, root, "report_runs")
+    names = []
+    for as_of in (dt.datetime(2026, 11, 4, 10, 0), STANDARD_RUN.as_of):
+        names.append(f"{as_of:%Y-%m-%dT%H.%M}")
+        inputs = runs.landed_by(Inputs.load(spark, root), as_of)
+        write_run(report.campaign_report(inputs, STANDARD_RUN.replace(as_of=as_of)), path, names[-1])
+    return runs.report_diff(read_runs(spark, path), *names)
+
+
 def order_items_validation_published(spark: SparkSession, root: str) -> DataFrame:
     return validated_order_items(spark, root, kept_folder(spark, root, "order_line_quarantine"))[1]
 
@@ -449,6 +508,10 @@ def order_lines_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge.read_clean_lines(spark, path)
 
 
+def _snapshot_days(snapshots: DataFrame) -> list[dt.date]:
+    return sorted(r[0] for r in snapshots.select("snapshot_date").distinct().collect())
+
+
 def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
     """The state table in ``folder`` after all snapshot days; only days it lacks are applied.
 
@@ -456,7 +519,7 @@ def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
     stopped run leaves the version before it intact.
     """
     spark = snapshots.sparkSession
-    days = sorted(r[0] for r in snapshots.select("snapshot_date").distinct().collect())
+    days = _snapshot_days(snapshots)
     state, covered = None, None
     for day in reversed(days):
         try:
@@ -478,6 +541,16 @@ def model_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
     return _kept_state(snapshots, kept_folder(spark, root, "model_state"), catalogue.upsert_model_day)
 
 
+def model_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """The kept history of price, rebate and status periods, with the snapshot days it lacked added."""
+    snapshots = Inputs.load(spark, root).model_snapshots
+
+    def add(kept: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        return history.model_change_history(kept, fresh, _snapshot_days(snapshots))
+
+    return _kept_state(snapshots, kept_folder(spark, root, "model_history"), add)
+
+
 def shop_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
     """The kept shop state table, brought up to date, with the newest tiers attached."""
     inputs = Inputs.load(spark, root)

@@ -10,7 +10,7 @@ and are broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit.functions.columns import tier_group
@@ -67,6 +67,39 @@ def row_access_filter(catalog: DataFrame, grants: DataFrame, seller_types: DataF
     return out.select("shop_id", "item_id", "model_id", "main_category", "category_grant", "tier_grant")
 
 
+def rows_for_every_user(rows: DataFrame, all_grants: DataFrame, seller_types: DataFrame) -> DataFrame:
+    """Report rows of every user of the grants load, with ``email`` in front.
+
+    Each user gets what :func:`grant_combinations` gives that user alone, repeats
+    included.  What opens a row depends on its shop and main category only: each
+    such pair lists the grants that would open it, these meet the users by
+    equality, and the rows are then repeated for the users found.
+    """
+    grants = all_grants.where(F.col("category").isNotNull() & F.col("email").isNotNull()).select("email", "category").distinct()
+    tiers = (seller_types.groupBy(F.col("shop_id").alias("__shop"))
+             .agg(F.collect_list(F.struct(tier_group("seller_tier_lv2").alias("group"))).alias("__tiers")))
+    pairs = rows.select("shopid", "main_category").distinct()
+    pairs = pairs.join(tiers, pairs["shopid"] == tiers["__shop"], "left")
+    groups = F.coalesce(F.col("__tiers.group"), F.array().cast("array<string>"))
+    tier_rows = F.greatest(F.size(groups), F.lit(1))
+
+    def opener(grant: Column, by_category: int, times: Column) -> Column:
+        return F.struct(grant.alias("grant"), F.lit(by_category).alias("by_category"), times.alias("times"))
+
+    by_tier = F.transform(groups, lambda group: opener(group, 0, F.lit(1)))
+    named = F.when(F.col("main_category") != WILDCARD_GRANT, F.col("main_category"))
+    openers = F.concat(F.array(opener(F.lit(WILDCARD_GRANT), 1, tier_rows), opener(named, 1, tier_rows)), by_tier)
+    opened = pairs.select("shopid", "main_category", F.explode(openers).alias("o"))
+    found = opened.join(grants, opened["o.grant"] == grants["category"]).groupBy("email", "shopid", "main_category").agg(
+        F.sum(F.col("o.times") * F.col("o.by_category")).alias("by_category"),
+        F.sum(F.col("o.times") * (1 - F.col("o.by_category"))).alias("by_tier"))
+    times = F.when(F.col("by_category") > 0, F.col("by_category")).otherwise(F.col("by_tier"))
+    users = found.select("email", F.col("shopid").alias("__s"), F.col("main_category").alias("__c"), times.alias("__times"))
+    same = rows["shopid"].eqNullSafe(users["__s"]) & rows["main_category"].eqNullSafe(users["__c"])
+    return (rows.join(users, same).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "__times")))
+            .select("email", *rows.columns))
+
+
 def report_access_by_user(rows: DataFrame, all_grants: DataFrame, seller_types: DataFrame) -> DataFrame:
     """Per user of the grants load: report rows and distinct models the user would see.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.window import Window
 
 from campaignkit.functions.columns import iso_date, local_date, local_day_bounds, offer_price, strip_blanks, text_date_part
 from campaignkit.params import ReportParams
-from campaignkit.plans.facts import window_lines
+from campaignkit.plans.facts import exclusion_test, window_lines
 from campaignkit.plans.lookups import Calendar
 from campaignkit.sources.staging import stage
 from campaignkit.sources.tables import snapshot_on
@@ -149,6 +150,37 @@ def daily_lowest_offer(facts: DataFrame) -> DataFrame:
                  F.max("offer").alias("highest_offer")))
 
 
+def covering_calendar(calendars: Sequence[Calendar]) -> Calendar | None:
+    """A window that holds those of all ``calendars``, without excluded dates."""
+    dated = [c for c in calendars if c.window_start is not None and c.window_end is not None]
+    if not dated:
+        return None
+    start, end = min(c.window_start for c in dated), max(c.window_end for c in dated)
+    return Calendar(None, start, end, "", None, None, None)
+
+
+def offer_price_trend(daily: DataFrame, calendars: Sequence[Calendar], exact_dates: bool = False) -> DataFrame:
+    """Each model's lowest offer per campaign, beside that of the campaign before.
+
+    ``daily`` holds the lowest offer per model and local day over all windows, so
+    order lines are read once however many campaigns there are; a day counts for
+    every campaign whose window holds it.
+    """
+    def campaign_on_day(c: Calendar) -> Column:
+        held = F.col("local_date").between(F.lit(c.window_start).cast("date"), F.lit(c.window_end).cast("date"))
+        return F.when(held & exclusion_test(F.col("local_date"), c, exact_dates), F.lit(c.campaign_date))
+
+    campaigns = F.array_compact(F.array(*map(campaign_on_day, calendars)).cast("array<date>"))
+    offers = (daily.select("item_id", "model_id", "lowest_offer", F.explode(campaigns).alias("campaign_date"))
+              .groupBy("item_id", "model_id", "campaign_date").agg(F.min("lowest_offer").alias("lowest_offer")))
+    order = Window.partitionBy("item_id", "model_id").orderBy("campaign_date")
+    before = F.lag("lowest_offer").over(order)
+    return offers.select(
+        F.col("item_id").alias("itemid"), F.col("model_id").alias("modelid"), "campaign_date", "lowest_offer",
+        F.lag("campaign_date").over(order).alias("previous_campaign_date"), before.alias("previous_lowest_offer"),
+        (F.try_divide(F.col("lowest_offer"), before) - 1).alias("change"))
+
+
 def top_models_by_peak_gmv(measures: DataFrame, categories: DataFrame, top: int = 10,
                            buckets: int = 64) -> DataFrame:
     """Per main category, the ``top`` models with the highest peak-day USD GMV.

@@ -28,7 +28,7 @@ ORDER_FACT_COLUMNS = (
 )
 
 
-def _exclusion_test(day: Column, calendar: Calendar, exact_dates: bool) -> Column:
+def exclusion_test(day: Column, calendar: Calendar, exact_dates: bool) -> Column:
     """Condition keeping lines whose local date is not excluded by the calendar."""
     if exact_dates:
         text = calendar.exclude_text
@@ -63,7 +63,7 @@ def window_lines(order_items: DataFrame, calendar: Calendar | None, params: Repo
     lines = order_items.where(F.col("create_timestamp").between(lo, hi))
     day = local_date("create_timestamp")
     lines = lines.where(day.between(F.lit(calendar.window_start), F.lit(calendar.window_end)))
-    return lines.where(_exclusion_test(day, calendar, params.corrections.exact_exclusion_dates))
+    return lines.where(exclusion_test(day, calendar, params.corrections.exact_exclusion_dates))
 
 
 def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types: DataFrame,

@@ -111,3 +111,52 @@ def test_dates_with_a_line_break_are_not_dates(spark):
 
     rows = spark.createDataFrame([("2026-11-11\n",), ("2026-11-11",)], "t string").select(iso_date("t")).collect()
     assert [r[0] for r in rows] == [None, dt.date(2026, 11, 11)]
+
+
+def test_every_user_is_delivered_what_their_own_report_shows(spark, root):
+    rows = jobs.report_delivery_by_user(spark, root).collect()
+    seen = {(r["email"], r["modelid"]) for r in rows}
+    assert seen == {("all@example.com", 10), ("all@example.com", 11), ("all@example.com", 20),
+                    ("toys@example.com", 10), ("toys@example.com", 11), ("medium@example.com", 20)}
+    assert len(rows) == len(seen)
+
+
+def test_users_without_grants_lose_their_delivered_rows(spark, tmp_path):
+    from campaignkit.sinks import read_deliveries, write_deliveries
+
+    path = str(tmp_path / "deliveries")
+    schema = report.report_table_schema()
+    row = tuple(RUN.campaign_date if f.name == "campaign_date" else None for f in schema)
+    rows = spark.createDataFrame([("A b@example.com", *row), ("gone@example.com", *row)], "email string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in schema))
+    write_deliveries(rows, path)
+    write_deliveries(rows.where("email <> 'gone@example.com'"), path)
+    assert [r["email"] for r in read_deliveries(spark, path).collect()] == ["A b@example.com"]
+
+
+def test_difference_between_runs(spark):
+    from campaignkit.plans.runs import report_diff
+
+    schema = report.report_table_schema().add("run", "string")
+
+    def row(run, model, **values):
+        values |= {"run": run, "itemid": 1, "modelid": model, "seller_type": None}
+        return tuple(values.get(f.name) for f in schema)
+
+    rows = spark.createDataFrame([
+        row("a", 1, total_order=1.0), row("a", 1, total_order=1.0), row("b", 1, total_order=1.0 + 1e-12),
+        row("a", 2, total_order=1.0, item_name="x"), row("b", 2, total_order=None, item_name="y"),
+        row("a", 3), row("b", 4), row("c", 5),
+    ], schema)
+    found = {r["modelid"]: (r["change"], r["changed_columns"]) for r in report_diff(rows, "a", "b").collect()}
+    assert found == {2: ("changed", ["item_name", "total_order"]), 3: ("removed", []), 4: ("added", [])}
+    assert {r["change"] for r in report_diff(rows, "b", "a").where("modelid = 3").collect()} == {"added"}
+    assert report_diff(rows, "a", "a").isEmpty()
+
+
+def test_inputs_as_they_were_leave_out_what_landed_later(spark, root):
+    from campaignkit.plans.runs import landed_by
+
+    inputs = Inputs.load(spark, root)  # everything landed at 09:40:11 local time
+    assert landed_by(inputs, dt.datetime(2026, 11, 4, 9, 40, 10)).order_items.isEmpty()
+    assert landed_by(inputs, dt.datetime(2026, 11, 4, 9, 40, 11)).campaigns.count() == 1
