@@ -568,7 +568,7 @@ def order_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def _stream_aggregate(spark: SparkSession, root: str, name: str, build, keys, columns) -> DataFrame:
     folder = kept_folder(spark, root, name)
     agg = build(streams.order_line_stream(spark, root))
-    streams._aggregate_to_changelog(agg, f"{folder}/table", f"{folder}/checkpoint", name)
+    streams._aggregate_to_changelog(agg, f"{folder}/table", f"{folder}/checkpoint", name, keys)
     return streams.current_state(spark, f"{folder}/table", keys, columns)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +56,8 @@ def window_lines(order_items: DataFrame, calendar: Calendar | None, params: Repo
     """Order lines whose local date is in the campaign window and not excluded.
 
     The window becomes an epoch range on the raw column, which Spark pushes
-    into the Parquet scan; the exact local-date test follows it.
+    into the Parquet scan; the exact local-date test follows it.  The calendar's
+    exclusion pattern is matched once per day of the window, not per line.
     """
     if calendar is None or calendar.window_start is None or calendar.window_end is None:
         return order_items.where(F.lit(False))
@@ -63,10 +65,23 @@ def window_lines(order_items: DataFrame, calendar: Calendar | None, params: Repo
     lines = order_items.where(F.col("create_timestamp").between(lo, hi))
     day = local_date("create_timestamp")
     lines = lines.where(day.between(F.lit(calendar.window_start), F.lit(calendar.window_end)))
-    return lines.where(exclusion_test(day, calendar, params.corrections.exact_exclusion_dates))
+    test = functools.partial(exclusion_test, calendar=calendar, exact_dates=params.corrections.exact_exclusion_dates)
+    if calendar.window_start > calendar.window_end or not calendar.exclude_pattern:
+        return lines.where(test(day))
+    days = F.sequence(F.lit(calendar.window_start), F.lit(calendar.window_end))
+    excluded = lines.sparkSession.range(1).select(F.filter(days, lambda d: ~test(d))).first()[0]
+    return lines.where(~day.isin(excluded)) if excluded else lines
 
 
-def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types: DataFrame,
+def with_seller_types(rows: DataFrame, seller_types: DataFrame, params: ReportParams) -> DataFrame:
+    """Each row once per seller type of its shop ('LT' when none), under the seller-type filter."""
+    types = seller_types.select(F.col("shop_id").alias("__type_shop"), "seller_type")
+    rows = rows.join(types, rows["shop_id"] == types["__type_shop"], "left").drop("__type_shop")
+    rows = rows.withColumn("seller_type", F.coalesce("seller_type", F.lit(DEFAULT_SELLER_TYPE)))
+    return optional_in(rows, "seller_type", params.seller_types)
+
+
+def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types: DataFrame | None,
                 event_calendar: DataFrame, blocklist: DataFrame, params: ReportParams,
                 extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Order lines eligible for the campaign, with seller type and four 0/1 flags.
@@ -74,7 +89,8 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     A line qualifies when its local date lies in the look-back window and is
     not excluded, it passes the switched-on filters, it is not part of a bundle
     or an add-on, and its promotion is NOT IN the block list under SQL rules.
-    It repeats once per seller type of its shop ('LT' when none).
+    It repeats once per seller type of its shop ('LT' when none); with
+    ``seller_types`` None it doesn't, and has no type yet.
 
     Plan: the window reaches the Parquet scan as a pushed-down range; the
     lookups are stored beforehand, so Spark knows their size and broadcasts
@@ -91,10 +107,8 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
     lines = not_in(lines, "promotion_id", blocklist, "promotion_id",
                    null_aware=not fix.null_safe_blocklist)
 
-    types = seller_types.select(F.col("shop_id").alias("__type_shop"), "seller_type")
-    lines = lines.join(types, lines["shop_id"] == types["__type_shop"], "left")
-    lines = lines.withColumn("seller_type", F.coalesce("seller_type", F.lit(DEFAULT_SELLER_TYPE)))
-    lines = optional_in(lines, "seller_type", params.seller_types)
+    if seller_types is not None:
+        lines = with_seller_types(lines, seller_types, params)
 
     # The written date matches an event day exactly when its text equals the day's
     # canonical yyyy-MM-dd form, so the join compares text and skips parsing per line.
@@ -114,7 +128,7 @@ def order_facts(order_items: DataFrame, calendar: Calendar | None, seller_types:
         return flag(day == F.lit(d)) if d is not None else F.lit(0)
 
     return lines.select(
-        "shop_id", "seller_type", "item_id", "model_id", "unit_price", "rebate_amount", "quantity",
+        "shop_id", *(["seller_type"] if seller_types is not None else []), "item_id", "model_id", "unit_price", "rebate_amount", "quantity",
         is_flash("flash_sale_type_id").alias("is_flash"),
         F.coalesce("__event", F.lit(0)).alias("is_sbd"),
         on_day(peak).alias("is_dday"),

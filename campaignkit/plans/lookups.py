@@ -96,10 +96,10 @@ def resolve_calendar(campaigns: DataFrame, campaign_date: dt.date,
     if not rows:
         return None
     r = rows[0]
-    texts = {row["exclude_dates"] for row in rows}
+    texts = sorted({row["exclude_dates"] for row in rows if row["exclude_dates"] is not None})
     return Calendar(r["campaign_date"], r["window_start"], r["window_end"], r["exclude_pattern"],
                     r["peak_date"], r["midmonth_date"], r["num_days"],
-                    texts.pop() if len(texts) == 1 else None)
+                    ",".join(texts) if texts else None)
 
 
 def seller_types(seller_tiers: DataFrame, pinned: int | None = None) -> DataFrame:

@@ -27,17 +27,18 @@ def fact_cells(facts: DataFrame) -> DataFrame:
 
     price_eligible marks regular, non-wholesale lines; the offer is kept only
     for them.  Sums over cells equal sums over lines, NULL when a cell has no
-    non-NULL value.
+    non-NULL value.  Facts without a seller type give cells without one.
     """
+    keys = [key for key in CELL_KEYS if key != "seller_type" or key in facts.columns]
     eligible = F.coalesce((F.col("offer_id") == 0) & (F.col("is_wholesale") == 0), F.lit(False))
     cells = facts.select(
-        "shop_id", "seller_type", "item_id", "model_id",
+        *keys[:keys.index("price_eligible")],
         eligible.alias("price_eligible"),
         F.when(eligible, offer_price("unit_price", "rebate_amount", "quantity")).alias("offer"),
         "is_flash", "is_sbd", "is_dday", "is_midmonth_dday",
         "order_fraction", "gmv_usd", "gmv", "quantity",
     )
-    return cells.groupBy(*CELL_KEYS).agg(
+    return cells.groupBy(*keys).agg(
         F.sum("order_fraction").alias("orders"),
         F.sum("gmv_usd").alias("gmv_usd"),
         F.sum("gmv").alias("gmv"),

@@ -86,7 +86,10 @@ class ReportParts:
     def cells(self) -> DataFrame:
         if self._cells is not None:
             return self._cells
-        cells = metrics.fact_cells(self.facts)
+        # Seller types depend on the shop alone, so they join the cells, not the order lines.
+        untyped = facts.order_facts(self.inputs.order_items, self.calendar, None, self.event_calendar, self.blocklist,
+                                    self.params)
+        cells = facts.with_seller_types(metrics.fact_cells(untyped), self.seller_types, self.params)
         return stage(cells, "fact_cells") if self._stage_cells else cells
 
     @cached_property

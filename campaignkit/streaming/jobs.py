@@ -72,8 +72,8 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Running aggregates ------------------------------------------------------------
 
-def _aggregate_to_changelog(agg: DataFrame, table_path: str, checkpoint: str, name: str) -> None:
-    _run(agg, checkpoint, name, outputMode="update", foreachBatch=changelog_writer(table_path))
+def _aggregate_to_changelog(agg: DataFrame, table_path: str, checkpoint: str, name: str, keys) -> None:
+    _run(agg, checkpoint, name, outputMode="update", foreachBatch=changelog_writer(table_path, keys))
 
 
 SHOP_DAILY_COLUMNS = ("shop_id", "local_date", "lines", "orders", "gmv", "gmv_usd", "qty")
@@ -137,7 +137,7 @@ def streaming_segment_performance(lines: DataFrame, inputs: Inputs, params: Repo
     """Keep per-model segment measures current in an upserted table."""
     static = _StaticLookups(inputs, params)
     _aggregate_to_changelog(segment_measures(static.facts(lines, params)), table_path, checkpoint,
-                            "segment_performance")
+                            "segment_performance", ["item_id", "model_id"])
 
 
 def streaming_campaign_report(lines: DataFrame, inputs: Inputs, params: ReportParams,
@@ -152,7 +152,7 @@ def streaming_campaign_report(lines: DataFrame, inputs: Inputs, params: ReportPa
     static = _StaticLookups(inputs, params)
     cells = metrics.fact_cells(static.facts(lines, params))
     columns = list(metrics.CELL_KEYS) + ["orders", "gmv_usd", "gmv", "qty", "lines"]
-    log = changelog_writer(cells_path)
+    log = changelog_writer(cells_path, metrics.CELL_KEYS)
     spark = lines.sparkSession
 
     def refresh(batch: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from campaignkit import jobs, schemas
 from campaignkit.plans import catalogue, checks, merge
 from campaignkit.sources.tables import Inputs
+from campaignkit.streaming import changelog
 from campaignkit.streaming import jobs as streams
 from tests.compare import diff
 
@@ -55,12 +56,33 @@ def test_running_shop_sales_match_batch_after_restart(spark, data_dir, tmp_path)
     for name in ("a", "b"):
         _move_in(spark, f"{tmp_path}/stage_{name}", inbox, name)
         agg = streams.shop_daily_sales(streams.order_line_stream(spark, str(tmp_path)))
-        streams._aggregate_to_changelog(agg, log, ckpt, f"shop_daily_{name}")
+        streams._aggregate_to_changelog(agg, log, ckpt, f"shop_daily_{name}", ["shop_id", "local_date"])
     got = streams.current_state(spark, log, ["shop_id", "local_date"], streams.SHOP_DAILY_COLUMNS)
     want = streams.shop_daily_sales(lines).select(*streams.SHOP_DAILY_COLUMNS)
     assert not diff(got.toPandas(), want.toPandas())
 
 
+def test_whole_states_replace_old_batches_and_survive_replays(spark, tmp_path):
+    path, write = str(tmp_path / "log"), changelog.changelog_writer(str(tmp_path / "log"), ["k"], batches_per_state=2)
+    batches = [[(1, 1), (2, 1)], [(1, 2), (3, 2)], [(2, 3)], [(None, 4)]]
+    for number in (0, 1, 1, 2, 3, 3):  # a batch may be replayed after a failure
+        write(spark.createDataFrame(batches[number], "k long, v long"), number)
+    for number in (0, 1, 2):  # the newest whole state holds them
+        for old in (tmp_path / "log" / f"batch_id={number}").glob("*.parquet"):
+            old.write_bytes(b"unreadable")
+    rows = spark.read.schema("k long, v long, batch_id int").parquet(path).where("batch_id = 3")
+    assert rows.count() == 1
+    state = spark.read.parquet(f"{path}_states/through=3")
+    assert {tuple(r) for r in state.collect()} == {(1, 2), (2, 3), (3, 2), (None, 4)}
+
+
+def test_current_state_joins_the_newest_whole_state_with_later_batches(spark, tmp_path):
+    path, write = str(tmp_path / "log"), changelog.changelog_writer(str(tmp_path / "log"), ["k"], batches_per_state=2)
+    for number, rows in enumerate([[(1, 1), (2, 1)], [(1, 2)], [(2, 3)]]):
+        write(spark.createDataFrame(rows, "k long, v long"), number)
+    assert {tuple(r) for r in changelog.current_state(spark, path, ["k"], ["k", "v"]).collect()} == {(1, 2), (2, 3)}
+
+
 def test_merge_is_idempotent_in_any_split(spark, data_dir, tmp_path):
     lines = Inputs.load(spark, f"{data_dir}/sf0.001").order_items
     dup = lines.union(lines.limit(50))
