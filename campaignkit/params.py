@@ -18,7 +18,7 @@ DEFAULT_SELLER_TYPE = "LT"
 
 @dataclasses.dataclass(frozen=True)
 class Corrections:
-    """Opt-in fixes for four behaviours of the original report.
+    """Opt-in fixes for four default behaviours of the report.
 
     null_safe_blocklist: ignore NULL ids in the promotion block list and keep
         lines without a promotion (instead of SQL NOT IN semantics).

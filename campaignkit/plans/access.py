@@ -2,7 +2,7 @@
 
 A row opens through a category grant (the wildcard or the row's main
 category) or through a tier grant matching the access group of one of the
-shop's seller tiers.  Following the original report, the row repeats once
+shop's seller tiers.  By default the row repeats once
 per combination of category grant, seller-tier row and tier grant, and a
 row with neither kind of grant is dropped.  The user's grants are a few rows
 and are broadcast after a size check.
