@@ -35,7 +35,7 @@ from campaignkit.plans import (
     summaries,
 )
 from campaignkit.sinks import read_deliveries, read_report, read_runs, write_deliveries, write_report, write_run
-from campaignkit.sources.staging import kept_folder, stage
+from campaignkit.sources.staging import kept_folder, removing_stages, stage
 from campaignkit.sources.tables import VERSIONED_TABLES, Inputs
 from campaignkit.streaming import jobs as streams
 
@@ -199,7 +199,8 @@ def campaign_report_scheduled(spark: SparkSession, root: str) -> DataFrame:
 def campaign_report_table(spark: SparkSession, root: str, table_path: str,
                           params: ReportParams = STANDARD_RUN) -> DataFrame:
     """Write the report into its table partition for the campaign date and read it back."""
-    write_report(report.campaign_report(Inputs.load(spark, root), params), table_path, params.campaign_date)
+    with removing_stages(spark):
+        write_report(report.campaign_report(Inputs.load(spark, root), params), table_path, params.campaign_date)
     return read_report(spark, table_path, params.campaign_date)
 
 
@@ -471,11 +472,12 @@ def campaign_report_all_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 def report_delivery_by_user(spark: SparkSession, root: str) -> DataFrame:
     """Every staff user's own report, one partition per user, read back from the table."""
-    inputs, parts = _parts(spark, root)
-    rows = report.assemble(parts, grants=None).where(
-        F.col("is_os_or_ms").isin(list(STANDARD_RUN.official_or_managed)))
     path = kept_folder(spark, root, "report_deliveries")
-    write_deliveries(access.rows_for_every_user(stage(rows, "report"), inputs.newest("staff_grants"), parts.seller_types), path)
+    with removing_stages(spark):
+        inputs, parts = _parts(spark, root)
+        rows = stage(report.assemble(parts, grants=None).where(
+            F.col("is_os_or_ms").isin(list(STANDARD_RUN.official_or_managed))), "report")
+        write_deliveries(access.rows_for_every_user(rows, inputs.newest("staff_grants"), parts.seller_types), path)
     return read_deliveries(spark, path)
 
 
@@ -486,7 +488,8 @@ def report_partition_diff(spark: SparkSession, root: str) -> DataFrame:
     for as_of in (dt.datetime(2026, 11, 4, 10, 0), STANDARD_RUN.as_of):
         names.append(f"{as_of:%Y-%m-%dT%H.%M}")
         inputs = runs.landed_by(Inputs.load(spark, root), as_of)
-        write_run(report.campaign_report(inputs, STANDARD_RUN.replace(as_of=as_of)), path, names[-1])
+        with removing_stages(spark):
+            write_run(report.campaign_report(inputs, STANDARD_RUN.replace(as_of=as_of)), path, names[-1])
     return runs.report_diff(read_runs(spark, path), *names)
 
 

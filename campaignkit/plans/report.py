@@ -19,7 +19,7 @@ from campaignkit import schemas
 from campaignkit.params import ReportParams
 from campaignkit.plans import access, facts, lookups, metrics, shops
 from campaignkit.operators.relational import mark
-from campaignkit.sources.staging import stage
+from campaignkit.sources.staging import removing_stages, stage
 from campaignkit.sources.tables import Inputs
 
 
@@ -238,6 +238,7 @@ def write_all_campaigns(inputs: Inputs, params: ReportParams, table_path: str) -
     for day in accepted:
         own = params.replace(campaign_date=day)
         if done.get(day) != repr(own):
-            write_report(campaign_report(inputs, own), table_path, day)
+            with removing_stages(spark):
+                write_report(campaign_report(inputs, own), table_path, day)
             note_written(spark, table_path, day, repr(own))
     return rejected

@@ -10,10 +10,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders stored since the innermost open :func:`removing_stages` block began.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or its warehouse folder if none is set."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -29,6 +36,26 @@ def kept_folder(spark: SparkSession, root: str, name: str) -> str:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return a DataFrame reading the stored copy."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/campaignkit-stage/{uuid.uuid4().hex}/{name}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = f"{shared_folder(spark)}/campaignkit-stage/{uuid.uuid4().hex}"
+    if (stored := _stored.get()) is not None:
+        stored.append(folder)
+    df.write.parquet(f"{folder}/{name}")
+    return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
+@contextmanager
+def removing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`stage` stores inside this block when the block ends, also after a failure.
+
+    For jobs that finish by writing a table.  DataFrames built inside the block
+    may read stored copies, so none of them may be used after it.
+    """
+    stored: list[str] = []
+    token = _stored.set(stored)
+    try:
+        yield
+    finally:
+        _stored.reset(token)
+        for folder in stored:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

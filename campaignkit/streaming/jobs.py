@@ -18,7 +18,7 @@ from campaignkit.functions.columns import is_flash, local_date, local_hour
 from campaignkit.params import ReportParams
 from campaignkit.plans import facts, lookups, metrics, report
 from campaignkit.sinks import read_report, write_report
-from campaignkit.sources.staging import stage
+from campaignkit.sources.staging import removing_stages, stage
 from campaignkit.sources.tables import Inputs
 from campaignkit.streaming.changelog import changelog_writer, current_state, run_to_completion
 
@@ -157,9 +157,10 @@ def streaming_campaign_report(lines: DataFrame, inputs: Inputs, params: ReportPa
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         log(batch, batch_id)
-        current = stage(current_state(spark, cells_path, list(metrics.CELL_KEYS), columns), "current_cells")
-        write_report(report.campaign_report(static.inputs, params, cells=current), report_path,
-                     params.campaign_date)
+        with removing_stages(spark):
+            current = stage(current_state(spark, cells_path, list(metrics.CELL_KEYS), columns), "current_cells")
+            write_report(report.campaign_report(static.inputs, params, cells=current), report_path,
+                         params.campaign_date)
 
     _run(cells, checkpoint, "campaign_report", outputMode="update", foreachBatch=refresh)
 
