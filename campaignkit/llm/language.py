@@ -160,13 +160,20 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told: those with a text that has a letter."""
-    profiles = learn_profiles(docs.where(~held_out()))
+    """The documents whose language can be told: those with a text that has a letter.
+
+    Without any usable label no language has a profile, and every text with a
+    letter stays.  The label ``und`` names no language, so nothing is learned from it.
+    """
+    profiles = learn_profiles(docs.where(~held_out()).where(F.col("lang") != UNDETERMINED))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = RankOrderClassifier(profiles)
+
+        def stays(text: str | None) -> bool:
+            return classifier.predict(text)[0] != UNDETERMINED if profiles else len(ngram_counts(text)[0]) > 0
+
         for batch in batches:
-            texts = batch.column("text")
-            yield batch.filter(pa.array([classifier.predict(t.as_py())[0] != UNDETERMINED for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([stays(t.as_py()) for t in batch.column("text")], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -105,6 +105,15 @@ def test_texts_without_letters_are_undetermined(spark):
     assert drop_undetermined(docs).count() == len(texts) - 3 and language_report(docs.limit(0)).count() == 0
 
 
+def test_texts_with_letters_stay_when_no_language_is_learned(spark):
+    texts = [(1, "the cat"), (5, "der Hund"), (7, "日本"), (15, "123 !?"), (16, None), (17, "")]
+    schema = "doc_id long, text string, lang string"
+    # Documents 5, 7 and 15 are held out, so their labels teach nothing either.
+    for labelled in ({}, {5: "de", 7: "ja", 15: "en"}, {1: "und"}):
+        docs = spark.createDataFrame([(i, text, labelled.get(i)) for i, text in texts], schema)
+        assert sorted(r.doc_id for r in drop_undetermined(docs).collect()) == [1, 5, 7]
+
+
 def plain_nearest(vectors: dict, query: int, count: int) -> list[int]:
     scores = {i: float((np.array(v) * np.array(vectors[query])).sum()) for i, v in vectors.items() if i != query}
     return sorted(scores, key=lambda i: (-scores[i], i))[:count]
