@@ -9,11 +9,14 @@ campaign 2026-11-11, user ops.lead@example.com); variants change one thing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from campaignkit.params import Corrections, ReportParams
 from campaignkit.plans import (
@@ -515,37 +518,54 @@ def _snapshot_days(snapshots: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in snapshots.select("snapshot_date").distinct().collect())
 
 
-def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
-    """The state table in ``folder`` after all snapshot days; only days it lacks are applied.
+def _day_contents(snapshots: DataFrame) -> list[tuple[dt.date, str]]:
+    """Every snapshot day, in order, with its row count and a digest of its rows in any order."""
+    # A hash passes over nulls and the bounds of arrays, so where nulls are is hashed too, and arrays as JSON.
+    values = [F.to_json(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name) for f in snapshots.schema]
+    row = F.xxhash64(*values, *[F.col(c).isNull() for c in snapshots.columns])
+    days = snapshots.groupBy("snapshot_date").agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).collect()
+    return sorted((day, f"{rows}:{digest}") for day, rows, digest in days)
+
 
-    Each version is a table of its own, named for the last day it covers, so a
-    stopped run leaves the version before it intact.
+def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
+    """The state table in ``folder`` as all rows of ``snapshots`` make it.
+
+    A ledger names the days, with their contents, that each stored version
+    covers.  The longest version whose days all come first and are unchanged is
+    carried on with the days after it.  So new days are applied alone, while rows
+    that were added to a covered day, replaced or removed, and days filled in
+    before it, are applied with all days from there on.  A version enters the
+    ledger when it is complete, so a stopped run leaves earlier ones intact.
     """
     spark = snapshots.sparkSession
-    days = _snapshot_days(snapshots)
-    state, covered = None, None
-    for day in reversed(days):
-        try:
-            state, covered = spark.read.parquet(f"{folder}/through={day}"), day
-            break
-        except AnalysisException:
-            continue
-    if not days or covered == days[-1]:
-        return state if state is not None else upsert(None, snapshots)
-    fresh = snapshots if covered is None else snapshots.where(F.col("snapshot_date") > F.lit(covered))
-    path = f"{folder}/through={days[-1]}"
-    upsert(state, fresh).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    contents = _day_contents(snapshots)
+    if not contents:
+        return upsert(None, snapshots)
+    try:
+        ledger = dict(spark.read.schema("covers string, version string").parquet(f"{folder}/ledger").collect())
+    except AnalysisException:
+        ledger = {}
+    covers = [hashlib.sha256(repr(contents[:n]).encode()).hexdigest() for n in range(1, len(contents) + 1)]
+    known = max((n for n, key in enumerate(covers, 1) if key in ledger), default=0)
+    state = spark.read.parquet(f"{folder}/{ledger[covers[known - 1]]}") if known else None
+    if known == len(contents):
+        return state
+    fresh = snapshots.where(F.col("snapshot_date") > F.lit(contents[known - 1][0])) if known else snapshots
+    version = f"version={uuid.uuid4().hex}"
+    upsert(state, fresh).write.parquet(f"{folder}/{version}")
+    spark.createDataFrame([(covers[-1], version)], "covers string, version string").coalesce(1).write.mode(
+        "append").parquet(f"{folder}/ledger")
+    return spark.read.parquet(f"{folder}/{version}")
 
 
 def model_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
-    """The kept model state table, with the catalogue snapshot days it lacked upserted."""
+    """The kept model state table, brought up to date with all catalogue snapshots."""
     snapshots = Inputs.load(spark, root).model_snapshots
     return _kept_state(snapshots, kept_folder(spark, root, "model_state"), catalogue.upsert_model_day)
 
 
 def model_change_history(spark: SparkSession, root: str) -> DataFrame:
-    """The kept history of price, rebate and status periods, with the snapshot days it lacked added."""
+    """The kept history of price, rebate and status periods, brought up to date with all catalogue snapshots."""
     snapshots = Inputs.load(spark, root).model_snapshots
 
     def add(kept: DataFrame | None, fresh: DataFrame) -> DataFrame:

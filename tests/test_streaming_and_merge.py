@@ -158,6 +158,23 @@ def test_kept_state_applies_only_new_days(spark, tmp_path):
     assert not diff(state.toPandas(), catalogue.upsert_shop_day(None, table).toPandas())
 
 
+def test_kept_state_follows_late_backfilled_and_replaced_days(spark, tmp_path):
+    day = lambda n: dt.date(2026, 11, n)
+    first = [(1, 1, 1, day(3)), (2, 0, 1, day(3)), (1, 0, None, day(4))]
+    tables = [
+        first,
+        first + [(3, 1, 1, day(4))],  # a late row of the newest day
+        first + [(3, 1, 1, day(4)), (2, 1, 0, day(2))],  # a day before all others
+        [(1, 1, 1, day(3)), (2, 0, 1, day(3)), (1, None, 0, day(4))],  # other values, as many rows
+        [(7, 1, 1, day(3))],  # another table
+        first,
+    ]
+    for rows in tables:
+        table = spark.createDataFrame(rows, "shop_id long, is_official_shop int, status int, snapshot_date date")
+        state = jobs._kept_state(table, str(tmp_path / "state"), catalogue.upsert_shop_day)
+        assert not diff(state.toPandas(), catalogue.upsert_shop_day(None, table).toPandas())
+
+
 def test_report_rerun_replaces_its_partition(spark, data_dir, tmp_path):
     path = str(tmp_path / "report")
     first = jobs.campaign_report_table(spark, f"{data_dir}/sf0.001", path).count()
