@@ -3,9 +3,9 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form.  They also serve as seeds: the words before them become lexical
 patterns, patterns and the values that follow them form a graph, and scores
-pass back and forth over it.  Patterns that mostly introduce known identifiers
-of one kind then reveal values that the fixed patterns miss, such as a mistyped
-card number.
+pass over it.  Patterns that mostly introduce known identifiers of one kind then
+reveal values that the fixed patterns miss, such as a mistyped card number, and
+these are seeds for further patterns.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ _SHAPES = {
     "card": r"^[0-9][0-9./-]{10,}[0-9]$", "phone": r"^[(+]?[0-9][0-9()./-]{5,}[0-9]$",
 }
 ROUNDS = 3
-#: A pattern counts if it introduces so many distinct seeds, and so great a share of what follows it is known.
+#: A pattern counts if it introduces so many distinct seeds and has so high a score.
 LEAST_SEEDS = 5
 LEAST_CONFIDENCE = 0.8
+#: For each number that fails the card checksum, so many arbitrary numbers pass it.
+CHANCE_CARDS = 1 / 9
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -111,37 +113,55 @@ def _count(spans: Column, place: int) -> Column:
     return F.size(F.filter(spans, lambda s: s["place"] == place)).cast("long")
 
 
+def _score_patterns(known: DataFrame) -> DataFrame:
+    """``context``, ``kind`` and ``score`` of all patterns with enough seeds of a kind."""
+    def count(kind: str) -> Column:
+        is_open = F.col("kind").isNull() & F.array_contains("fits", kind)
+        return F.struct(F.lit(kind).alias("kind"), F.count_if(F.col("kind") == kind).alias("seeds"), F.count_if(is_open).alias("open"))
+
+    counted = known.groupBy("context").agg(F.count("*").alias("values"), F.array(*map(count, KINDS)).alias("kinds"))
+    chance = F.when(F.col("kind") == "card", F.col("open") * CHANCE_CARDS).otherwise(0.0)
+    patterns = counted.select("context", "values", F.inline("kinds")).where(F.col("seeds") >= LEAST_SEEDS).select(
+        "context", "kind", (F.col("seeds") - chance).alias("sure"), (F.col("values") - F.col("open")).alias("judged")
+    )
+    patterns = stage(patterns.withColumn("score", F.col("sure") / F.col("judged")), "patterns")
+    unknown = known.where("kind is null").select("context", "value", F.explode("fits").alias("kind"))
+    unknown = unknown.join(patterns.select("context", "kind", "score"), ["context", "kind"])
+    shared = unknown.groupBy("value", "kind").agg(F.sum("score").alias("total"), F.count("*").alias("n")).where("n > 1")
+    gained = unknown.join(shared, ["value", "kind"]).groupBy("context", "kind").agg(
+        F.sum((F.col("total") - F.col("score")) / (F.col("n") - 1)).alias("gained"), F.count("*").alias("more")
+    )
+    score = (F.col("sure") + F.coalesce("gained", F.lit(0.0))) / (F.col("judged") + F.coalesce("more", F.lit(0)))
+    return patterns.join(gained, ["context", "kind"], "left").select("context", "kind", score.alias("score"))
+
+
 def learn_patterns(occurrences: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``context`` and ``kind`` of the patterns that introduce identifiers of a kind.
 
     ``occurrences`` has ``context``, ``value`` and the seeds' ``kind`` (null for
-    other tokens).  A pattern's score is the mean score of the distinct values
-    after it, and an unknown value's the greatest of its patterns' scores.
+    other tokens).  A pattern's score for a kind is the mean over the distinct
+    values after it: 1 for seeds of the kind, 0 for those of other kinds and for
+    values that don't look like the kind.  An unknown value that does has the mean
+    score of its other patterns, and doesn't count if it has none.  Numbers that
+    pass the card checksum by chance are deducted.  Values after accepted patterns
+    are seeds in the next round.
     """
-    edges = stage(occurrences.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("seed")), "edges")
-    sizes = edges.groupBy("context").agg(
-        F.count("*").alias("values"), *[F.sum((F.col("seed") == kind).cast("int")).alias(kind) for kind in KINDS]
-    ).where(F.greatest(*[F.coalesce(F.col(kind), F.lit(0)) for kind in KINDS]) >= LEAST_SEEDS)
-    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("seeds")) for k in KINDS])).alias("k")
-    patterns = sizes.select("context", "values", kinds).select("context", "values", "k.*").where(
-        F.col("seeds") >= LEAST_SEEDS
-    )
-    patterns = stage(patterns.withColumn("score", F.col("seeds") / F.col("values")), "patterns")
-    unknown = edges.where("seed is null").join(patterns.select("context").distinct(), "context", "left_semi")
-    unknown = stage(unknown.select("context", "value"), "unknown_values")
+    edges = stage(occurrences.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("kind")), "edges")
+    frequent = edges.groupBy("context").count().where(F.col("count") >= LEAST_SEEDS)
+    fits = F.array_compact(F.array(*[F.when(F.col("value").rlike(shape), kind) for kind, shape in _SHAPES.items()]))
+    known = stage(edges.join(frequent, "context", "left_semi").withColumn("fits", fits), "known_values")
+    learned = []
     for _ in range(rounds):
-        values = patterns.join(unknown, "context").groupBy("value", "kind").agg(F.max("score").alias("score"))
-        gained = unknown.join(values, "value").groupBy("context", "kind").agg(F.sum("score").alias("gained"))
-        patterns = stage(
-            patterns.join(gained, ["context", "kind"], "left").select(
-                "context", "values", "kind", "seeds",
-                ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("values")).alias("score"),
-            ),
-            "patterns",
+        learned.append(stage(_score_patterns(known).where(F.col("score") >= LEAST_CONFIDENCE), "accepted"))
+        unknown = known.where("kind is null").select("context", "value", F.explode("fits").alias("kind"))
+        found = stage(
+            unknown.join(learned[-1], ["context", "kind"]).groupBy("value").agg(F.max_by("kind", "score").alias("found")), "found"
         )
-    return patterns.where(F.col("score") >= LEAST_CONFIDENCE).where(F.col("seeds") * 2 > F.col("values")).select(
-        "context", "kind"
-    )
+        if found.isEmpty():
+            break
+        kind = F.coalesce("kind", "found").alias("kind")
+        known = stage(known.join(found, "value", "left").select("context", "value", kind, "fits"), "known_values")
+    return reduce(DataFrame.unionByName, learned).select("context", "kind").distinct()
 
 
 def _listed(spans: Column) -> Column:

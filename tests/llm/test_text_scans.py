@@ -90,6 +90,31 @@ def test_contexts_of_known_identifiers_reveal_mistyped_ones(documents):
     assert rows[11].spans == "" == rows[12].spans
 
 
+def numbers(seed: int, valid: int, invalid: int) -> list[str]:
+    """Made-up 16-digit numbers, of which so many pass the card checksum."""
+    rng, found = random.Random(seed), {True: [], False: []}
+    while len(found[True]) < valid or len(found[False]) < invalid:
+        number = str(rng.randrange(10**15, 10**16))
+        found[luhn(number)].append(number)
+    return found[True][:valid] + found[False][:invalid]
+
+
+def test_many_mistyped_cards_are_found_but_not_arbitrary_numbers(documents):
+    texts = {k: f"Paid by card {n} today" for k, n in enumerate(numbers(4, 40, 60))}
+    texts |= {1000 + k: f"See order number {n} today" for k, n in enumerate(numbers(5, 10, 90))}
+    rows = {r.doc_id: r for r in personal_data_report(documents(texts)).collect()}
+    assert all(rows[k].spans == "card:13:29" for k in range(100))
+    assert all(rows[1000 + k].spans == ("card:17:33" if k < 10 else "") for k in range(100))
+
+
+def test_found_values_teach_further_patterns(documents):
+    cards = numbers(6, 10, 12)
+    texts = {k: f"Paid by card {n} today" for k, n in enumerate(cards[:16])}
+    texts |= {100 + k: f"Please charge account {n} today" for k, n in enumerate(cards[10:])}
+    rows = {r.doc_id: r for r in personal_data_report(documents(texts)).collect()}
+    assert all(rows[100 + k].spans == "card:22:38" for k in range(12))
+
+
 def test_winnowing_keeps_its_guarantee():
     rng = random.Random(3)
     text = lambda n: "".join(rng.choices("abcdefgh é", k=n))
