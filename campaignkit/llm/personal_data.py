@@ -26,12 +26,20 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A blank-separated token with a digit or an at sign may be an identifier.
-_TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: What may stand between the digit groups of a number: blanks, brackets, dots, dashes and the like.
+_JOINT = r"(?:[.:/-]++|\x20[/-]\x20|\)[./-]|\)?\x20?\(?)"
+#: Digits that no letter follows.
+_GROUP = r"[0-9]++(?![A-Za-z_@])"
+#: Possible identifiers: words around an at sign, four groups of four digits, and digit groups that belong together.
+_CANDIDATE = (
+    r"""(?<![^\s<>()\[\]{}"',;:=])[^\s<>()\[\]{}"',;:=@]++@[^\s<>()\[\]{}"',;=@]++(?!@)"""
+    r"|(?<![\w@]|[\w@][.-])(?:[0-9]{4}(?:[\x20.-][0-9]{4}){3}(?![\w@])"
+    rf"|(?:\((?=[0-9]++\))|\+)?{_GROUP}(?:{_JOINT}{_GROUP})*+)"
+)
 #: What a newly found value of a kind must look like, without punctuation around it.
 _SHAPES = {
     "email": r"^[^@\s]+@[^@\s]+$", "ip": r"^[0-9]+([.:][0-9]+){3,}$",
-    "card": r"^[0-9][0-9./-]{10,}[0-9]$", "phone": r"^[(+]?[0-9][0-9()./-]{5,}[0-9]$",
+    "card": r"^[0-9](?:\x20*+[0-9()./-]){11,}+(?<=[0-9])$", "phone": r"^[(+]?[0-9](?:\x20*+[0-9()./-]){6,}+(?<=[0-9])$",
 }
 ROUNDS = 3
 #: A pattern counts if it introduces so many distinct seeds and has so high a score.
@@ -89,13 +97,17 @@ def find_spans(text: Column) -> Column:
         return F.when(needs.get(kind, F.lit(True)), valid).otherwise(empty)
 
     found = {kind: matches(kind) for kind in KINDS}
-    return F.struct(*[spans.alias(kind) for kind, spans in found.items()], _spans(text, _TOKEN).alias("tokens"))
+    return F.struct(*[spans.alias(kind) for kind, spans in found.items()], _spans(text, _CANDIDATE).alias("tokens"))
 
 
 def _context(text: Column, start: Column) -> Column:
-    """The two words before a place, in lower case with digits as 9; empty at the start of a text."""
+    """The two words before a place, in lower case with digits as 9; empty at the start of a text.
+
+    Punctuation between them and the place, such as an opening bracket, is left out.
+    """
     before = F.substring(text, F.greatest(start - 79, F.lit(1)), F.least(start, F.lit(80)))
-    return F.regexp_replace(F.lower(F.regexp_extract(before, r"(?<!\S)\S++\s++\S++\s*+$", 0)), "[0-9]+", "9")
+    words = F.regexp_replace(before, r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$", "")
+    return F.regexp_replace(F.lower(F.regexp_extract(words, r"(?<!\S)\S++\s++\S++$", 0)), "[0-9]+", "9")
 
 
 def _placed(text: Column, spans: Column, place: int) -> Column:
@@ -196,8 +208,8 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
             lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])),
         ),
         lambda t: F.struct(
-            (t["start"] + F.length(F.regexp_extract(t["value"], r"^[^\w(+]*", 0))).alias("start"),
-            F.regexp_replace(t["value"], r"^[^\w(+]+|[^\w)]+$", "").alias("value"), _context(F.col("text"), t["start"]).alias("context"),
+            t["start"].alias("start"), F.regexp_replace(t["value"], r"[^\w)]+$", "").alias("value"),
+            _context(F.col("text"), t["start"]).alias("context"),
         ),
     )
     rows = stage(

@@ -115,6 +115,25 @@ def test_found_values_teach_further_patterns(documents):
     assert all(rows[100 + k].spans == "card:22:38" for k in range(12))
 
 
+def test_learned_patterns_find_grouped_and_wrapped_values_whole(documents):
+    # All numbers and addresses are made up.
+    texts = {k: f"Paid by card {n}" for k, n in enumerate(numbers(7, 6, 0))}
+    texts |= {10 + k: f"Please call us: +49 30 123 45{k}0" for k in range(6)}
+    texts |= {20 + k: f"From: John <john{k}@mail.example> wrote" for k in range(6)}
+    wanted = {
+        30: ("Paid by card 4111 1111 1111 1112 12/27", "card", "4111 1111 1111 1112"),
+        31: ("Paid by card (4111.1111.1111.1112).", "card", "4111.1111.1111.1112"),
+        32: ("Please call us: (030) 123 4567. 5 people", "phone", "(030) 123 4567"),
+        33: ("Please call us 030-123 4567, or", "phone", "030-123 4567"),
+        34: ("From: John <john@localhost> wrote", "email", "john@localhost"),
+        35: ("From: John john@localhost.", "email", "john@localhost"),
+    }
+    rows = {r.doc_id: r for r in personal_data_report(documents(texts | {k: t for k, (t, _, _) in wanted.items()})).collect()}
+    for k, (text, kind, value) in wanted.items():
+        at = text.index(value)
+        assert rows[k].spans == f"{kind}:{at}:{at + len(value)}", text
+
+
 def test_winnowing_keeps_its_guarantee():
     rng = random.Random(3)
     text = lambda n: "".join(rng.choices("abcdefgh é", k=n))
