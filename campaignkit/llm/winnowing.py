@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 GRAM = 16
-WINDOW = 64
+WINDOW = 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -62,7 +62,7 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
 
 def written(hashes: np.ndarray, positions: np.ndarray) -> str:
     """A fingerprint as text: ``hash@position`` in hexadecimal, separated by blanks."""
-    return " ".join([f"{h:08x}@{p:x}" for h, p in zip(hashes.tolist(), positions.tolist())])
+    return ("%08x@%x " * len(hashes) % tuple(np.column_stack((hashes, positions)).ravel().tolist()))[:-1]
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
@@ -87,17 +87,21 @@ def compare_fingerprints(texts: DataFrame, others: list[str]) -> DataFrame:
     kept = [name for name in texts.columns if name != "text" and name not in others]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = functools.lru_cache(maxsize=4)(winnow)  # a text often returns in the next row
+        @functools.lru_cache(maxsize=4)  # a text often returns in the next row
+        def fingerprint(text: str) -> tuple[np.ndarray, str]:
+            hashes, positions = winnow(text)
+            return hashes, written(hashes, positions)
+
         for batch in batches:
             made: dict[str, list] = {"fingerprint": []}
             made |= {name: [] for other in others for name in (f"{other}_fingerprint", f"near_{other}")}
             for text, *rest in zip(*(batch.column(name) for name in ("text", *others))):
-                own = chosen(text.as_py() or "")
-                made["fingerprint"].append(written(*own))
+                own, own_written = fingerprint(text.as_py() or "")
+                made["fingerprint"].append(own_written)
                 for name, other in zip(others, rest):
-                    found = chosen(other.as_py() or "")
-                    made[f"{name}_fingerprint"].append(written(*found))
-                    made[f"near_{name}"].append(likeness(own[0], found[0]))
+                    found, found_written = fingerprint(other.as_py() or "")
+                    made[f"{name}_fingerprint"].append(found_written)
+                    made[f"near_{name}"].append(likeness(own, found))
             columns = {
                 name: pa.array(values, pa.float64() if name.startswith("near_") else pa.string())
                 for name, values in made.items()

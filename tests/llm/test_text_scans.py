@@ -143,6 +143,15 @@ def test_winnowing_keeps_its_guarantee():
         assert one & other
 
 
+def test_short_texts_stay_related_when_half_of_them_changes():
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    for size in range(80, 158):
+        half = text(size - size // 2)
+        one, other = (set(winnow(half + text(size // 2))[0].tolist()) for _ in "ab")
+        assert one & other
+
+
 def test_the_rightmost_smallest_hash_of_each_window_is_chosen():
     for text in ("abcab" * 40, "short", "a" * 200, "x" * 17):
         hashes = gram_hashes(text).tolist()
