@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit.llm.components import connected_components
@@ -54,14 +54,17 @@ def text_fingerprint(text: str, words_each: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fingerprint`` of every document (null text: empty)."""
+    """All columns but ``text``, and the signed 64-bit ``fingerprint`` of every document (null text: empty)."""
+    types = [(name, kind) for name, kind in docs.dtypes if name != "text"]
+    kept = [name for name, _ in types]
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = np.array([text_fingerprint(t.as_py() or "", words_each) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made.view(np.int64))], ["doc_id", "fingerprint"])
+            made = np.array([text_fingerprint(t.as_py() or "", words_each) for t in batch.column("text")], dtype=np.uint64)
+            columns = [batch.column(name) for name in kept]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(made.view(np.int64))], [*kept, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(fingerprint, "doc_id long, fingerprint long")
+    return docs.mapInArrow(fingerprint, ", ".join(f"{name} {kind}" for name, kind in [*types, ("fingerprint", "long")]))
 
 
 @functools.cache
@@ -176,6 +179,20 @@ def _links_by_key(most: int):
     return link
 
 
+def _grouped(printed: DataFrame, smallest: Column, most_bits_apart: int) -> DataFrame:
+    """``fingerprint``, the aggregate ``smallest`` of its rows, and the ``root`` that its group shares."""
+    distinct = stage(printed.groupBy("fingerprint").agg(smallest.alias("smallest")), "distinct_fingerprints")
+    keyed = distinct.select("fingerprint").mapInArrow(_key_rows, "key long, fingerprint long")
+    links = (
+        keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
+        .mapInArrow(_links_by_key(most_bits_apart), "a long, b long").distinct()
+    )
+    roots = connected_components(links)
+    return distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, words_each: int = SHINGLE_WORDS, most_bits_apart: int = MOST_BITS_APART
 ) -> DataFrame:
@@ -192,17 +209,9 @@ def near_duplicates(
     """
     if not 0 <= most_bits_apart <= MOST_BITS_APART:
         raise ValueError("the keys find fingerprints at most 3 bits apart")
-    printed = stage(fingerprints(docs, words_each), "fingerprints")
-    distinct = stage(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct_fingerprints")
-    keyed = distinct.select("fingerprint").mapInArrow(_key_rows, "key long, fingerprint long")
-    links = (
-        keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
-        .mapInArrow(_links_by_key(most_bits_apart), "a long, b long").distinct()
-    )
-    roots = connected_components(links)
-    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    printed = stage(fingerprints(texts, words_each), "fingerprints")
+    grouped = _grouped(printed, F.min("doc_id"), most_bits_apart)
     named = grouped.groupBy("root").agg(F.min("smallest").alias("component_id"))
     by_print = grouped.select("fingerprint", "root").join(named, "root").select("fingerprint", "component_id")
     return printed.join(by_print, "fingerprint").select(
@@ -211,16 +220,14 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
+    """One row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that repeat a kept id are reduced to one.  Rows without an id stay,
-    since no group can name them.
+    Rows are stored with a number of their own, so ids may repeat or be null.  A
+    row without an id is kept only if no row of its group has one.
     """
-    found = stage(near_duplicates(docs).select("doc_id", "component_id").where("doc_id is not null"), "groups")
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "documents")
+    texts = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text"))
+    printed = stage(fingerprints(texts), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = _grouped(printed, first, MOST_BITS_APART).groupBy("root").agg(F.min("smallest").alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")

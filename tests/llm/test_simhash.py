@@ -66,10 +66,16 @@ def test_rows_without_ids_and_empty_tables(documents):
     docs = documents([(None, "a b c"), (None, "a b c"), (3, "a b c"), (2, "a b c"), (None, "x y z w")])
     rows = near_duplicates(docs).collect()
     assert sorted((r.component_id or 0) for r in rows) == [0, 2, 2, 2, 2]
-    assert sorted((r.doc_id or 0) for r in drop_near_duplicates(docs).collect()) == [0, 0, 0, 2]
+    assert sorted((r.doc_id or 0) for r in drop_near_duplicates(docs).collect()) == [0, 2]
     assert near_duplicates(documents([])).count() == 0 == drop_near_duplicates(documents([])).count()
 
 
+def test_repeated_ids_lose_no_unrelated_text(documents):
+    docs = documents([(5, "one two three four"), (5, "five six seven eight"), (3, "five six seven eight")])
+    kept = sorted((r.doc_id, r.text) for r in drop_near_duplicates(docs).collect())
+    assert kept == [(3, "five six seven eight"), (5, "one two three four")]
+
+
 def test_spanning_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(6)
     prints = np.unique(np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 24, (400, 2), dtype=np.uint64), axis=1))
