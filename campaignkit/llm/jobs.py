@@ -11,7 +11,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignkit.llm import language, neighbours, packing, personal_data, pieces, secret_scan, sharding, simhash
+from campaignkit.llm import (
+    language,
+    main_text,
+    neighbours,
+    packing,
+    personal_data,
+    pieces,
+    secret_scan,
+    sharding,
+    simhash,
+    token_alignment,
+)
 
 
 def vocabulary(name: str) -> str:
@@ -61,3 +72,14 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(_documents(spark, folder))
+
+
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document."""
+    return token_alignment.align_tokenizers(
+        _documents(spark, folder), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
