@@ -35,13 +35,34 @@ def text_parts(text: Column) -> Column:
     return F.array(part).cast(PARTS_TYPE)
 
 
-def _flatten(part: Column) -> Column:
-    marks = F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
+def _placeholder(part: Column) -> Column:
+    marks = F.when(F.lit(False), F.lit(""))
     for kind in TOKENS_PER_UNIT:
         marks = marks.when(part["kind"] == kind, F.lit(f"<|{kind}|>"))
     return marks.otherwise(F.lit("<|attachment|>"))
 
 
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["kind"] == "text", F.lit(False))
+
+
+def _flatten(parts: Column) -> Column:
+    """Texts and placeholders in order.
+
+    Texts that follow each other are joined before they are escaped, so that no
+    control string can come from the end of one and the start of the next.
+    """
+
+    def visit(seen: Column, part: Column) -> Column:
+        closed = F.concat(seen["written"], escape(seen["text"]), _placeholder(part))
+        return F.struct(
+            F.when(_is_text(part), seen["written"]).otherwise(closed).alias("written"),
+            F.when(_is_text(part), F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("text"))
+
+    nothing = F.struct(F.lit("").alias("written"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen["written"], escape(seen["text"])))
+
+
 def _tokens(part: Column) -> Column:
     rate = F.lit(0)
     for kind, tokens in TOKENS_PER_UNIT.items():
@@ -67,11 +88,11 @@ def format_turns(turns: DataFrame) -> DataFrame:
     role = F.regexp_replace(F.regexp_replace(F.coalesce("role", F.lit("")), "%", "%25"), "\n", "%0A")
     head = F.concat(F.lit(TURN_START), escape(role), F.lit("\n"))
     parts = F.coalesce("parts", F.array().cast(PARTS_TYPE))
-    attached = F.filter(parts, lambda p: ~F.coalesce(p["kind"] == "text", F.lit(False)))
+    attached = F.filter(parts, lambda p: ~_is_text(p))
     learned = F.col("role") == LEARNED_ROLE
     written = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn",
-        head.alias("head"), F.array_join(F.transform(parts, _flatten), "").alias("content"), learned.alias("learned"),
+        head.alias("head"), _flatten(parts).alias("content"), learned.alias("learned"),
         F.transform(attached, lambda p: p["reference"]).alias("attachments"),
         F.aggregate(attached, F.lit(0).cast("long"), lambda n, p: n + _tokens(p)).alias("attachment_tokens"),
     ).withColumn("formatted", F.concat("head", "content", F.lit(f"{TURN_END}\n")))

@@ -159,21 +159,31 @@ def language_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told: those with a text that has a letter.
-
-    Without any usable label no language has a profile, and every text with a
-    letter stays.  The label ``und`` names no language, so nothing is learned from it.
+def settle_languages(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+    """``docs`` with a language each: a missing ``lang`` (null or ``und``) becomes the predicted one.
+
+    Documents go whose language can't be told: those without a text or a letter, and
+    those without a label whose prediction scores below ``least_score``.  A given label
+    stays.  Without any usable label no language has a profile; then every text with a
+    letter stays as it is.  Repeated rows are treated alike, other columns are kept, and
+    an empty table gives an empty result.
     """
     profiles = learn_profiles(docs.where(~held_out()).where(F.col("lang") != UNDETERMINED))
+    place = docs.columns.index("lang")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = RankOrderClassifier(profiles)
 
-        def stays(text: str | None) -> bool:
-            return classifier.predict(text)[0] != UNDETERMINED if profiles else len(ngram_counts(text)[0]) > 0
+        def settled(text: str | None, lang: str | None) -> tuple[bool, str | None]:
+            if not profiles:
+                return len(ngram_counts(text)[0]) > 0, lang
+            predicted, score = classifier.predict(text)
+            labelled = lang is not None and lang != UNDETERMINED
+            return predicted != UNDETERMINED and (labelled or score >= least_score), lang if labelled else predicted
 
         for batch in batches:
-            yield batch.filter(pa.array([stays(t.as_py()) for t in batch.column("text")], pa.bool_()))
+            found = [settled(text.as_py(), lang.as_py()) for text, lang in zip(batch.column("text"), batch.column("lang"))]
+            langs = pa.array([lang for _, lang in found], batch.schema.field("lang").type)
+            yield batch.set_column(place, "lang", langs).filter(pa.array([stays for stays, _ in found], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(settle, docs.schema)

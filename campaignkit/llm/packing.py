@@ -36,6 +36,7 @@ REMEMBERED_CHUNKS = 600_000
 #: A word cut off before ASCII punctuation, or else a whole blank-separated chunk.
 CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\t\n\r -@\[-`{-~]|\Z)|[^ \t\n\r]+")
 
+_CASED = "Hello Übung"
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 WORD = re.compile(r"[a-zß-öø-ÿ]+")
 #: Byte-level vocabularies write bytes without a printable Latin-1 character from U+0100 on.
@@ -52,15 +53,24 @@ class ChunkEncoder:
 
     The vocabulary ignores case, drops white space, and joins nothing across
     white space or from a word into the punctuation after it, so the ids of a
-    text are the ids of its chunks in order.
+    text are the ids of its chunks in order.  Raises ``ValueError`` for a vocabulary
+    that isn't so.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        for text, same in ((_CASED, _CASED.lower()), (f"{_CASED}  .\n{_CASED}", f"{_CASED} . {_CASED}")):
+            if self._ids(text) != self._ids(same):
+                raise ValueError("this vocabulary tells case or white space apart, so chunks can't be looked up")
+        if self._ids(f"{_CASED} x{_CASED}.") != self._ids(_CASED) + self._ids(f"x{_CASED}") + self._ids("."):
+            raise ValueError("this vocabulary joins tokens across words")
         self.known: dict[str, bytes] = {"": b""}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     @staticmethod
     def _chunks(text: str) -> list[str]:
         if "<|" in text:  # may hold a special token, which is one chunk and keeps its case

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from campaignkit.llm.packing import ChunkEncoder, non_negative_least_squares, pack_documents, plan_sequences
@@ -24,6 +25,11 @@ def test_chunks_give_the_tokenizers_ids(vocabulary):
         assert np.frombuffer(ids, np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:50])
 
 
+def test_vocabularies_that_tell_case_apart_are_refused(vocabulary):
+    with pytest.raises(ValueError, match="case"):
+        ChunkEncoder(vocabulary("byte_bpe_50k.json"))
+
+
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(documents, vocabulary):
     file, window = vocabulary("word_bpe_49k.json"), 256
     rng = random.Random(2)
