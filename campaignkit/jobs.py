@@ -8,10 +8,12 @@ campaign 2026-11-11, user ops.lead@example.com); variants change one thing.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import hashlib
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,17 +31,21 @@ from campaignkit.plans import (
     checks,
     facts,
     history,
+    listings,
+    lookalikes,
     lookups,
     merge,
     metrics,
+    pricing,
     report,
+    restock,
     runs,
     shops,
     summaries,
 )
 from campaignkit.sinks import read_deliveries, read_report, read_runs, write_deliveries, write_report, write_run
-from campaignkit.sources.staging import kept_folder, removing_stages, stage
-from campaignkit.sources.tables import VERSIONED_TABLES, Inputs
+from campaignkit.sources.staging import is_folder, kept_folder, removing_stages, stage
+from campaignkit.sources.tables import VERSIONED_TABLES, Inputs, contents_version
 from campaignkit.streaming import jobs as streams
 
 _log = logging.getLogger(__name__)
@@ -193,10 +199,35 @@ def repriced_items_report(spark: SparkSession, root: str) -> DataFrame:
         model_snapshots=inputs.model_snapshots.join(items, "item_id", "left_semi")), STANDARD_RUN)
 
 
-def campaign_report_scheduled(spark: SparkSession, root: str) -> DataFrame:
-    """The report dated by the wall clock: catalogue day, shop day and cut-off follow now()."""
+#: Run times of the published schedule, local: noon and shortly before midnight, then morning and noon.
+SCHEDULE = (dt.datetime(2026, 11, 4, 12, 0), dt.datetime(2026, 11, 4, 23, 45),
+            dt.datetime(2026, 11, 5, 9, 0), dt.datetime(2026, 11, 5, 12, 0))
+
+
+def run_scheduled_reports(spark: SparkSession, root: str, table_path: str,
+                          run_times: Sequence[dt.datetime] | None = None) -> DataFrame:
+    """Run the report for each local run time, keep each run's rows, and return those of these runs.
+
+    A run time stands for the wall clock: catalogue day, shop day and penalty cut-off
+    follow from it.  Without run times there is one run, dated by the wall clock.  The
+    same run again replaces its own rows only.  Order lines don't depend on the run
+    time, so all runs share one aggregation of them.
+    """
     now_local = dt.datetime.now(dt.timezone(dt.timedelta(hours=7))).replace(tzinfo=None)
-    return _report(spark, root, STANDARD_RUN.replace(as_of=now_local))
+    names = []
+    with removing_stages(spark):
+        inputs, parts = _parts(spark, root)
+        for as_of in [now_local] if run_times is None else run_times:
+            names.append(f"{as_of:%Y-%m-%dT%H.%M}")
+            rows = report.campaign_report(parts.inputs, STANDARD_RUN.replace(as_of=as_of), cells=parts.cells)
+            write_run(rows, table_path, names[-1])
+    kept = read_runs(spark, table_path).where(F.col("run").isin(names))
+    return kept.select(F.translate("run", "T.", " :").alias("run_time"), *report.report_table_schema().fieldNames())
+
+
+def campaign_report_scheduled(spark: SparkSession, root: str) -> DataFrame:
+    """The report of every run of the published schedule."""
+    return run_scheduled_reports(spark, root, kept_folder(spark, root, "scheduled_reports"), SCHEDULE)
 
 
 def campaign_report_table(spark: SparkSession, root: str, table_path: str,
@@ -210,7 +241,8 @@ def campaign_report_table(spark: SparkSession, root: str, table_path: str,
 def campaign_report_all_campaigns_table(spark: SparkSession, root: str, table_path: str,
                                         params: ReportParams = STANDARD_RUN) -> tuple[DataFrame, list]:
     """Write one report partition per campaign date; return the table and rejected dates."""
-    rejected = report.write_all_campaigns(Inputs.load(spark, root), params, table_path)
+    version = contents_version(spark, root)
+    rejected = report.write_all_campaigns(Inputs.load(spark, root), params, table_path, version)
     return read_report(spark, table_path), rejected
 
 
@@ -428,6 +460,55 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.items_bought_together(Inputs.load(spark, root).order_items)
 
 
+def sales_under_penalty(spark: SparkSession, root: str) -> DataFrame:
+    """Each penalised shop's share of orders on days under penalty and on other days."""
+    inputs = Inputs.load(spark, root)
+    return shops.sales_under_penalty(inputs.order_items, inputs.shop_penalties)
+
+
+def order_lines_as_listed(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with the catalogue price and shop standing of its day."""
+    inputs = Inputs.load(spark, root)
+    return listings.order_lines_as_listed(inputs.order_items, inputs.model_snapshots, inputs.shop_snapshots)
+
+
+def _all_days(calendar_day: dt.date) -> lookups.Calendar:
+    """A calendar whose window holds every day and excludes none."""
+    return lookups.Calendar(calendar_day, dt.date(1970, 1, 1), dt.date(9999, 12, 30), "", None, None, None)
+
+
+def price_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each model's offer price moved to a new lasting level, over all order lines."""
+    parts = _parts(spark, root, stage_cells=False)[1]
+    parts.calendar = _all_days(STANDARD_RUN.campaign_date)
+    return pricing.price_level_shifts(campaign.daily_lowest_offer(parts.facts))
+
+
+def campaign_result_review(spark: SparkSession, root: str, campaign_date: dt.date = dt.date(2026, 10, 10)) -> DataFrame:
+    """Offers and orders of a past campaign day beside its look-back window."""
+    params = STANDARD_RUN.replace(campaign_date=campaign_date)
+    lookback = _parts(spark, root, params)[1]
+    day = report.ReportParts(lookback.inputs, params)
+    if (calendar := lookback.calendar) is not None:
+        day.calendar = dataclasses.replace(
+            calendar, window_start=campaign_date, window_end=campaign_date, exclude_pattern="", exclude_text=None, num_days=1)
+    else:
+        day.calendar = None  # no order line qualifies
+    return pricing.campaign_result_review(day.prices, day.totals, lookback.prices, lookback.totals,
+                                          calendar.num_days if calendar and calendar.num_days else 1)
+
+
+def restock_before_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """How many days the stock of each catalogue model will last at its expected sales."""
+    inputs, parts = _parts(spark, root)
+    return restock.restock_before_campaign(inputs.order_items, inputs.model_snapshots, STANDARD_RUN.catalogue_day, parts.calendar)
+
+
+def cheapest_lookalikes(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest look-alike of each listing in another shop."""
+    return lookalikes.cheapest_lookalikes(Inputs.load(spark, root).model_snapshots, STANDARD_RUN.catalogue_day)
+
+
 # Report roll-ups -------------------------------------------------------------
 
 def shop_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -507,9 +588,21 @@ def lookup_quarantine_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("table_name", "column_name", "raw_value", "bad_rows")
 
 
+def _order_line_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where a job keeps what it made of order lines.
+
+    A table of many files only gains files, so what was made of earlier ones stays valid.
+    A single file that changes was rewritten: it starts anew, in a folder of its own.
+    """
+    folder = kept_folder(spark, root, name)
+    if is_folder(spark, f"{root.rstrip('/')}/{streams.ORDER_LINES}"):
+        return folder
+    return f"{folder}/{contents_version(spark, root, ['order_items']).replace(':', '_')}"
+
+
 def order_lines_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge all order lines into a clean table (exact repeats removed) and read it back."""
-    path = kept_folder(spark, root, "clean_order_lines")
+    path = _order_line_folder(spark, root, "clean_order_lines")
     merge.merge_new_lines(Inputs.load(spark, root).order_items, path)
     return merge.read_clean_lines(spark, path)
 
@@ -582,14 +675,14 @@ def shop_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    folder = kept_folder(spark, root, "order_line_ingest")
+    folder = _order_line_folder(spark, root, "order_line_ingest")
     lines = streams.order_line_stream(spark, root)
     streams.ingest_order_lines(lines, f"{folder}/table", f"{folder}/checkpoint")
     return streams.read_ingested(spark, f"{folder}/table")
 
 
 def _stream_aggregate(spark: SparkSession, root: str, name: str, build, keys, columns) -> DataFrame:
-    folder = kept_folder(spark, root, name)
+    folder = _order_line_folder(spark, root, name)
     agg = build(streams.order_line_stream(spark, root))
     streams._aggregate_to_changelog(agg, f"{folder}/table", f"{folder}/checkpoint", name, keys)
     return streams.current_state(spark, f"{folder}/table", keys, columns)
@@ -611,20 +704,27 @@ def streaming_flash_sale_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_segment_performance(spark: SparkSession, root: str) -> DataFrame:
-    folder = kept_folder(spark, root, "segment_performance")
+    folder = _order_line_folder(spark, root, "segment_performance")
     streams.streaming_segment_performance(streams.order_line_stream(spark, root), Inputs.load(spark, root),
                                           STANDARD_RUN, f"{folder}/table", f"{folder}/checkpoint")
     return streams.current_state(spark, f"{folder}/table", ["item_id", "model_id"], streams.SEGMENT_COLUMNS)
 
 
 def streaming_campaign_report(spark: SparkSession, root: str) -> DataFrame:
-    folder = kept_folder(spark, root, "streaming_report")
+    folder = _order_line_folder(spark, root, "streaming_report")
     streams.streaming_campaign_report(streams.order_line_stream(spark, root), Inputs.load(spark, root),
                                       STANDARD_RUN, f"{folder}/cells", f"{folder}/report",
                                       f"{folder}/checkpoint")
     return read_report(spark, f"{folder}/report", STANDARD_RUN.campaign_date)
 
 
+def streaming_stock_depletion(spark: SparkSession, root: str) -> DataFrame:
+    """Models sold out since their last catalogue snapshot, kept current while order lines stream in."""
+    folder = _order_line_folder(spark, root, "stock_depletion")
+    streams.collect_distinct_lines(streams.order_line_stream(spark, root), f"{folder}/lines", f"{folder}/checkpoint")
+    return listings.depleted_stock(merge.read_clean_lines(spark, f"{folder}/lines"), Inputs.load(spark, root).model_snapshots)
+
+
 def report_access_by_user(spark: SparkSession, root: str) -> DataFrame:
     """Per staff user of the newest grants load: report rows and models they would see."""
     inputs, parts = _parts(spark, root)

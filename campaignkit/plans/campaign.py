@@ -7,10 +7,9 @@ the order lines, so they cost a model-grain aggregation, not another scan.
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -243,7 +242,7 @@ def shop_event_uplift(facts_with_text: DataFrame, event_calendar: DataFrame, cal
     are NULL; uplift is also NULL when the shop had no ordinary-day orders.
     The lines are aggregated once, by shop and day.
     """
-    measured = measured_days(calendar)
+    measured = measured_days(event_calendar.sparkSession, calendar)
     peak = calendar.peak_date if calendar is not None else None
     by_day = stage(
         facts_with_text.groupBy("shop_id", "is_sbd", "is_dday", text_date_part("create_datetime").alias("day"))
@@ -264,12 +263,11 @@ def shop_event_uplift(facts_with_text: DataFrame, event_calendar: DataFrame, cal
                        F.try_divide(event_orders, bau_daily).alias("uplift"))
 
 
-def measured_days(calendar: Calendar | None) -> list[dt.date]:
-    """Days of the campaign window that are not excluded."""
+def measured_days(spark: SparkSession, calendar: Calendar | None) -> list[dt.date]:
+    """Days of the campaign window that are not excluded, by the test that order lines go through."""
     if calendar is None or calendar.window_start is None or calendar.window_end is None:
         return []
-    if calendar.exclude_pattern is None:
+    if calendar.window_start > calendar.window_end:
         return []
-    length = (calendar.window_end - calendar.window_start).days + 1
-    days = [calendar.window_start + dt.timedelta(days=k) for k in range(length)]
-    return [d for d in days if not calendar.exclude_pattern or not re.search(calendar.exclude_pattern, d.isoformat())]
+    days = F.sequence(F.lit(calendar.window_start), F.lit(calendar.window_end))
+    return spark.range(1).select(F.filter(days, lambda d: exclusion_test(d, calendar, exact_dates=False))).first()[0]

@@ -223,12 +223,13 @@ def campaign_dates(inputs: Inputs) -> tuple[list, list]:
     return accepted, rejected
 
 
-def write_all_campaigns(inputs: Inputs, params: ReportParams, table_path: str) -> list:
+def write_all_campaigns(inputs: Inputs, params: ReportParams, table_path: str, inputs_version: str = "") -> list:
     """Write one report partition per accepted campaign date; return the rejected dates.
 
-    A ledger beside the table notes with which parameters each partition was
-    written.  A rerun writes those that are missing or had other parameters, so
-    after a stop it completes the rest, and the next day it refreshes all.
+    A ledger beside the table notes with which parameters and which version of the
+    inputs each partition was written.  A rerun writes those that are missing or differ
+    in either.  So after a stop it completes the rest, changed inputs refresh all, and
+    otherwise it writes nothing.
     """
     from campaignkit.sinks import last_written, note_written, write_report
 
@@ -237,8 +238,9 @@ def write_all_campaigns(inputs: Inputs, params: ReportParams, table_path: str) -
     done = last_written(spark, table_path)
     for day in accepted:
         own = params.replace(campaign_date=day)
-        if done.get(day) != repr(own):
+        made_from = f"{own!r} {inputs_version}"
+        if done.get(day) != made_from:
             with removing_stages(spark):
                 write_report(campaign_report(inputs, own), table_path, day)
-            note_written(spark, table_path, day, repr(own))
+            note_written(spark, table_path, day, made_from)
     return rejected

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignkit.functions.columns import digits_key, iso_date
+from campaignkit.functions.columns import digits_key, iso_date, local_date
 from campaignkit.operators.relational import mark
+from campaignkit.operators.temporal import blocks_around, day_blocks, mark_days_in_periods, merged_periods
+from campaignkit.sources.staging import stage
 from campaignkit.sources.tables import snapshot_on
 
 
@@ -78,3 +81,49 @@ def penalized_shops(shop_penalties: DataFrame, today: dt.date, cutoff_day: dt.da
     return (range_penalties(shop_penalties, today)
             .unionByName(single_day_penalties(shop_penalties, cutoff_day))
             .distinct())
+
+
+def sales_under_penalty(order_items: DataFrame, shop_penalties: DataFrame) -> DataFrame:
+    """Per shop with a penalty period: its share of all orders on days under penalty and on its other days.
+
+    Shares compare the shop with all shops on the same days, so that busy days don't
+    distort them.  Periods count from the first to the last day with an order line; both
+    bounds count, in either order, and overlapping periods count once.
+    """
+    by_day = stage(order_items.groupBy("shop_id", local_date("create_timestamp").alias("day")).agg(
+        F.sum("order_fraction").alias("orders"), F.sum("gmv_usd").alias("gmv_usd")), "shop_days")
+    first, last = by_day.agg(F.min("day"), F.max("day")).first()
+    start, end = iso_date("start_date"), iso_date("end_date")
+    periods = shop_penalties.select("shop_id", F.least(start, end).alias("start"), F.greatest(start, end).alias("end"))
+    periods = periods.where(start.isNotNull() & end.isNotNull())
+    shops = periods.select("shop_id").distinct()
+    inside = periods.select("shop_id", F.greatest("start", F.lit(first)).alias("start"), F.least("end", F.lit(last)).alias("end"))
+    inside = inside.where(F.col("start") <= F.col("end")) if first else inside.where(F.lit(False))
+    merged = stage(merged_periods(inside, "shop_id", "start", "end"), "penalty_periods")
+
+    # What lies between the periods of a shop, with a bound before the first and after the last day.
+    bounds = [shops.select("shop_id", *[F.date_add(F.lit(day), off).alias(c) for c in ("start", "end")])
+              for day, off in ((first, -1), (last, 1))] if first else []
+    bounded = functools.reduce(DataFrame.unionByName, bounds, merged)
+    gap = F.date_add(F.lag("end").over(Window.partitionBy("shop_id").orderBy("start")), 1)
+    gaps = bounded.select("shop_id", gap.alias("start"), F.date_sub("start", 1).alias("end")).where(F.col("start") <= F.col("end"))
+
+    of_blocks = by_day.groupBy("day").agg(F.sum("orders").alias("orders")).select(
+        F.explode(blocks_around(F.col("day"))).alias("block"), "orders").groupBy("block").agg(F.sum("orders").alias("orders"))
+
+    def all_orders(days: DataFrame, name: str) -> DataFrame:
+        """Orders of all shops within each shop's periods, added up from blocks of days."""
+        blocks = days.select("shop_id", F.explode(day_blocks(F.col("start"), F.col("end"))).alias("block"))
+        return blocks.join(of_blocks, "block").groupBy("shop_id").agg(F.sum("orders").alias(name))
+
+    marked = mark_days_in_periods(by_day.join(shops, "shop_id", "left_semi"), merged, "shop_id", "day", "start", "end", "penalised")
+    sums = marked.groupBy("shop_id").agg(*[
+        F.sum(F.when(F.col("penalised") == under, F.col(measure))).alias(f"{when}_{measure}")
+        for measure in ("orders", "gmv_usd") for when, under in (("penalty", True), ("other", False))])
+    covered = merged.groupBy("shop_id").agg(F.sum(F.datediff("end", "start") + 1).cast("bigint").alias("penalty_days"))
+    rows = functools.reduce(lambda left, right: left.join(right, "shop_id", "left"), (
+        covered, sums, all_orders(merged, "all_penalty"), all_orders(gaps, "all_other")), shops).na.fill(0)
+    return rows.select(
+        "shop_id", "penalty_days", "penalty_orders", "other_orders", "penalty_gmv_usd", "other_gmv_usd",
+        F.try_divide("penalty_orders", "all_penalty").alias("penalty_share"),
+        F.try_divide("other_orders", "all_other").alias("other_share"))

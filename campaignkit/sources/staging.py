@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 _stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or its warehouse folder if none is set."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -17,19 +17,15 @@ from campaignkit import schemas
 from campaignkit.functions.columns import is_flash, local_date, local_hour
 from campaignkit.params import ReportParams
 from campaignkit.plans import facts, lookups, metrics, report
+from campaignkit.plans.merge import merge_new_lines
 from campaignkit.sinks import read_report, write_report
-from campaignkit.sources.staging import removing_stages, stage
+from campaignkit.sources.staging import is_folder, removing_stages, stage
 from campaignkit.sources.tables import Inputs
 from campaignkit.streaming.changelog import changelog_writer, current_state, run_to_completion
 
 ORDER_LINES = "order_items.parquet"
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
-
-
 def order_line_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The order-line table in ``root`` as a stream of its files, oldest first.
 
@@ -40,7 +36,7 @@ def order_line_stream(spark: SparkSession, root: str, files_per_batch: int | Non
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     table = f"{root.rstrip('/')}/{ORDER_LINES}"
-    return reader.parquet(table) if _is_folder(spark, table) else reader.option("pathGlobFilter", ORDER_LINES).parquet(root)
+    return reader.parquet(table) if is_folder(spark, table) else reader.option("pathGlobFilter", ORDER_LINES).parquet(root)
 
 
 def _run(stream: DataFrame, checkpoint: str, name: str, **writer) -> None:
@@ -70,6 +66,17 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path)
 
 
+def collect_distinct_lines(lines: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Add every streamed line that the table lacks; repeated rows count once.
+
+    A micro-batch that is replayed after a stop finds its lines in the table and adds nothing.
+    """
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_new_lines(batch, table_path)
+
+    _run(lines, checkpoint, "distinct_lines", foreachBatch=merge)
+
+
 # Running aggregates ------------------------------------------------------------
 
 def _aggregate_to_changelog(agg: DataFrame, table_path: str, checkpoint: str, name: str, keys) -> None:
@@ -166,7 +173,7 @@ def streaming_campaign_report(lines: DataFrame, inputs: Inputs, params: ReportPa
 
 
 __all__ = [
-    "current_state", "flash_sale_monitor", "ingest_order_lines", "late_arrivals", "order_line_stream",
+    "collect_distinct_lines", "current_state", "flash_sale_monitor", "ingest_order_lines", "late_arrivals", "order_line_stream",
     "read_ingested", "read_report", "shop_daily_sales", "streaming_campaign_report",
     "streaming_segment_performance",
 ]

@@ -12,16 +12,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignkit.llm.jobs import vocabulary
-from campaignkit.llm.language import drop_undetermined
+from campaignkit.llm.language import settle_languages
 from campaignkit.llm.packing import pack_documents
 from campaignkit.llm.secret_scan import mask_secrets
 from campaignkit.llm.simhash import drop_near_duplicates
-from campaignkit.sources.staging import shared_folder
+from campaignkit.sources.staging import removing_stages, shared_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a text in any language."""
-    return drop_undetermined(docs)
+    """Drop documents without a text in any language, and name the language of those without a label."""
+    return settle_languages(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,10 +53,10 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     Results between stages go to the folder named by ``spark.checkpoint.dir``,
     or to the session's warehouse if that is unset.
     """
-    base = shared_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    place = f"{base.rstrip('/')}/corpus-pipeline/{uuid.uuid4().hex}"
+    place = f"{shared_folder(spark)}/corpus-pipeline/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{place}/{name}")
+        with removing_stages(spark):  # a stage's own intermediates go once its result is written
+            stage(spark, docs, folder).write.parquet(f"{place}/{name}")
         docs = spark.read.parquet(f"{place}/{name}")
     return docs
