@@ -10,10 +10,14 @@ vector near enough to matter would, with the wanted confidence, have been seen.
 A coarse kd-tree, fitted on a bounded sample, deals all rows into cells.  A
 query is first searched in its own cell.  The distances found there tell which
 other cells the stopping test leaves open, and only those are searched.
+
+A task holds a bounded number of rows and queries: a cell with more rows than that is
+searched in parts, and its queries come in blocks.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from statistics import NormalDist
@@ -28,33 +32,53 @@ from pyspark.sql import functions as F
 from campaignkit.sources.staging import stage
 
 NEAREST = 20
-PROJECTIONS = 12
-CONFIDENCE = 0.98
-#: Rows per cell, and rows the coarse tree is fitted on.
-CELL_ROWS = 20_000
+PROJECTIONS = 24
+CONFIDENCE = 0.9
+#: Rows wanted per cell, and cells at most: beyond them cells have several parts.
+CELL_ROWS = 10_000
+MOST_CELLS = 1_000
+#: Rows the coarse tree is fitted on.
 SAMPLE_ROWS = 20_000
-LEAF_ROWS = 256
+#: Rows and queries that one task holds at most, up to the evenness of a hash.
+PART_ROWS, BLOCK_QUERIES = 20_000, 5_000
+LEAF_ROWS = 512
 
 _FOUND = "query_id long, vec_id long, score double"
 
 
-class Cells(NamedTuple):
-    """Boxes in the projected space; every point lies in exactly one."""
+class Boxes(NamedTuple):
+    """Boxes in the projected space."""
 
     low: np.ndarray
     high: np.ndarray
 
-    def of(self, points: np.ndarray) -> np.ndarray:
-        inside = np.zeros(len(points), dtype=np.int64)
-        for cell, (low, high) in enumerate(zip(self.low, self.high)):
-            inside[((points >= low) & (points < high)).all(axis=1)] = cell
-        return inside
-
     def apart(self, point: np.ndarray) -> np.ndarray:
         """Squared distance from a point to each box."""
         return (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(axis=1)
 
 
+class Cells(NamedTuple):
+    """The leaves of a coarse kd-tree; every point lies in exactly one.
+
+    ``nodes`` has a row per node: the direction that is cut and the nodes below and above
+    the cut, or -1 and the leaf's number.
+    """
+
+    boxes: Boxes
+    nodes: np.ndarray
+    cuts: np.ndarray
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """Each point's cell, found by walking down the tree."""
+        at = np.zeros(len(points), dtype=np.int64)
+        inner = np.flatnonzero(self.nodes[at, 0] >= 0)
+        while len(inner):
+            axis, below, above = self.nodes[at[inner]].T
+            at[inner] = np.where(points[inner, axis] >= self.cuts[at[inner]], above, below)
+            inner = inner[self.nodes[at[inner], 0] >= 0]
+        return self.nodes[at, 1]
+
+
 def chi_square_quantile(probability: float, freedom: int) -> float:
     """By the cube-root approximation of Wilson and Hilferty."""
     spread = 2 / (9 * freedom)
@@ -62,26 +86,31 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
 
 
 def split_cells(points: np.ndarray, cells: int) -> Cells:
-    """Boxes with nearly equal numbers of ``points``, halved along their widest direction.
+    """Cells with nearly equal numbers of ``points``, halved along their widest direction.
 
     Equal points can't be parted, so a direction without spread is never cut.
     """
     free = np.full(points.shape[1], np.inf)
-    boxes = [(points, -free, free)]
-    done = []
-    while boxes and len(boxes) + len(done) < cells:
-        boxes.sort(key=lambda box: len(box[0]))
-        inside, low, high = boxes.pop()
+    nodes, cuts = [[-1, 0, 0]], [0.0]
+    waiting = [(-len(points), 0, points, -free, free)]
+    leaves = []
+    while waiting:
+        _, node, inside, low, high = heapq.heappop(waiting)
         axis = int(np.argmax(inside.var(axis=0))) if len(inside) > 1 else 0
         cut = float(np.median(inside[:, axis])) if len(inside) > 1 else 0.0
         right = inside[:, axis] >= cut
-        if right.all() or not right.any():
-            done.append((inside, low, high))
+        if len(waiting) + len(leaves) + 1 >= cells or right.all() or not right.any():
+            nodes[node] = [-1, len(leaves), 0]
+            leaves.append((low, high))
             continue
         left_high, right_low = high.copy(), low.copy()
         left_high[axis] = right_low[axis] = cut
-        boxes += [(inside[~right], low, left_high), (inside[right], right_low, high)]
-    return Cells(*(np.array(side) for side in list(zip(*(done + boxes)))[1:]))
+        nodes[node], cuts[node] = [axis, len(nodes), len(nodes) + 1], cut
+        for part, *box in ((inside[~right], low, left_high), (inside[right], right_low, high)):
+            heapq.heappush(waiting, (-len(part), len(nodes), part, *box))
+            nodes.append([-1, 0, 0])
+            cuts.append(0.0)
+    return Cells(Boxes(*map(np.array, zip(*leaves))), np.array(nodes), np.array(cuts))
 
 
 class ProjectedTree:
@@ -101,7 +130,8 @@ class ProjectedTree:
         rows = np.concatenate(order)
         self.ids, self.vectors, self.points = ids[rows], np.ascontiguousarray(vectors[rows]), points[rows]
         leaves = [self.points[a:b] for a, b in zip(self.bounds, self.bounds[1:])]
-        self.boxes = Cells(np.array([leaf.min(axis=0) for leaf in leaves]), np.array([leaf.max(axis=0) for leaf in leaves]))
+        self.boxes = Boxes(np.array([leaf.min(axis=0) for leaf in leaves]), np.array([leaf.max(axis=0) for leaf in leaves]))
+        self.squares = (self.points * self.points).sum(axis=1)
 
     def search(
         self, query_id: int, query: np.ndarray, point: np.ndarray, nearest: int, limit: float, far: float, reach: float
@@ -111,23 +141,26 @@ class ProjectedTree:
         ``far`` turns a score into the squared distance far - reach * score, and
         ``limit`` is the quantile that the projected squared distance may reach.
         """
-        ids, scores, radius = self.ids[:0], np.empty(0), np.inf
-        apart = self.boxes.apart(point)
+        ids, scores, radius, worst = self.ids[:0], np.empty(0), np.inf, -np.inf
+        apart, square = self.boxes.apart(point), point @ point
         for leaf in np.argsort(apart, kind="stable"):
             if apart[leaf] > limit * radius:
                 break
             part = slice(self.bounds[leaf], self.bounds[leaf + 1])
-            close = ((self.points[part] - point) ** 2).sum(axis=1) <= limit * radius
-            close &= self.ids[part] != query_id
-            if not close.any():
+            projected = self.squares[part] - 2 * (self.points[part] @ point) + square
+            close = self.bounds[leaf] + np.flatnonzero(projected <= limit * radius + 1e-9)
+            close = close[self.vectors[close] @ query >= worst - 1e-9]
+            close = close[self.ids[close] != query_id]
+            if not len(close):
                 continue
             # Summed row by row, so that equal vectors have equal scores.
-            ids = np.concatenate([ids, self.ids[part][close]])
-            scores = np.concatenate([scores, (self.vectors[part][close] * query).sum(axis=1)])
+            ids = np.concatenate([ids, self.ids[close]])
+            scores = np.concatenate([scores, (self.vectors[close] * query).sum(axis=1)])
             best = np.lexsort((ids, -scores))[:nearest]
             ids, scores = ids[best], scores[best]
             if len(ids) == nearest:
-                radius = max(0.0, far - reach * scores[-1]) + 1e-9
+                worst = scores[-1]
+                radius = max(0.0, far - reach * worst) + 1e-9
         return ids, scores
 
 
@@ -176,7 +209,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, nearest: int = NEAREST, con
 
     sampled = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1e6 * min(1.0, SAMPLE_ROWS / max(total, 1)))
     sample = np.array([row[0] for row in sampled.select("embedding").collect()] or np.ones((1, size)))
-    cells = split_cells(project(sample, False), max(1, math.ceil(total / CELL_ROWS)))
+    cells = split_cells(project(sample, False), min(MOST_CELLS, max(1, math.ceil(total / CELL_ROWS))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,34 +218,39 @@ def nearest_neighbours(vectors: DataFrame, is_query, nearest: int = NEAREST, con
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(inside)], ["vec_id", "embedding", "cell"])
 
     dealt = rows.mapInArrow(deal, "vec_id long, embedding array<double>, cell long")
-    # A cell that copies of one vector overfill is searched in several parts.
-    sizes = {row["cell"]: row["count"] for row in stage(dealt.select("cell"), "cells").groupBy("cell").count().collect()}
-    parts = [math.ceil(sizes.get(cell, 1) / (2 * CELL_ROWS)) for cell in range(len(cells.low))]
-    many = F.element_at(F.array(*map(F.lit, parts)), (F.col("cell") + 1).cast("int"))
-    data = stage(dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), many)), "dealt_vectors")
+    dealt = stage(dealt, "dealt_vectors")
+    # One row per cell: in how many parts it is searched.
+    parts = stage(dealt.groupBy("cell").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")), "cell_parts")
 
     def search(key: tuple, own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(own) and len(asked):
             own = own.drop_duplicates("vec_id")
-            base, queries = np.stack(own["embedding"]), np.stack(asked["embedding"])
+            base, queries = np.stack(own["embedding"]), np.stack(asked["query"])
             tree = ProjectedTree(own["vec_id"].to_numpy(), base, project(base, False))
-            for query_id, query, point in zip(asked["vec_id"], queries, project(queries, True)):
+            for query_id, query, point in zip(asked["query_id"], queries, project(queries, True)):
                 reach = 2 * math.sqrt(longest / (query * query).sum())
                 ids, scores = tree.search(query_id, query, point, nearest, limit, 2 * longest, reach)
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     def searched(asked: DataFrame) -> DataFrame:
-        """Results of ``asked`` (vec_id, embedding, cell), in every part of the cell."""
-        spread = asked.withColumn("part", F.explode(F.sequence(F.lit(0), many - 1)))
-        return data.groupBy("cell", "part").cogroup(spread.groupBy("cell", "part")).applyInPandas(search, _FOUND)
+        """Results of ``asked`` (vec_id, embedding, cell): each block of queries meets each part of its cell."""
+        blocks = asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
+        sizes = parts.join(blocks, "cell")
+        rows = dealt.join(sizes, "cell").select(
+            "vec_id", "embedding", "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        queries = asked.join(sizes, "cell").select(
+            F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.col("cell").alias("of_cell"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("of_part"),
+            F.pmod(F.xxhash64("vec_id", F.lit(1)), "blocks").cast("int").alias("of_block"))
+        return rows.groupBy("cell", "part", "block").cogroup(queries.groupBy("of_cell", "of_part", "of_block")).applyInPandas(search, _FOUND)
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
 
-    queries = data.where(is_query).select("vec_id", "embedding", "cell")
+    queries = dealt.where(is_query).select("vec_id", "embedding", "cell")
     near = stage(searched(queries), "near_home")
     reached = best(near).groupBy("query_id").agg(F.min("score").alias("worst"), F.count("*").alias("n"))
 
@@ -223,7 +261,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, nearest: int = NEAREST, con
                 query = np.array([embedding])
                 reach = 2 * math.sqrt(longest / (query * query).sum())
                 radius = max(0.0, 2 * longest - reach * worst) + 1e-9 if n == nearest else np.inf
-                for cell in np.flatnonzero(cells.apart(project(query, True)[0]) <= limit * radius).tolist():
+                for cell in np.flatnonzero(cells.boxes.apart(project(query, True)[0]) <= limit * radius).tolist():
                     if cell != home:
                         rows["vec_id"].append(query_id)
                         rows["embedding"].append(embedding)
@@ -233,7 +271,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, nearest: int = NEAREST, con
             )
 
     known = queries.join(reached.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
-    further = known.mapInArrow(open_cells, "vec_id long, embedding array<double>, cell long")
+    further = stage(known.mapInArrow(open_cells, "vec_id long, embedding array<double>, cell long"), "open_cells")
     return best(near.unionByName(searched(further))).select("query_id", "rank", "vec_id", "score")
 
 
