@@ -32,14 +32,15 @@ from campaignkit.llm.pieces import MARK
 from campaignkit.sources.staging import stage
 
 #: Distinct units whose ids a worker process remembers (about 0.3 KB each), and their greatest length.
-REMEMBERED_UNITS, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED_UNITS, REMEMBERED_LENGTH = 300_000, 64
 #: A block of documents closes after so many characters.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 4_000_000
 #: Documents aligned at a time.
-STEP = 128
+STEP = 64
 
 _SHIFT = 32
 _BLANK_AFTER_BLANK = re.compile(r"\s ")
+_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]{0,8})")
 _UNIT_START = re.compile(r"(?<=\S) ")
 
 
@@ -93,14 +94,22 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray, starts_a: np.ndarray, starts_b
     return closes_a, closes_b, of_a, of_b
 
 
-def byte_level_tokens(vocabulary: dict[str, int]) -> dict[int, bytes]:
-    """The bytes behind each entry of a byte-level vocabulary.
+def _byte_letters() -> str:
+    """How a byte-level vocabulary writes each byte.
 
-    Printable Latin-1 characters stand for their own byte; the other bytes, in
-    order, are written as the characters from U+0100 on.
+    Printable Latin-1 characters stand for themselves; the other bytes, in order, are
+    written as the characters from U+0100 on.
     """
     hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-    byte_of = {chr(b): b for b in range(256) if b not in hidden} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
+    return "".join(chr(0x100 + hidden.index(b)) if b in hidden else chr(b) for b in range(256))
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def byte_level_tokens(vocabulary: dict[str, int]) -> dict[int, bytes]:
+    """The bytes behind each entry of a byte-level vocabulary."""
+    byte_of = {letter: b for b, letter in enumerate(BYTE_LETTERS)}
     return {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if all(c in byte_of for c in token)}
 
 
@@ -128,6 +137,7 @@ class TextAligner:
             for i, piece in enumerate(pieces)))
         self.lone_mark = [self.b.piece_to_id(MARK)]
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.marks: dict[str, list[int]] = {"": []}
         self.size_a, self.size_b = max(self.bytes_a) + 1, max(self.bytes_b) + 1
         self.length_a = np.array([len(self.bytes_a.get(i, b"")) for i in range(self.size_a)])
         self.length_b = np.array([len(self.bytes_b.get(i, b"")) for i in range(self.size_b)])
@@ -144,12 +154,21 @@ class TextAligner:
             return [text[one + 1 : other] for one, other in zip(starts, starts[1:])]
         return text.split(" ")
 
+    def _ids_a(self, unit: str) -> list[int]:
+        """The byte-level ids of a blank and a unit; a word with marks behind it needs no further splitting."""
+        plain = _WORD_AND_MARKS.fullmatch(unit)
+        if not plain:
+            return self.a.encode(" " + unit, add_special_tokens=False).ids
+        word, marks = plain.groups()
+        if marks not in self.marks:
+            self.marks[marks] = [token.id for token in self.a.model.tokenize(marks)]
+        written = word if word.isascii() else "".join(map(BYTE_LETTERS.__getitem__, word.encode()))
+        return [token.id for token in self.a.model.tokenize(BYTE_LETTERS[32] + written)] + self.marks[marks]
+
     def _tokenize(self, units: list[str]) -> None:
-        encoded_a = self.a.encode_batch_fast([" " + unit for unit in units], add_special_tokens=False)
-        encoded_b = self.b.encode(units, num_threads=1)
         bytes_a, bytes_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
-        for unit, of_a, ids_b in zip(units, encoded_a, encoded_b):
-            ids_a, ids_b = of_a.ids, ids_b if unit else self.lone_mark
+        for unit, ids_b in zip(units, self.b.encode(units, num_threads=1)):
+            ids_a, ids_b = self._ids_a(unit), ids_b if unit else self.lone_mark
             whole = b" " + unit.encode()
             same = b"".join(map(bytes_a, ids_a)) == whole == b"".join(map(bytes_b, ids_b))
             self.known[unit] = (array("i", ids_a).tobytes(), array("i", ids_b).tobytes()) if same else None
