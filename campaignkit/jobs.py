@@ -509,6 +509,11 @@ def cheapest_lookalikes(spark: SparkSession, root: str) -> DataFrame:
     return lookalikes.cheapest_lookalikes(Inputs.load(spark, root).model_snapshots, STANDARD_RUN.catalogue_day)
 
 
+def item_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of three or more items that at least two orders hold."""
+    return baskets.item_bundles(Inputs.load(spark, root).order_items)
+
+
 # Report roll-ups -------------------------------------------------------------
 
 def shop_campaign_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -1,36 +1,119 @@
-"""Items that customers buy together."""
+"""Items that customers buy together: pairs, and sets of three or more."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit.sources.staging import stage
 
+#: Items of one order that a task pairs with all others of that order.
+BUCKET_ITEMS = 500
+
 
-def items_bought_together(order_items: DataFrame) -> DataFrame:
+def items_bought_together(order_items: DataFrame, bucket_items: int = BUCKET_ITEMS) -> DataFrame:
     """Pairs of items in one order, and how far they exceed chance (``lift``).
 
-    An order's items are gathered once, without repeats, and stored; orders have
-    few lines, so each yields few pairs.  Pairs are counted before they meet the
-    counts of their items.
+    Orders are joined with themselves, row by row.  An order with very many items is
+    dealt into buckets, so that several tasks share its pairs.  Pairs are counted before
+    they meet the counts of their items.
     """
-    lines = order_items.where(F.col("order_id").isNotNull())
-    baskets = stage(lines.groupBy("order_id").agg(F.array_sort(F.collect_set("item_id")).alias("items")), "baskets")
-    per_item = stage(
-        baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n")), "item_orders")
-
-    def later_items(item, place):
-        rest = F.slice("items", place + 2, F.size("items"))
-        return F.transform(rest, lambda other: F.struct(item.alias("item_a"), other.alias("item_b")))
-
-    pairs = (baskets.where(F.size("items") > 1)
-             .select(F.explode(F.flatten(F.transform("items", later_items))).alias("pair"))
-             .groupBy("pair.item_a", "pair.item_b").agg(F.count(F.lit(1)).alias("orders")))
-    a = per_item.select(F.col("item").alias("item_a"), F.col("n").alias("orders_a"))
-    b = per_item.select(F.col("item").alias("item_b"), F.col("n").alias("orders_b"))
-    total = baskets.select(F.count(F.lit(1))).scalar()
+    lines = stage(order_items.where(F.col("order_id").isNotNull()).select("order_id", "item_id").distinct(), "baskets")
+    per_item = stage(lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")), "item_orders")
+    total = lines.select(F.count_distinct("order_id")).scalar()
+
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1).select(
+        "order_id", F.ceil(F.col("size") / bucket_items).cast("int").alias("buckets"))
+    sized = lines.join(sizes, "order_id")
+    own = F.pmod(F.xxhash64("item_id"), "buckets").cast("int")
+    first = sized.select("order_id", F.col("item_id").alias("item_a"), own.alias("bucket"))
+    second = sized.select("order_id", F.col("item_id").alias("item_b"), F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+    pairs = (first.join(second, ["order_id", "bucket"]).where(F.col("item_a") < F.col("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders")))
+    a = per_item.select(F.col("item_id").alias("item_a"), F.col("n").alias("orders_a"))
+    b = per_item.select(F.col("item_id").alias("item_b"), F.col("n").alias("orders_b"))
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.join(a, "item_a").join(b, "item_b").select(
         "item_a", "item_b", "orders", "orders_a", "orders_b",
         (F.col("orders").cast("double") * total / expected).alias("lift"))
+
+
+def closed_sets(baskets: list[tuple[frozenset, int]], min_orders: int) -> Iterator[tuple[frozenset, list[int]]]:
+    """Sets of items that share at least ``min_orders`` orders and that no further item of all those orders could join.
+
+    ``baskets`` holds distinct sets of items with their numbers of orders.  Yields each set
+    once, with the places of its baskets.  A set grows by one item at a time and then takes
+    in all items that its remaining baskets have in common; growth that would take in an
+    earlier item is left out, because that set is reached from the earlier item.
+    """
+    holding: dict[int, set[int]] = {}
+    for place, (items, _) in enumerate(baskets):
+        for item in items:
+            holding.setdefault(item, set()).add(place)
+
+    def orders(places: set[int]) -> int:
+        return sum(baskets[place][1] for place in places)
+
+    order = sorted(item for item, places in holding.items() if orders(places) >= min_orders)
+    everything = set(range(len(baskets)))
+    if orders(everything) < min_orders:
+        return
+    common = frozenset.intersection(*(items for items, _ in baskets))
+    yield common, sorted(everything)
+    waiting = [(common, everything, 0)]
+    while waiting:
+        known, places, start = waiting.pop()
+        for k in range(start, len(order)):
+            if order[k] in known:
+                continue
+            fewer = places & holding[order[k]]
+            if orders(fewer) < min_orders:
+                continue
+            grown = frozenset.intersection(*(baskets[place][0] for place in fewer))
+            if any(item < order[k] for item in grown - known):
+                continue
+            yield grown, sorted(fewer)
+            waiting.append((grown, fewer, k + 1))
+
+
+def item_bundles(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Sets of three or more items bought together in at least ``min_orders`` orders.
+
+    A set is listed unless some further item is in all of its orders too.
+
+    Each order's items are sorted from the most frequent on.  A set belongs to its least
+    frequent item, whose task sees only what stands before that item.  So frequent items
+    have small tasks, and equal orders count as one row.  Sets found for different items
+    but in exactly the same orders are one bundle, the largest of them; a signature of the
+    orders tells.
+    """
+    lines = order_items.where(F.col("order_id").isNotNull()).select("order_id", "item_id").distinct()
+    frequent = lines.groupBy("item_id").agg((-F.count(F.lit(1))).alias("rank")).where(F.col("rank") <= -min_orders)
+    baskets = lines.join(frequent, "item_id").groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "item_id"))).getField("item_id").alias("items")).where(F.size("items") >= 3)
+    ends = baskets.select("order_id", "items", F.explode(F.sequence(F.lit(3), F.size("items"))).alias("end"))
+    before = ends.select("order_id", F.element_at("items", F.col("end")).alias("last"), F.slice("items", 1, F.col("end") - 1).alias("before"))
+    equal = before.groupBy("last", "before").agg(
+        F.count(F.lit(1)).alias("orders"), F.bit_xor(F.xxhash64("order_id")).alias("one"), F.bit_xor(F.xxhash64("order_id", F.lit(1))).alias("two"))
+    gathered = equal.groupBy("last").agg(F.sum("orders").alias("orders"), F.collect_list(F.struct("before", "orders", "one", "two")).alias("baskets"))
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[str, list] = {"items": [], "orders": [], "one": [], "two": []}
+            for last, rows in zip(*(column.to_pylist() for column in batch.columns)):
+                for items, places in closed_sets([(frozenset(row["before"]), row["orders"]) for row in rows], min_orders):
+                    if len(items) >= 2:
+                        one = two = 0
+                        for place in places:
+                            one, two = one ^ rows[place]["one"], two ^ rows[place]["two"]
+                        for name, value in zip(found, (sorted([*items, last]), sum(rows[place]["orders"] for place in places), one, two)):
+                            found[name].append(value)
+            yield pa.RecordBatch.from_pydict(found, pa.schema(
+                [("items", pa.list_(pa.int64())), ("orders", pa.int64()), ("one", pa.int64()), ("two", pa.int64())]))
+
+    sets = gathered.where(F.col("orders") >= min_orders).select("last", "baskets").mapInArrow(
+        mine, "items array<long>, orders long, one long, two long")
+    return sets.groupBy("orders", "one", "two").agg(F.max_by("items", F.size("items")).alias("items")).select("items", "orders")

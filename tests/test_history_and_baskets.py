@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
+from collections import Counter
 
 from campaignkit.plans import baskets, campaign, history
 from campaignkit.plans.lookups import Calendar
@@ -63,6 +66,41 @@ def test_items_bought_together(spark):
     assert rows == {(10, 20, 3, 4, 3): 1.0, (10, 30, 1, 4, 1): 1.0, (20, 30, 1, 3, 1): 4 / 3}
 
 
+def _baskets(spark, seed: int, orders: int, items: int):
+    """Made-up orders of up to 7 items, some repeated, and their lines."""
+    rng = random.Random(seed)
+    baskets = {n: set(rng.choices(range(items), k=rng.randint(1, 7))) for n in range(orders)}
+    baskets |= {orders + n: set(baskets[n]) for n in range(0, orders, 5)}
+    return baskets, table(spark, "order_items", [{"order_id": o, "item_id": i} for o, held in baskets.items() for i in [*held, min(held)]])
+
+
+def test_pairs_of_large_orders_are_shared_by_buckets(spark):
+    held, lines = _baskets(spark, 1, 40, 12)
+    counts = Counter(pair for items in held.values() for pair in itertools.combinations(sorted(items), 2))
+    for bucket_items in (1, 3, 500):
+        rows = baskets.items_bought_together(lines, bucket_items).collect()
+        assert len(rows) == len(counts) and all(counts[r["item_a"], r["item_b"]] == r["orders"] for r in rows)
+
+
+def test_bundles_equal_intersections_of_orders(spark):
+    for seed, min_orders in ((1, 2), (2, 3), (3, 2)):
+        held, lines = _baskets(spark, seed, 60, 9)
+        # A closed set is what the orders that hold it have in common, so intersections give all of them.
+        closed = {frozenset(items) for items in held.values()}
+        while len(more := closed | {a & b for a in closed for b in closed}) > len(closed):
+            closed = more
+        orders = {items: sum(items <= other for other in held.values()) for items in closed if len(items) >= 3}
+        rows = baskets.item_bundles(lines, min_orders).collect()
+        assert {frozenset(r["items"]): r["orders"] for r in rows} == {i: n for i, n in orders.items() if n >= min_orders}
+        assert len({tuple(r["items"]) for r in rows}) == len(rows) > 10 and all(r["items"] == sorted(r["items"]) for r in rows)
+
+
+def test_long_equal_orders_are_one_bundle(spark):
+    lines = table(spark, "order_items", [{"order_id": o, "item_id": i} for o in (1, 2) for i in range(60)] + [{"order_id": 3, "item_id": 1}])
+    assert [tuple(r) for r in baskets.item_bundles(lines).collect()] == [(list(range(60)), 2)]
+    assert baskets.item_bundles(lines.limit(0)).count() == 0
+
+
 def test_price_trend_over_overlapping_windows(spark):
     def october(day):
         return dt.date(2026, 10, day)
