@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from campaignkit import schemas
 from campaignkit.params import Corrections, ReportParams
 from campaignkit.plans import (
     access,
@@ -45,7 +46,7 @@ from campaignkit.plans import (
 )
 from campaignkit.sinks import read_deliveries, read_report, read_runs, write_deliveries, write_report, write_run
 from campaignkit.sources.staging import is_folder, kept_folder, removing_stages, stage
-from campaignkit.sources.tables import VERSIONED_TABLES, Inputs, contents_version
+from campaignkit.sources.tables import VERSIONED_TABLES, Inputs, contents_version, table_files
 from campaignkit.streaming import jobs as streams
 
 _log = logging.getLogger(__name__)
@@ -612,22 +613,50 @@ def order_lines_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge.read_clean_lines(spark, path)
 
 
-def _snapshot_days(snapshots: DataFrame) -> list[dt.date]:
-    return sorted(r[0] for r in snapshots.select("snapshot_date").distinct().collect())
-
-
-def _day_contents(snapshots: DataFrame) -> list[tuple[dt.date, str]]:
-    """Every snapshot day, in order, with its row count and a digest of its rows in any order."""
+def _row_sums(snapshots: DataFrame, *keys) -> DataFrame:
+    """Per ``keys`` the number of rows and a digest of them in any order."""
     # A hash passes over nulls and the bounds of arrays, so where nulls are is hashed too, and arrays as JSON.
     values = [F.to_json(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name) for f in snapshots.schema]
-    row = F.xxhash64(*values, *[F.col(c).isNull() for c in snapshots.columns])
-    days = snapshots.groupBy("snapshot_date").agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).collect()
-    return sorted((day, f"{rows}:{digest}") for day, rows, digest in days)
+    row = F.xxhash64(*values, *[F.col(c).isNull() for c in snapshots.columns]).cast("decimal(38,0)")
+    return snapshots.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest"))
+
+
+def _day_contents(sums: DataFrame) -> list[tuple[dt.date, str]]:
+    """Every snapshot day, in order, with its row count and digest."""
+    return sorted((day, f"{rows}:{digest}") for day, rows, digest in sums.collect())
+
 
+def _known_day_contents(spark: SparkSession, root: str, name: str, folder: str) -> list[tuple[dt.date, str]]:
+    """The same for a snapshot table of which only new or rewritten files are read.
 
-def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
+    What each file held per day is kept in ``folder``.  Files are told apart by name,
+    length and time, as Spark gives them names of their own.
+    """
+    keys = ["file", "length", "modified"]
+    files = table_files(spark, root, name).select(
+        "path", F.regexp_extract("path", "[^/]+$", 0).alias("file"), "length", F.col("modificationTime").alias("modified"))
+    ledger = f"{folder}/files"
+    schema = "file string, length long, modified timestamp, snapshot_date date, rows long, digest decimal(38,0)"
+    try:
+        known = spark.read.schema(schema).parquet(ledger)
+        new = [row["path"] for row in files.join(known, keys, "left_anti").select("path").collect()]
+    except AnalysisException:
+        new = None
+    if new is None or new:
+        table = f"{root.rstrip('/')}/{name}.parquet"
+        reader = spark.read.schema(schemas.INPUTS[name])
+        reader = reader.option("basePath", table) if is_folder(spark, table) else reader
+        own = [F.col(f"_metadata.file_{part}").alias(key) for part, key in zip(("name", "size", "modification_time"), keys)]
+        _row_sums(reader.parquet(*(new or [table])), *own, "snapshot_date").write.mode("append").parquet(ledger)
+    kept = spark.read.schema(schema).parquet(ledger).join(files.select(*keys), keys, "left_semi").distinct()
+    return _day_contents(kept.groupBy("snapshot_date").agg(F.sum("rows"), F.sum("digest")))
+
+
+def _kept_state(snapshots: DataFrame, folder: str, upsert, contents: list[tuple[dt.date, str]] | None = None) -> DataFrame:
     """The state table in ``folder`` as all rows of ``snapshots`` make it.
 
+    ``contents`` lists the days with digests of their rows; without it all rows are read.
+
     A ledger names the days, with their contents, that each stored version
     covers.  The longest version whose days all come first and are unchanged is
     carried on with the days after it.  So new days are applied alone, while rows
@@ -636,7 +665,8 @@ def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
     ledger when it is complete, so a stopped run leaves earlier ones intact.
     """
     spark = snapshots.sparkSession
-    contents = _day_contents(snapshots)
+    if contents is None:
+        contents = _day_contents(_row_sums(snapshots, "snapshot_date"))
     if not contents:
         return upsert(None, snapshots)
     try:
@@ -658,24 +688,28 @@ def _kept_state(snapshots: DataFrame, folder: str, upsert) -> DataFrame:
 
 def model_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
     """The kept model state table, brought up to date with all catalogue snapshots."""
-    snapshots = Inputs.load(spark, root).model_snapshots
-    return _kept_state(snapshots, kept_folder(spark, root, "model_state"), catalogue.upsert_model_day)
+    folder = kept_folder(spark, root, "model_state")
+    contents = _known_day_contents(spark, root, "model_snapshots", folder)
+    return _kept_state(Inputs.load(spark, root).model_snapshots, folder, catalogue.upsert_model_day, contents)
 
 
 def model_change_history(spark: SparkSession, root: str) -> DataFrame:
     """The kept history of price, rebate and status periods, brought up to date with all catalogue snapshots."""
-    snapshots = Inputs.load(spark, root).model_snapshots
+    folder = kept_folder(spark, root, "model_history")
+    contents = _known_day_contents(spark, root, "model_snapshots", folder)
 
     def add(kept: DataFrame | None, fresh: DataFrame) -> DataFrame:
-        return history.model_change_history(kept, fresh, _snapshot_days(snapshots))
+        return history.model_change_history(kept, fresh, [day for day, _ in contents])
 
-    return _kept_state(snapshots, kept_folder(spark, root, "model_history"), add)
+    return _kept_state(Inputs.load(spark, root).model_snapshots, folder, add, contents)
 
 
 def shop_current_state_upserted(spark: SparkSession, root: str) -> DataFrame:
     """The kept shop state table, brought up to date, with the newest tiers attached."""
     inputs = Inputs.load(spark, root)
-    state = _kept_state(inputs.shop_snapshots, kept_folder(spark, root, "shop_state"), catalogue.upsert_shop_day)
+    folder = kept_folder(spark, root, "shop_state")
+    contents = _known_day_contents(spark, root, "shop_snapshots", folder)
+    state = _kept_state(inputs.shop_snapshots, folder, catalogue.upsert_shop_day, contents)
     return catalogue.with_tiers(state, inputs.newest("seller_tiers"))
 
 

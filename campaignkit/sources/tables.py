@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,16 +26,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def contents_version(spark: SparkSession, root: str, names: Iterable[str] = tuple(schemas.INPUTS)) -> str:
-    """A text that changes whenever a file of the named tables is added, removed or rewritten.
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Path, length and modification time of a table's files; their contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{name}.parquet")
+    return files.select("path", "length", "modificationTime")
 
-    Only names, sizes and times of files are read, by Spark tasks where there are many.
-    """
-    files = None
-    for name in names:
-        listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                  .load(f"{root.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime"))
-        files = listed if files is None else files.unionByName(listed)
+
+def contents_version(spark: SparkSession, root: str, names: Iterable[str] = tuple(schemas.INPUTS)) -> str:
+    """A text that changes whenever a file of the named tables is added, removed or rewritten."""
+    files = functools.reduce(DataFrame.unionByName, (table_files(spark, root, name) for name in names))
     digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     return "{}:{}".format(*files.agg(F.count(F.lit(1)), F.coalesce(F.sum(digest), F.lit(0))).first())
 

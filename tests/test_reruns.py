@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import shutil
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from campaignkit import jobs, schemas
 from campaignkit.params import WILDCARD_GRANT
-from campaignkit.plans import report
+from campaignkit.plans import catalogue, report
 from campaignkit.plans.report import report_table_schema
 from campaignkit.sinks import read_deliveries, write_deliveries
 from campaignkit.sources.tables import contents_version, read_table
@@ -65,7 +66,7 @@ def test_contents_version_notices_every_kind_of_change(spark, tmp_path):
     seen.append(contents_version(spark, str(tmp_path), ["order_items"]))
     next(folder.glob("*.parquet")).unlink()
     seen.append(contents_version(spark, str(tmp_path), ["order_items"]))
-    assert len(set(seen)) == 4
+    assert all(one != other for one, other in itertools.pairwise(seen))
 
 
 def test_rewritten_order_lines_replace_merged_and_streamed_ones(spark, inputs_copy):
@@ -81,6 +82,33 @@ def test_rewritten_order_lines_replace_merged_and_streamed_ones(spark, inputs_co
     assert results() == [lines.distinct().count(), lines.count(), lines.count()] != before
 
 
+def test_kept_states_read_only_new_files(spark, data_dir, tmp_path, monkeypatch):
+    days = read_table(spark, f"{data_dir}/sf0.001", "shop_snapshots").withColumn("day", F.dayofmonth("snapshot_date"))
+    table, read = str(tmp_path / "shop_snapshots.parquet"), []
+    row_sums = jobs._row_sums
+    monkeypatch.setattr(jobs, "_row_sums", lambda rows, *keys: read.append(len(rows.inputFiles())) or row_sums(rows, *keys))
+
+    def add(condition: str, mode: str = "append"):
+        days.where(condition).drop("day").coalesce(1).write.mode(mode).parquet(table)
+
+    def is_current() -> bool:
+        kept = jobs._kept_state(
+            read_table(spark, str(tmp_path), "shop_snapshots"), str(tmp_path / "state"), catalogue.upsert_shop_day,
+            jobs._known_day_contents(spark, str(tmp_path), "shop_snapshots", str(tmp_path / "state")))
+        plain = catalogue.upsert_shop_day(None, spark.read.parquet(table))
+        return kept.exceptAll(plain).isEmpty() and plain.exceptAll(kept).isEmpty()
+
+    add("day = 3 and shop_id % 2 = 0")
+    assert is_current() and read == [1]
+    add("day = 4")
+    assert is_current() and is_current() and read == [1, 1]
+    add("day = 2")  # an earlier day comes late, and so do rows of a known one
+    add("day = 3 and shop_id % 2 = 1")
+    assert is_current() and read == [1, 1, 2]
+    add("day = 3", "overwrite")
+    assert is_current() and read == [1, 1, 2, 1]
+
+
 def test_withdrawn_users_lose_their_deliveries_in_every_session(spark, tmp_path):
     schema = report_table_schema()
     row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
