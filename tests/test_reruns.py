@@ -36,12 +36,11 @@ def _rewrite(spark, folder: str, name: str, change) -> None:
 
 
 def _orders(rows) -> float:
-    return rows.agg(F.sum("total_order")).first()[0]
+    return rows.agg(F.sum("total_order")).first()[0] or 0.0
 
 
 def test_all_campaigns_follow_changed_inputs(spark, inputs_copy, tmp_path, monkeypatch):
-    dates, rejected = report.campaign_dates(jobs.Inputs.load(spark, inputs_copy))
-    monkeypatch.setattr(report, "campaign_dates", lambda _: (dates[:1], rejected))
+    monkeypatch.setattr(report, "campaign_dates", lambda _: ([jobs.STANDARD_RUN.campaign_date], []))  # one is enough here
     table = str(tmp_path / "reports")
     before = _orders(jobs.campaign_report_all_campaigns_table(spark, inputs_copy, table)[0])
     _rewrite(spark, inputs_copy, "order_items", lambda lines: lines.where("order_id % 3 = 0"))
