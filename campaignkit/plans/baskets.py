@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +14,8 @@ from campaignkit.sources.staging import stage
 
 #: Items of one order that a task pairs with all others of that order.
 BUCKET_ITEMS = 500
+#: Different orders that one task searches for sets at a time.
+GROUP_BASKETS = 5_000
 
 
 def items_bought_together(order_items: DataFrame, bucket_items: int = BUCKET_ITEMS) -> DataFrame:
@@ -79,41 +83,63 @@ def closed_sets(baskets: list[tuple[frozenset, int]], min_orders: int) -> Iterat
             waiting.append((grown, fewer, k + 1))
 
 
-def item_bundles(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
-    """Sets of three or more items bought together in at least ``min_orders`` orders.
-
-    A set is listed unless some further item is in all of its orders too.
-
-    Each order's items are sorted from the most frequent on.  A set belongs to its least
-    frequent item, whose task sees only what stands before that item.  So frequent items
-    have small tasks, and equal orders count as one row.  Sets found for different items
-    but in exactly the same orders are one bundle, the largest of them; a signature of the
-    orders tells.
-    """
-    lines = order_items.where(F.col("order_id").isNotNull()).select("order_id", "item_id").distinct()
-    frequent = lines.groupBy("item_id").agg((-F.count(F.lit(1))).alias("rank")).where(F.col("rank") <= -min_orders)
-    baskets = lines.join(frequent, "item_id").groupBy("order_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "item_id"))).getField("item_id").alias("items")).where(F.size("items") >= 3)
-    ends = baskets.select("order_id", "items", F.explode(F.sequence(F.lit(3), F.size("items"))).alias("end"))
-    before = ends.select("order_id", F.element_at("items", F.col("end")).alias("last"), F.slice("items", 1, F.col("end") - 1).alias("before"))
-    equal = before.groupBy("last", "before").agg(
-        F.count(F.lit(1)).alias("orders"), F.bit_xor(F.xxhash64("order_id")).alias("one"), F.bit_xor(F.xxhash64("order_id", F.lit(1))).alias("two"))
-    gathered = equal.groupBy("last").agg(F.sum("orders").alias("orders"), F.collect_list(F.struct("before", "orders", "one", "two")).alias("baskets"))
-
+def _common_sets(gathered: DataFrame, min_orders: int) -> DataFrame:
+    """Sets of three or more items within each group of orders that share the items in ``shared``."""
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[str, list] = {"items": [], "orders": [], "one": [], "two": []}
-            for last, rows in zip(*(column.to_pylist() for column in batch.columns)):
+            for shared, rows in zip(*(column.to_pylist() for column in batch.columns)):
                 for items, places in closed_sets([(frozenset(row["before"]), row["orders"]) for row in rows], min_orders):
-                    if len(items) >= 2:
+                    if len(items) + len(shared) >= 3:
                         one = two = 0
                         for place in places:
                             one, two = one ^ rows[place]["one"], two ^ rows[place]["two"]
-                        for name, value in zip(found, (sorted([*items, last]), sum(rows[place]["orders"] for place in places), one, two)):
+                        for name, value in zip(found, (sorted([*items, *shared]), sum(rows[place]["orders"] for place in places), one, two)):
                             found[name].append(value)
             yield pa.RecordBatch.from_pydict(found, pa.schema(
                 [("items", pa.list_(pa.int64())), ("orders", pa.int64()), ("one", pa.int64()), ("two", pa.int64())]))
 
-    sets = gathered.where(F.col("orders") >= min_orders).select("last", "baskets").mapInArrow(
+    return gathered.where(F.col("orders") >= min_orders).select("shared", "baskets").mapInArrow(
         mine, "items array<long>, orders long, one long, two long")
+
+
+def item_bundles(order_items: DataFrame, min_orders: int = 2, group_baskets: int = GROUP_BASKETS) -> DataFrame:
+    """Sets of three or more items bought together in at least ``min_orders`` orders.
+
+    A set is listed unless some further item is in all of its orders too.
+
+    Each order's items are sorted from the most frequent on.  A set belongs to its least
+    frequent item, whose group holds only what stands before that item.  So frequent items
+    have small groups, and equal orders count as one row.  A group with more than
+    ``group_baskets`` different rows is split by the next item before, as often as it
+    takes, so no task gathers more.  Sets found in different groups but in exactly the same
+    orders are one bundle, the largest of them; a signature of the orders tells.
+    """
+    lines = order_items.where(F.col("order_id").isNotNull()).select("order_id", "item_id").distinct()
+    frequent = lines.groupBy("item_id").agg((-F.count(F.lit(1))).alias("rank")).where(F.col("rank") <= -min_orders)
+    baskets = lines.join(frequent, "item_id").groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "item_id"))).getField("item_id").alias("before")).where(F.size("before") >= 3)
+    groups = baskets.select(
+        F.array().cast("array<bigint>").alias("shared"), "before", F.lit(1).cast("bigint").alias("orders"),
+        F.xxhash64("order_id").alias("one"), F.xxhash64("order_id", F.lit(1)).alias("two"))
+    signature = [F.sum("orders").alias("orders"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two")]
+    found = []
+    for length in itertools.count(1):  # of the shared items
+        ends = groups.where(F.size("before") > 0).withColumn("end", F.explode(F.sequence(F.lit(1), F.size("before"))))
+        ends = ends.where(F.col("end") >= 4 - length)  # fewer items before can't make a set of three
+        groups = stage(ends.select(
+            F.array_prepend("shared", F.element_at("before", F.col("end"))).alias("shared"),
+            F.slice("before", F.lit(1), F.col("end") - 1).alias("before"), "orders", "one", "two",
+        ).groupBy("shared", "before").agg(*signature), "basket_groups")
+        large = stage(groups.groupBy("shared").agg(F.count(F.lit(1)).alias("rows"), *signature).where(
+            F.col("rows") > group_baskets), "large_groups")
+        gathered = groups.join(large, "shared", "left_anti").groupBy("shared").agg(
+            F.sum("orders").alias("orders"), F.collect_list(F.struct("before", "orders", "one", "two")).alias("baskets"))
+        found.append(_common_sets(gathered, min_orders))
+        if large.isEmpty():
+            break
+        if length >= 3:  # the shared items are a set themselves
+            found.append(large.where(F.col("orders") >= min_orders).select(F.array_sort("shared").alias("items"), "orders", "one", "two"))
+        groups = groups.join(large, "shared", "left_semi")
+    sets = functools.reduce(DataFrame.unionByName, found)
     return sets.groupBy("orders", "one", "two").agg(F.max_by("items", F.size("items")).alias("items")).select("items", "orders")

@@ -90,9 +90,10 @@ def test_bundles_equal_intersections_of_orders(spark):
         while len(more := closed | {a & b for a in closed for b in closed}) > len(closed):
             closed = more
         orders = {items: sum(items <= other for other in held.values()) for items in closed if len(items) >= 3}
-        rows = baskets.item_bundles(lines, min_orders).collect()
-        assert {frozenset(r["items"]): r["orders"] for r in rows} == {i: n for i, n in orders.items() if n >= min_orders}
-        assert len({tuple(r["items"]) for r in rows}) == len(rows) > 10 and all(r["items"] == sorted(r["items"]) for r in rows)
+        for group_baskets in (5_000, 2):  # small groups are split several times
+            rows = baskets.item_bundles(lines, min_orders, group_baskets).collect()
+            assert {frozenset(r["items"]): r["orders"] for r in rows} == {i: n for i, n in orders.items() if n >= min_orders}
+            assert len({tuple(r["items"]) for r in rows}) == len(rows) > 10 and all(r["items"] == sorted(r["items"]) for r in rows)
 
 
 def test_long_equal_orders_are_one_bundle(spark):
