@@ -298,6 +298,11 @@ def approx_heavy_models(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_heavy_models(Inputs.load(spark, root).order_items)
 
 
+def approx_models_sold_again(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, how many models were also sold the week before."""
+    return approx.approx_models_sold_again(stage(approx.daily_model_sketches(Inputs.load(spark, root).order_items), "model_sketches"))
+
+
 def approx_offer_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_offer_price_quantiles(_parts(spark, root, stage_cells=False)[1].facts)
 
@@ -467,6 +472,25 @@ def sales_under_penalty(spark: SparkSession, root: str) -> DataFrame:
     return shops.sales_under_penalty(inputs.order_items, inputs.shop_penalties)
 
 
+def penalties_at_once(spark: SparkSession, root: str) -> DataFrame:
+    """Per main category: the most of its shops under penalty on one day."""
+    inputs, parts = _parts(spark, root)
+    return shops.penalties_at_once(inputs.shop_penalties, parts.catalog.select("shop_id", "main_category"))
+
+
+def flash_sale_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Peak-day orders of each item sold in a flash sale against similar items sold without one."""
+    parts = _parts(spark, root)[1]
+    categories = parts.catalog.groupBy("item_id").agg(F.min("main_category").alias("main_category"))
+    return campaign.flash_sale_effect(parts.measures, categories)
+
+
+def spare_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Every grant of the newest load, and whether its user would lose rows without it."""
+    inputs, parts = _parts(spark, root)
+    return access.spare_grants(parts.catalog, inputs.newest("staff_grants"), parts.seller_types)
+
+
 def order_lines_as_listed(spark: SparkSession, root: str) -> DataFrame:
     """Every order line with the catalogue price and shop standing of its day."""
     inputs = Inputs.load(spark, root)

@@ -10,6 +10,7 @@ and are broadcast after a size check.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,3 +164,38 @@ def report_access_by_user(rows: DataFrame, all_grants: DataFrame, seller_types:
                    + F.when(is_wild, 0).otherwise(z("__x1") - z("__x2")))
     models = F.when(is_wild, models_all).otherwise(z("__m"))
     return out.select("email", report_rows.cast("bigint").alias("report_rows"), models.cast("bigint").alias("models"))
+
+
+def fewest_grants(opened: pd.DataFrame) -> pd.DataFrame:
+    """Mark one user's grants that together open all the user's rows.
+
+    ``opened`` has a row per grant and kind of row (``kind``, with its number of ``rows``)
+    that it opens.  Again and again the grant that opens most rows not yet open is needed,
+    ties going to the first name, until no grant opens more.
+    """
+    grants = {name: dict(zip(g["kind"], g["rows"])) for name, g in opened.sort_values("category").groupby("category", sort=True)}
+    needed, closed = set(), {kind for kinds in grants.values() for kind in kinds if pd.notna(kind)}
+    while closed:
+        best = max(grants, key=lambda name: sum(rows for kind, rows in grants[name].items() if kind in closed))
+        needed.add(best)
+        closed.difference_update(grants[best])
+    rows = [int(sum(n for kind, n in kinds.items() if pd.notna(kind))) for kinds in grants.values()]
+    return pd.DataFrame({"email": opened["email"].iloc[0], "category": list(grants), "rows": rows, "needed": [g in needed for g in grants]})
+
+
+def spare_grants(catalog: DataFrame, all_grants: DataFrame, seller_types: DataFrame) -> DataFrame:
+    """Every grant with the catalogue rows it opens, and whether its user needs it.
+
+    A user's needed grants open the same rows as all of the user's grants.  Rows that the
+    same grants would open are one kind; there are only as many kinds as combinations of
+    category and tiers, so a user's kinds fit into one task however large the catalogue is.
+    """
+    grants = all_grants.where(F.col("category").isNotNull() & F.col("email").isNotNull()).select("email", "category").distinct()
+    tiers = seller_types.groupBy("shop_id").agg(F.collect_set(tier_group("seller_tier_lv2")).alias("__tiers"))
+    pairs = catalog.groupBy("shop_id", "main_category").agg(F.count(F.lit(1)).alias("rows"))
+    openers = F.array_compact(F.concat(F.array(F.lit(WILDCARD_GRANT), F.col("main_category")),
+                                       F.coalesce("__tiers", F.array().cast("array<string>"))))
+    kinds = pairs.join(tiers, "shop_id", "left").groupBy(F.array_sort(F.array_distinct(openers)).alias("kind")).agg(F.sum("rows").alias("rows"))
+    opened = kinds.select(F.to_json("kind").alias("kind"), "rows", F.explode("kind").alias("category"))
+    return grants.join(opened, "category", "left").select("email", "category", "kind", "rows").groupBy("email").applyInPandas(
+        fewest_grants, "email string, category string, rows long, needed boolean")

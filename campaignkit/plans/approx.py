@@ -2,7 +2,8 @@
 
 * distinct orders per shop: HyperLogLog sketches;
 * offer price quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy models: a frequent-items sketch.
+* heavy models: a frequent-items sketch;
+* models sold again in the next week: theta sketches, which can be intersected.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignkit.functions.columns import offer_price
+from campaignkit.functions.columns import local_date, offer_price
 
 
 def approx_distinct_orders_by_shop(order_items: DataFrame) -> DataFrame:
@@ -53,3 +54,25 @@ def approx_heavy_models(order_items: DataFrame, report_share: float = 0.0045, tr
     rows = found.select("total", F.inline("heavy").alias("model_id", "lines"))
     return rows.where(F.col("lines") >= report_share * F.col("total")).select(
         "model_id", "lines", (F.col("lines") / F.col("total")).alias("share"))
+
+
+def daily_model_sketches(order_items: DataFrame, log_size: int = 16) -> DataFrame:
+    """One theta sketch per local order date of the models sold on it; sketches of any days can be merged."""
+    return order_items.groupBy(local_date("create_timestamp").alias("local_date")).agg(
+        F.theta_sketch_agg("model_id", log_size).alias("models"))
+
+
+def approx_models_sold_again(sketches: DataFrame, log_size: int = 16) -> DataFrame:
+    """Per week from Monday: models sold, those of them also sold the week before, and those of that week sold no more.
+
+    Takes the daily sketches, so order lines aren't read again.  With ``log_size`` 16 the
+    standard error is under 0.4% of the models of both weeks together, and counts up to
+    65,000 models are exact.
+    """
+    weeks = sketches.groupBy(F.trunc("local_date", "week").alias("week")).agg(F.theta_union_agg("models", log_size).alias("models"))
+    before = weeks.select(F.date_add("week", 7).alias("week"), F.col("models").alias("earlier"))
+    pairs = weeks.join(before, "week", "left")
+    return pairs.select(
+        "week", F.theta_sketch_estimate("models").alias("models"),
+        F.theta_sketch_estimate(F.theta_intersection("models", "earlier")).alias("sold_again"),
+        F.theta_sketch_estimate(F.theta_difference("earlier", "models")).alias("sold_no_more"))

@@ -7,6 +7,7 @@ the order lines, so they cost a model-grain aggregation, not another scan.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -271,3 +272,30 @@ def measured_days(spark: SparkSession, calendar: Calendar | None) -> list[dt.dat
         return []
     days = F.sequence(F.lit(calendar.window_start), F.lit(calendar.window_end))
     return spark.range(1).select(F.filter(days, lambda d: exclusion_test(d, calendar, exact_dates=False))).first()[0]
+
+
+def flash_sale_effect(measures: DataFrame, item_categories: DataFrame) -> DataFrame:
+    """Peak-day orders of each item sold in a flash sale against similar items sold without one.
+
+    Similar items share the main category and the band of ordinary-day orders; a band ends
+    where orders have doubled.  A promotion without a sale leaves no order line, so only
+    items that sold on the peak day are compared, on both sides.  ``item_categories`` has
+    one (item_id, main_category) row per item.  ``similar_items`` is 0, and ``effect``
+    NULL, for an item without a match.
+    """
+    def total(*columns: str) -> Column:
+        return functools.reduce(Column.__add__, [F.coalesce(F.sum(c), F.lit(0.0)) for c in columns])
+
+    items = measures.groupBy("item_id").agg(
+        total("dday_cfs_order").alias("flash_orders"), total("dday_cfs_order", "dday_non_cfs_order").alias("peak_orders"),
+        total("bau_cfs_order", "bau_non_cfs_order").alias("ordinary_orders")).where(F.col("peak_orders") > 0)
+    # Shares of an order are rounded, so sums miss whole numbers by a little.
+    banded = items.join(item_categories, "item_id", "left").withColumn(
+        "band", F.floor(F.log2(F.round("ordinary_orders", 3) + 1)))
+    banded = stage(banded, "peak_items")
+    similar = banded.where(F.col("flash_orders") == 0).groupBy(F.col("main_category").alias("__category"), F.col("band").alias("__band")).agg(
+        F.count(F.lit(1)).alias("similar_items"), F.avg("peak_orders").alias("similar_peak_orders"))
+    same = banded["main_category"].eqNullSafe(similar["__category"]) & (banded["band"] == similar["__band"])
+    return banded.where(F.col("flash_orders") > 0).join(similar, same, "left").select(
+        "item_id", "main_category", "ordinary_orders", "peak_orders", F.coalesce("similar_items", F.lit(0)).alias("similar_items"),
+        "similar_peak_orders", (F.col("peak_orders") - F.col("similar_peak_orders")).alias("effect"))

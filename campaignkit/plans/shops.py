@@ -127,3 +127,26 @@ def sales_under_penalty(order_items: DataFrame, shop_penalties: DataFrame) -> Da
         "shop_id", "penalty_days", "penalty_orders", "other_orders", "penalty_gmv_usd", "other_gmv_usd",
         F.try_divide("penalty_orders", "all_penalty").alias("penalty_share"),
         F.try_divide("other_orders", "all_other").alias("other_share"))
+
+
+def penalties_at_once(shop_penalties: DataFrame, shop_categories: DataFrame) -> DataFrame:
+    """Per main category: the most of its shops under penalty on one day, and the first days with that many.
+
+    ``shop_categories`` are (shop_id, main_category) pairs; a shop counts in each of its
+    categories.  Only days on which the number changes are added up, so long periods cost
+    no more than short ones, and a category never has more rows than there are days.
+    """
+    start, end = iso_date("start_date"), iso_date("end_date")
+    periods = shop_penalties.where(start.isNotNull() & end.isNotNull()).select(
+        "shop_id", F.least(start, end).alias("start"), F.greatest(start, end).alias("end"))
+    of_category = merged_periods(periods, "shop_id", "start", "end").join(shop_categories.distinct(), "shop_id")
+    change = F.explode(F.array(
+        F.struct(F.col("start").alias("from_day"), F.lit(1).alias("more")),
+        F.struct(F.date_add("end", 1).alias("from_day"), F.lit(-1).alias("more"))))
+    changes = of_category.select("main_category", change.alias("c")).groupBy("main_category", "c.from_day").agg(
+        F.sum("c.more").alias("more")).where(F.col("more") != 0)
+    by_day = Window.partitionBy("main_category").orderBy("from_day")
+    levels = changes.select("main_category", "from_day", F.sum("more").over(by_day).alias("shops"),
+                            F.date_sub(F.lead("from_day").over(by_day), 1).alias("to_day"))
+    most = F.max_by(F.struct("shops", "from_day", "to_day"), F.struct("shops", -F.unix_date("from_day")))
+    return levels.groupBy("main_category").agg(most.alias("most")).select("main_category", "most.*")

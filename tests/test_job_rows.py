@@ -58,6 +58,7 @@ def root(spark, tmp_path_factory):
             model | {"shop_id": 2, "item_id": 200, "model_id": 20, "kpi_categories": [["2:Books"]]},
             model | {"shop_id": 2, "item_id": 200, "model_id": 21, "item_status": 99, "model_status": 0},
             model | {"shop_id": 2, "item_id": 300, "model_id": 30, "snapshot_date": _nov(2)},
+            model | {"item_id": 100, "model_id": 10, "price": 8.0, "snapshot_date": _nov(2)},
         ],
         "shop_snapshots": [],
         "seller_tiers": [{"shop_id": 1, "tier_lv1": "LOCAL", "tier_lv2": "KA"}, {"shop_id": 2, "tier_lv1": "LOCAL", "tier_lv2": "MT-1"}],
@@ -80,6 +81,10 @@ def root(spark, tmp_path_factory):
     return folder
 
 
+#: Peak day, mid-month day (no sales), own event days, ordinary days.
+SEGMENTS = [(100, 10, 1.0, None, 2.0, None, 1, *[None] * 5, 1.0, 4.0, 3, None, 2.0, None, 6.0, 4),
+            (300, 30, *[None] * 13, None, 1.0, None, 6.0, 1)]
+
 EXPECTED = {
     # Order lines
     "daily_sales_by_local_date": [
@@ -106,6 +111,17 @@ EXPECTED = {
     "shop_event_day_sales": [(1, _oct(5), 1, 1.0, 4.0, 3), (2, _oct(6), 0, 0.0, 0.0, 0)],
     "top_models_by_peak_gmv": [("Toys", 1, 100, 10, 2.0)],
     "unsold_active_by_shop": [(1, 2, 1, 0.5), (2, 1, 1, 1.0)],
+    "flash_sale_effect": [(100, "Toys", 2.0, 1.0, 0, None, None)],
+    "penalties_at_once": [("Books", 1, _nov(2), _nov(4)), (None, 1, _nov(2), _nov(4))],
+    "spare_grants": [("medium@example.com", "MT", 2, True), ("ops.lead@example.com", "Overall Platform", 4, True),
+                     ("toys@example.com", "Toys", 2, True)],
+    "approx_models_sold_again": [(_oct(5), 1, None, None), (_oct(12), 2, 1, 0)],
+    # Catalogue and streams
+    "item_status_label_counts": [("normal", 3, 3, 3), (None, 1, 1, 0)],
+    "streaming_flash_sale_monitor": [(_oct(5), 12, 0, 1, 4.0), (_oct(10), 12, 1, 1, 2.0), (_oct(12), 12, 0, 4, 20.0),
+                                     (_oct(13), 12, 0, 1, 1.0), (_oct(14), 12, 0, 1, 6.0)],
+    "segment_performance": SEGMENTS,
+    "streaming_segment_performance": SEGMENTS,
     # Report roll-ups: model 30 is not in the catalogue, so not in the report
     "shop_campaign_summary": [(1, "KA", 2, 1.0, 1.0, 2.0, 4.0, 12.0), (2, "MT-1", 1, 0.0, 0.0, 0.0, 0.0, 0.0)],
     "category_campaign_summary": [("Books", 1, 1, 0.0, 0.0, 0.0), ("Toys", 1, 2, 2.0, 4.0, 12.0)],
@@ -122,3 +138,16 @@ def test_rows_worked_out_by_hand(spark, root, job):
     assert len(found) == len(EXPECTED[job]), found
     for row, expected in zip(found, EXPECTED[job]):
         assert row == tuple(pytest.approx(v) if isinstance(v, float) else v for v in expected)
+
+
+def test_repriced_items_come_with_all_their_report_values(spark, root):
+    repriced = [tuple(row) for row in jobs.repriced_items_report(spark, root).collect()]
+    assert repriced == [tuple(row) for row in jobs.campaign_report(spark, root).where("itemid = 100").collect()]
+    assert len(repriced) == 1
+
+
+def test_difference_to_the_run_of_the_day_before(spark, root):
+    """That run's catalogue day is 2 November: models 11 and 20 are new since, and model 10 has another price."""
+    rows = {row["modelid"]: (row["change"], row["changed_columns"]) for row in jobs.report_partition_diff(spark, root).collect()}
+    assert rows.pop(10)[0] == "changed"
+    assert rows == {11: ("added", []), 20: ("added", []), 30: ("removed", [])}

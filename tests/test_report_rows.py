@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from campaignkit import jobs, schemas
-from campaignkit.params import ReportParams
+from campaignkit.params import Corrections, ReportParams
 from campaignkit.plans import report
 from campaignkit.sources.tables import Inputs
 from tests.conftest import table
@@ -81,6 +81,25 @@ def test_item_filter_keeps_only_those_items(spark, root):
     assert set(_models(spark, root, item_ids=[101, 200])) == {11, 20}
 
 
+def test_shop_and_seller_type_filters_hold_for_the_whole_report(spark, root):
+    rows = _models(spark, root, shop_ids=[1], seller_types=["KA"])
+    assert rows == {model: row for model, row in _models(spark, root).items() if model in (10, 11)}
+    assert _models(spark, root, shop_ids=[1], seller_types=["MT-1"]) == {}
+
+
+def test_corrected_report_with_a_null_promotion_and_two_matching_grants(spark, root):
+    inputs = Inputs.load(spark, root)
+    inputs = inputs.replace(
+        excluded_promotions=table(spark, "excluded_promotions", [{"promotion_id": p, "ingestion_timestamp": LOAD} for p in ("77", None)]),
+        staff_grants=table(spark, "staff_grants", [
+            {"email": RUN.user_email, "category": c, "ingestion_timestamp": LOAD} for c in ("Overall Platform", "Toys")]))
+    found = {corrections: sorted((r["modelid"], r["total_order"]) for r in report.campaign_report(
+        inputs, RUN.replace(corrections=corrections)).collect()) for corrections in (Corrections(), Corrections.all())}
+    # The NULL leaves no order line, and the second grant repeats the toys.
+    assert found == {Corrections(): [(10, 0.0), (10, 0.0), (11, 0.0), (11, 0.0), (20, 0.0)],
+                     Corrections.all(): [(10, 2.0), (11, 0.0), (20, 0.0)]}
+
+
 def test_catalogue_jobs_never_read_order_lines(spark, root, monkeypatch):
     def fail(self):
         raise AssertionError("order lines were read")
