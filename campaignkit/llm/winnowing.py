@@ -80,11 +80,13 @@ def compare_fingerprints(texts: DataFrame, others: list[str]) -> DataFrame:
     """Fingerprints of ``text`` and of the text columns ``others``, and their likeness to the first.
 
     All texts are replaced by ``fingerprint`` and, for each other column ``c``,
-    ``c_fingerprint`` and ``near_c``; the remaining columns stay.  Null texts count
-    as empty and have an empty fingerprint; equal texts have equal ones.  Repeated
-    rows give repeated results, and an empty table gives an empty result.
+    ``c_fingerprint`` and ``near_c``; the remaining columns stay, unless a result has
+    their name.  Null texts count as empty and have an empty fingerprint; equal texts
+    have equal ones.  Repeated rows give repeated results, and an empty table gives an
+    empty result.
     """
-    kept = [name for name in texts.columns if name != "text" and name not in others]
+    replaced = {"text", "fingerprint", *others, *[name for c in others for name in (f"{c}_fingerprint", f"near_{c}")]}
+    kept = [name for name in texts.columns if name not in replaced]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @functools.lru_cache(maxsize=4)  # a text often returns in the next row

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from campaignkit.llm import chat_format
-from campaignkit.llm.language import language_report, settle_languages
+from campaignkit.llm.language import RankOrderClassifier, language_report, ngram_counts, settle_languages
 from campaignkit.llm.neighbours import nearest_neighbours
 from campaignkit.llm.sharding import cut_points, shard_documents, smallest_capacity
 from tests.llm.conftest import ODD_TEXTS
@@ -106,6 +108,24 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert len(rows) > 200 and sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97
 
 
+def test_the_nearest_profile_is_the_least_out_of_place():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdé xyz", k=rng.choice([0, 1, 5, 80, 400]))) for _ in range(60)]
+
+    def ranking(text: str, size: int) -> list[int]:
+        counts = dict(zip(*(column.tolist() for column in ngram_counts(text))))
+        return sorted(counts, key=lambda code: (-counts[code], code))[:size]
+
+    for size in (3, 30, 400):
+        profiles = {name: ranking("".join(rng.choices(letters, k=300)), size) for name, letters in (("b", "abc x"), ("a", "xyz é"), ("c", "q"))}
+        classifier = RankOrderClassifier(profiles, size)
+        for text in texts:
+            own = ranking(text, size)
+            apart = {name: sum(abs(profile.index(g) - k) if g in profile else size for k, g in enumerate(own)) for name, profile in profiles.items()}
+            best = min(apart, key=lambda name: (apart[name], name))
+            assert classifier.predict(text) == ((best, pytest.approx(1 - apart[best] / (size * len(own)))) if own else ("und", 0.0))
+
+
 def test_texts_without_letters_are_undetermined(spark):
     texts = [(k, "the cat and the dog", "en") for k in range(40)] + [(k, "der Hund und die Katze", "de") for k in range(40, 80)]
     texts += [(90, None, "en"), (91, "123 !? 🙂", None), (92, "", "en"), (93, "der die das", None), (None, "the", None)]

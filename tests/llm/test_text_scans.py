@@ -168,3 +168,10 @@ def test_equal_texts_have_equal_fingerprints(documents):
     assert all(r.fingerprint == r.copy_fingerprint and r.near_copy == 1.0 for r in rows.values())
     assert all(r.near_other == 0.0 for r in rows.values())
     assert rows[1].fingerprint == "" == rows[2].fingerprint and rows[14].fingerprint == rows[15].fingerprint
+
+
+def test_results_take_the_place_of_columns_with_their_names(spark):
+    texts = spark.createDataFrame([(1, "a" * 40, "b", "old", -1.0)], "doc_id long, text string, other string, fingerprint string, near_other double")
+    row = compare_fingerprints(texts, ["other"]).first()
+    assert row.asDict().keys() == {"doc_id", "fingerprint", "other_fingerprint", "near_other"}
+    assert row.fingerprint not in ("", "old") and row.near_other == 0.0
