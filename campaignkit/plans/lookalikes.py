@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignkit.sources.staging import stage
@@ -12,6 +13,8 @@ from campaignkit.sources.tables import snapshot_on
 
 #: Names look alike when they share at least 4 of 5 of the distinct words of both together.
 SHARED, OF = 4, 5
+#: A group of names is split by a further word when its names would meet more others than this on average.
+MOST_MET = 50
 
 
 def _named_listings(model_snapshots: DataFrame, day: dt.date) -> DataFrame:
@@ -24,30 +27,58 @@ def _named_listings(model_snapshots: DataFrame, day: dt.date) -> DataFrame:
     ).where(F.col("offer").isNotNull() & (F.size("words") > 0))
 
 
-def similar_names(names: DataFrame) -> DataFrame:
-    """All pairs (``a``, ``b``) of ``names`` (name, words) that look alike, in both directions, each with itself.
+def _possible_sizes(names: DataFrame) -> DataFrame:
+    """Each name once per pair of sizes in which it can have look-alikes, as the shorter and as the longer of two.
 
-    Words are ordered from the rarest on.  Two names that look alike must share one of
-    their first few words, so only those are joined, and only with names of a size that
-    can reach the threshold.  Every candidate is then compared in full.
+    ``needed`` is how many words two names of these sizes must share.
+    """
+    size = F.col("size")
+    up = F.transform(F.sequence(size, F.floor(size * OF / SHARED).cast("int")), lambda other: F.struct(
+        size.alias("shorter"), other.alias("longer"), F.lit(False).alias("is_longer")))
+    down = F.transform(F.sequence(F.ceil(size * SHARED / OF).cast("int"), size), lambda other: F.struct(
+        other.alias("shorter"), size.alias("longer"), F.lit(True).alias("is_longer")))
+    rows = names.select("name", "words", "size", F.explode(F.concat(up, down)).alias("sizes")).select("name", "words", "size", "sizes.*")
+    rows = rows.withColumn("needed", F.ceil((F.col("shorter") + F.col("longer")) * SHARED / (SHARED + OF)).cast("int"))
+    return rows.where((F.col("shorter") < F.col("longer")) | (F.col("needed") < size))  # equal names are one
+
+
+def candidates(names: DataFrame) -> DataFrame:
+    """Pairs of ``names`` (name, words from the rarest on, size) that may look alike, each pair once.
+
+    Names that share ``needed`` words have the first of these among their first few
+    words, the second among one more, and so on.  So names are grouped by the first word
+    that they may share.  Where names would meet too many others, their group is split by
+    the next word that they may share, until groups are small or share all needed words.
     """
+    group = ["shorter", "longer", "shared"]
+    rows = _possible_sizes(names).withColumns({"place": F.lit(0), "shared": F.lit("")})
+    found, count = [], 0
+    while not found or not rows.isEmpty():
+        count += 1
+        places = F.sequence(F.col("place") + 1, F.col("size") - F.col("needed") + count)
+        rows = rows.withColumn("place", F.explode(places)).withColumn(
+            "shared", F.concat("shared", F.lit(" "), F.element_at("words", F.col("place"))))
+        ones, others = F.count_if(~F.col("is_longer")), F.count_if("is_longer")
+        small = (F.first("needed") == count) | (ones * others <= MOST_MET * (ones + others))
+        groups = rows.groupBy(*group).agg(small.alias("small"), (ones * others > 0).alias("meet")).where("meet").drop("meet")
+        rows = stage(rows.join(groups, group), "names_by_shared_words")
+        ready, rows = rows.where("small"), rows.where(~F.col("small")).drop("small")
+        a = ready.where(~F.col("is_longer")).select(*group, "needed", F.col("name").alias("a"), F.col("words").alias("words_a"))
+        b = ready.where("is_longer").select(*group, F.col("name").alias("b"), F.col("words").alias("words_b"))
+        pairs = a.join(b, group).where((F.col("shorter") < F.col("longer")) | (F.col("a") < F.col("b")))
+        pairs = pairs.withColumn("common", F.array_intersect("words_a", "words_b"))
+        first = F.concat(F.lit(" "), F.array_join(F.slice("common", 1, count), " "))  # a pair meets in other groups, too
+        found.append(pairs.where(first == F.col("shared")).select("a", "b", "needed", F.size("common").alias("common")))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def similar_names(names: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``) of ``names`` (name, words) that look alike, in both directions, each with itself."""
     frequency = names.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     ordered = names.select("name", F.explode("words").alias("word")).join(frequency, "word").groupBy("name").agg(
         F.array_sort(F.collect_list(F.struct("n", "word"))).getField("word").alias("words")).withColumn("size", F.size("words"))
-    ordered = stage(ordered, "ordered_names")
-
-    def needed(size: Column) -> Column:
-        return F.ceil(size * SHARED / OF).cast("int")
-
-    first_words = F.slice("words", 1, F.col("size") - needed(F.col("size")) + 1)
-    each = ordered.select("name", "words", "size", F.explode(first_words).alias("word"))
-    shorter = each.select(F.col("name").alias("a"), F.col("words").alias("words_a"), "size", "word")
-    longer = each.select(F.col("name").alias("b"), F.col("words").alias("words_b"), "word",
-                         F.explode(F.sequence(needed(F.col("size")), F.col("size"))).alias("size"))
-    found = shorter.join(longer, ["word", "size"]).where((F.col("size") < F.size("words_b")) | (F.col("a") < F.col("b")))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    alike = found.where(shared * OF >= (F.size("words_a") + F.size("words_b") - shared) * SHARED).select("a", "b").distinct()
-    alike = stage(alike, "similar_names")
+    pairs = candidates(stage(ordered, "ordered_names"))
+    alike = stage(pairs.where(F.col("common") >= F.col("needed")).select("a", "b"), "similar_names")
     own = names.select(F.col("name").alias("a"), F.col("name").alias("b"))
     return alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b"))).unionByName(own)
 

@@ -152,6 +152,21 @@ def test_lookalikes_equal_a_comparison_of_all_listings(spark):
     assert found == expected and len(found) > 30
 
 
+def test_names_made_of_few_words_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = {frozenset(rng.sample("abcdefghijklmn", k)) for k in (4, 5, 6, 9, 10, 11, 12) for _ in range(250)}
+    named = dict(enumerate(sorted(map(sorted, texts))))
+    expected = {(a, b) for a, one in named.items() for b, other in named.items()
+                if len(set(one) & set(other)) * 5 >= 4 * len(set(one) | set(other))}
+    names = spark.createDataFrame(list(named.items()), "name long, words array<string>")
+    for most in (0, 5, 10 ** 6):
+        monkeypatch.setattr(lookalikes, "MOST_MET", most)
+        short = lookalikes.candidates(names.withColumn("size", F.size("words")).where("size <= 6")).select("a", "b").collect()
+        assert len(short) == len(set(short)) and (most > 5 or len(short) < 5 * len(named))
+        found = [tuple(r) for r in lookalikes.similar_names(names).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_expected_sales_are_nearer_than_the_plain_mean(spark, data_dir):
     expected = {r.model_id: r.daily_units for r in jobs.restock_before_campaign(spark, f"{data_dir}/sf0.01").collect()}
     lines = jobs.Inputs.load(spark, f"{data_dir}/sf0.01").order_items.withColumn("day", jobs.merge.local_date("create_timestamp"))
