@@ -135,3 +135,19 @@ def test_scheduled_runs_keep_their_own_rows(spark, data_dir, tmp_path):
     assert again.count() == other.count()
     assert jobs.read_runs(spark, table).count() == rows.count()
     assert jobs.run_scheduled_reports(spark, root, table).count() == 0  # no snapshot for the day of the wall clock
+
+
+def test_scheduled_runs_of_one_date_share_all_but_the_penalties(spark, data_dir, tmp_path, monkeypatch):
+    root, built = f"{data_dir}/sf0.001", []
+    plain = report.campaign_report
+    monkeypatch.setattr(report, "campaign_report", lambda inputs, params, *cells, **named: built.append(params) or plain(inputs, params, *cells, **named))
+    times = [dt.datetime(2026, 11, 5, hour) for hour in (9, 12)]
+    shops = [r[0] for r in plain(jobs.Inputs.load(spark, root), jobs.STANDARD_RUN).select("shopid").distinct().orderBy("shopid").limit(3).collect()]
+    penalties = [(shops[0], "2026-11-03", "2026-11-03"), (shops[1], "2026-11-04", "2026-11-04"), (shops[2], "2026-11-01", "2026-11-09")]
+    inputs = jobs.Inputs.load(spark, root).replace(
+        shop_penalties=spark.createDataFrame(penalties, "shop_id long, start_date string, end_date string"))
+    monkeypatch.setattr(jobs.Inputs, "load", lambda *_: inputs)
+    rows = jobs.run_scheduled_reports(spark, root, str(tmp_path / "runs"), times).where("is_in_shop_negative = 1")
+    assert {tuple(r) for r in rows.select(F.substring("run_time", 12, 2), "shopid").distinct().collect()} == {
+        ("09", shops[0]), ("09", shops[2]), ("12", shops[1]), ("12", shops[2])}
+    assert len(built) == 1
